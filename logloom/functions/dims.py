@@ -1,0 +1,22 @@
+"""Joins against dimension tables with a checked broadcast.
+
+A dimension side is broadcast only after a bounded count proves it is small; otherwise the
+join is left to a shuffle (sort-merge, with adaptive skew handling for hot keys).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when `df` has at most `max_rows` rows; reads at most `max_rows + 1` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """`broadcast(df)` when its size is proven within `max_rows`, else `df` unchanged."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
