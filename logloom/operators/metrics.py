@@ -74,12 +74,18 @@ def series_means(samples: DataFrame, step_s: int, group_cols: Sequence[str] = ()
     )
 
 
-def counter_pairs(samples: DataFrame, step_s: int, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Consecutive sample pairs of each cumulative series with `delta` and `elapsed` seconds.
+def counter_pairs(
+    samples: DataFrame, step_s: int, group_cols: Sequence[str] = (), cumulative_only: bool = True
+) -> DataFrame:
+    """Consecutive sample pairs of each series with `delta` and `elapsed` seconds.
 
-    Keeps the chunk column so per-bucket sums reuse the same partitioning.
+    With `cumulative_only`, samples of delta temporality are left out (their rate is taken
+    from their own values).  Keeps the chunk column so per-bucket sums reuse the same
+    partitioning.
     """
-    cumulative = samples.where(F.col("temporality").isNull() | (F.col("temporality") != "delta"))
+    cumulative = samples
+    if cumulative_only:
+        cumulative = samples.where(F.col("temporality").isNull() | (F.col("temporality") != "delta"))
     pairs = with_previous(
         cumulative,
         keys=[*SERIES, *group_cols],
@@ -186,12 +192,14 @@ def trailing_rate(
 ) -> DataFrame:
     """Rate over a trailing range at each step `t`, summed by a label.
 
+    Like a range-vector rate, it reads every series as a counter, whatever its temporality.
+
     A pair (prev, cur) is used at every step `t` with `t - range <= prev` and `cur < t`, so
     each pair feeds at most `range / step` steps.  With `zero_fill`, a zero row with a NULL
     category is added at each step of the sample span that has no NULL-category row.
     """
     samples = select_samples(metrics, [metric], groups={"category": label})
-    pairs = counter_pairs(samples, step_s, ["category"])
+    pairs = counter_pairs(samples, step_s, ["category"], cumulative_only=False)
     step_us = int(step_s) * MICROS
     cur = F.unix_micros("ts")
     prev = F.unix_micros("prev_ts")

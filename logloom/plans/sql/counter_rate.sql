@@ -2,7 +2,7 @@
 WITH s AS (
     SELECT metric_name, list_sort(map_entries(labels)) AS series, ts, seq, value, temporality
     FROM metric_samples
-    WHERE metric_name = 'web_requests_total' AND lower(value::varchar) NOT LIKE '%nan%'
+    WHERE metric_name = 'web_requests_total' AND lower(value::VARCHAR) <> 'nan'
 ),
 d AS (
     SELECT * FROM s
