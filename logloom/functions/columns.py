@@ -82,3 +82,21 @@ def nano_to_ts(nanos_text: str | Column) -> Column:
     """Epoch nanoseconds (number or digit text) to a timestamp truncated to microseconds."""
     n = col(nanos_text).cast("decimal(38,0)")
     return F.timestamp_micros(F.floor(n / F.lit(1000)).cast("long"))
+
+
+def map_last_wins(entries: Column) -> Column:
+    """Build a map from key/value entries where a repeated key keeps its last value."""
+    unique = F.filter(
+        entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])
+    )
+    return F.map_from_entries(unique)
+
+
+def rfc3339_to_ts(text: str | Column) -> Column:
+    """An RFC 3339 time with a `Z` or numeric offset (any fraction length) as a timestamp
+    truncated to microseconds; NULL for anything else."""
+    t = col(text)
+    ok = t.rlike(r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$")
+    # Keep at most six fraction digits: the rest is below timestamp precision.
+    trimmed = F.regexp_replace(F.regexp_replace(t, r"(\.\d{6})\d+", "$1"), r"^(\d{4}-\d{2}-\d{2})[t ]", "$1T")
+    return F.when(ok, F.try_to_timestamp(trimmed, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")))
