@@ -158,7 +158,8 @@ CLUSTER_DECLARATIONS = (
 )
 
 
-def _declaration_match(d: Declaration) -> Column:
+def declaration_match(d: Declaration) -> Column:
+    """True for samples (with `labels`, `metric_name`) that feed declaration `d`."""
     joined = F.concat_ws(";", *[F.coalesce(map_get("labels", l), F.lit("")) for l in d.source_labels])
     cond = joined.rlike(d.label_matcher)
     if d.metric_selector:
@@ -180,7 +181,7 @@ def rollup_dimensions(
     for d in declarations:
         dims = [F.struct(F.lit(k).alias("key"), map_get("labels", k).alias("value")) for k in sorted(d.dimensions)]
         matches.append(
-            F.when(_declaration_match(d), F.struct(F.lit(d.number).alias("declaration"), F.array(*dims).alias("dims")))
+            F.when(declaration_match(d), F.struct(F.lit(d.number).alias("declaration"), F.array(*dims).alias("dims")))
         )
     expanded = (
         metrics.where(~F.isnan("value"))
