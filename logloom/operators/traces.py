@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import bucket_start, finite_number, map_get
-from logloom.operators.series import top_groups
+from logloom.operators.series import long_form, top_groups, union_all
 
 PAGE_LOAD = "browser.page_load"
 NAV_PREFIX = "browser.navigation."
 QUANTILES = (0.5, 0.95, 0.99)
+SLOW_NANOS = 1_000_000_000
 
 
 def distinct_spans(spans: DataFrame) -> DataFrame:
@@ -148,3 +149,62 @@ def attribute_average(spans: DataFrame, step_s: int = 3600, fields=NAV_TIMINGS)
         .groupBy("bucket", "section")
         .agg(*[F.avg(f).alias(f) for f in fields])
     )
+
+
+def _service_spans(spans: DataFrame, service: str) -> DataFrame:
+    return distinct_spans(spans.where(F.col("service_name") == service))
+
+
+def trace_report(spans: DataFrame, service: str, step_s: int = 60, k: int = 10, limit: int = 100) -> DataFrame:
+    """Trace dashboard of one service in long form: recent, failed and slow span lists,
+    throughput by route, error volume by status code, and latency percentiles by route,
+    each graph keeping its `k` leading groups."""
+    rows = _service_spans(spans, service)
+    lists = []
+    for panel, errors_only, slower_than in (("recent", False, None), ("errors", True, None), ("slow", False, SLOW_NANOS)):
+        listed = list_spans(rows, service, errors_only, slower_than, limit)
+        lists.append(long_form(listed, panel, "ts", {"span_id": F.col("span_id")}, {"duration_nano": "duration_nano"}))
+    route, status = "http.route", "http.status_code"
+    throughput = top_groups(span_rate(rows, service, step_s), ["group_value"], "rate", k)
+    errors = top_groups(span_rate(rows, service, step_s, errors_only=True), ["group_value"], "rate", k)
+    latency = top_groups(route_percentiles(rows, service, step_s), ["route"], "p95", k)
+    graphs = [
+        long_form(throughput, "throughput", "bucket", {route: F.col("group_value")}, {"rate": "rate"}),
+        long_form(errors, "error_volume", "bucket", {status: F.col("group_value")}, {"rate": "rate"}),
+        long_form(latency, "latency", "bucket", {route: F.col("route")}, {"p50": "p50", "p95": "p95", "p99": "p99"}),
+    ]
+    return union_all(lists + graphs)
+
+
+def page_load_report(spans: DataFrame, step_s: int = 60, k: int = 20) -> DataFrame:
+    """Browser page-load dashboard in long form."""
+    rows = distinct_spans(page_loads(spans))
+    bucket = bucket_start("ts", step_s).alias("bucket")
+    section = map_get("attributes", "page.section").alias("section")
+    nav = map_get("attributes", "browser.navigation.type").alias("nav")
+    pct = F.percentile(F.col("duration_nano").cast("double"), list(QUANTILES))
+    volume = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("count"))
+    duration = rows.groupBy(bucket).agg(pct.alias("_p")).select(
+        "bucket", *[F.col("_p")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])]
+    )
+    by_section = rows.groupBy(bucket, section).agg(F.percentile(F.col("duration_nano").cast("double"), 0.95).alias("p95"))
+    by_nav = rows.groupBy(bucket, nav).agg(F.count(F.lit(1)).alias("count"))
+    timings = attribute_average(rows, step_s)
+    paths = page_path_summary(rows, k)
+    return union_all(
+        [
+            long_form(volume, "volume", "bucket", {}, {"count": "count"}),
+            long_form(duration, "duration", "bucket", {}, {"p50": "p50", "p95": "p95", "p99": "p99"}),
+            long_form(by_section, "p95_by_section", "bucket", {"page.section": F.col("section")}, {"p95": "p95"}),
+            long_form(by_nav, "by_navigation", "bucket", {"browser.navigation.type": F.col("nav")}, {"count": "count"}),
+            long_form(
+                timings,
+                "dom_timings",
+                "bucket",
+                {"page.section": F.col("section")},
+                {"dom_content_loaded_ms": "dom_content_loaded_ms", "dom_complete_ms": "dom_complete_ms"},
+            ),
+            long_form(timings, "first_byte", "bucket", {"page.section": F.col("section")}, {"response_start_ms": "response_start_ms"}),
+            long_form(paths, "paths", None, {"page.path": F.col("path")}, {"count": "count", "p50_ms": "p50_ms", "p95_ms": "p95_ms"}),
+        ]
+    )

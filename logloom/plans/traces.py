@@ -68,3 +68,18 @@ def run_write_span_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(spark, "span_store")
     store_spans(read_table(spark, tables_dir, "spans"), path)
     return spark.read.parquet(path).select(*SPAN_STORE_COLUMNS)
+
+
+def run_api_trace_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace dashboard of the API service."""
+    return traces.trace_report(read_table(spark, tables_dir, "spans"), "web-api", 60)
+
+
+def run_admin_trace_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace dashboard of the admin service."""
+    return traces.trace_report(read_table(spark, tables_dir, "spans"), "web-admin", 60)
+
+
+def run_page_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Browser page-load dashboard."""
+    return traces.page_load_report(read_table(spark, tables_dir, "spans"), 60)
