@@ -13,24 +13,9 @@ from logloom.functions.columns import utc_date
 from logloom.functions.storage import table_path, write_partitioned
 from logloom.operators import containers as C
 from logloom.operators import hostlogs
-from logloom.operators.enrich import pods_as_of
 from logloom.sources.tables import read_table
 
-LOG_TABLE_COLUMNS = [
-    "source_id",
-    "seq",
-    "ts",
-    "date",
-    "namespace",
-    "pod",
-    "container",
-    "node",
-    "cluster",
-    "labels",
-    "stream",
-    "line_count",
-    "body",
-]
+LOG_TABLE_COLUMNS = C.LOG_TABLE_COLUMNS
 ROUTED_COLUMNS = ["source_id", "seq", "log_group", "log_stream", "date"]
 
 
@@ -68,14 +53,7 @@ def container_records(raw: DataFrame, pods: DataFrame, rule: str = "collector")
     """Enriched multi-line records of the raw lines, and the quarantined lines."""
     decoded, quarantine = C.decode_container_lines(raw)
     records = C.recombine_multiline(C.join_partial_lines(decoded), rule)
-    return enrich_records(records, pods), quarantine
-
-
-def enrich_records(records: DataFrame, pods: DataFrame) -> DataFrame:
-    """Attach file identity, pod metadata as of `ts`, and the UTC date."""
-    named = records.select("*", *C.file_identity("source_id"))
-    enriched = pods_as_of(named, pods, "namespace", "pod", "ts")
-    return enriched.withColumn("date", utc_date("ts")).select(*LOG_TABLE_COLUMNS)
+    return C.enrich_records(records, pods), quarantine
 
 
 def run_container_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +81,20 @@ def run_read_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_parse_syslog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host syslog lines parsed, with 2026 as the year."""
     return hostlogs.parse_syslog(_raw(spark, tables_dir), 2026)
+
+
+def run_stream_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming container log ingest over the raw line table; returns the stored records."""
+    from logloom.sources.tables import table_location
+    from logloom.streaming.logs import stream_logs
+
+    records, _ = stream_logs(spark, table_location(tables_dir, "raw_lines"), read_table(spark, tables_dir, "pods"))
+    return records
+
+
+def run_stream_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming multi-line records (forwarder rule, one-second quiet flush)."""
+    from logloom.sources.tables import table_location
+    from logloom.streaming.logs import stream_multiline
+
+    return stream_multiline(spark, table_location(tables_dir, "raw_lines"), 1.0, "forwarder")
