@@ -75,7 +75,9 @@ def _pair_function(cumulative_only: bool):
         last = state.get if state.exists else None
         for r in rows.itertuples(index=False):
             if last is not None:
-                prev_us, _, prev_value = last
+                prev_us, prev_seq, prev_value = last
+                if (r.ts_us, r.seq) < (prev_us, prev_seq):
+                    continue  # behind the series' latest sample: too late to pair in order
                 if r.ts_us == prev_us and r.value == prev_value:
                     continue
                 delta = r.value if r.value < prev_value else r.value - prev_value
@@ -116,11 +118,12 @@ def _pairs_input(spark: SparkSession, job: StreamJob) -> DataFrame:
     return marked.withWatermark("ts", WATERMARK).where(before_end("ts"))
 
 
-def _finish(spark: SparkSession, job: StreamJob, build, sink: str, checkpoint: str, marker_schema, ts_col, fill) -> None:
-    """Run a query on what is available, then once more after the end marker."""
-    run_available(build(), sink, checkpoint)
-    write_marker(spark, marker_schema, job, ts_col, fill)
+def _finish(spark: SparkSession, job: StreamJob, build, sink: str, checkpoint: str, marker_schema, ts_col, fill, finish: bool) -> None:
+    """Run a query on what is available; with `finish`, once more after the end marker."""
     run_available(build(), sink, checkpoint)
+    if finish:
+        write_marker(spark, marker_schema, job, ts_col, fill)
+        run_available(build(), sink, checkpoint)
 
 
 def _pairs_with_ts_schema(spark: SparkSession):
@@ -130,10 +133,13 @@ def _pairs_with_ts_schema(spark: SparkSession):
 RATE_SCHEMA = "metric_name string, labels map<string,string>, bucket timestamp, rate double"
 
 
-def stream_counter_rate(spark: SparkSession, samples_path: str, metric: str = "web_requests_total", step_s: int = 60) -> DataFrame:
+def stream_counter_rate(
+    spark: SparkSession, samples_path: str, metric: str = "web_requests_total", step_s: int = 60, finish: bool = True
+) -> DataFrame:
     """Per-second increase of every series of `metric` per bucket, as a resumable stream.
 
-    Returns the committed result rows."""
+    Processes what the table holds now; with `finish`, also closes the last buckets (the
+    input is then complete).  Returns the committed result rows."""
     job = StreamJob(spark, f"counter_rate-{metric}-{step_s}", samples_path)
     _pairs_job(spark, samples_path, job, metric, None, cumulative_only=True)
 
@@ -156,7 +162,7 @@ def stream_counter_rate(spark: SparkSession, samples_path: str, metric: str = "w
 
     sink = job.path("rates")
     fill = {"kind": "pair", "metric_name": "", "series": "", "delta": 0.0, "elapsed": 0.0}
-    _finish(spark, job, build, sink, job.checkpoint("rates"), _pairs_with_ts_schema(spark), "ts", fill)
+    _finish(spark, job, build, sink, job.checkpoint("rates"), _pairs_with_ts_schema(spark), "ts", fill, finish)
     return read_sink(spark, sink, spark.createDataFrame([], RATE_SCHEMA).schema)
 
 
@@ -170,6 +176,7 @@ def stream_trailing_rate(
     range_s: int = 300,
     step_s: int = 60,
     label: str = "error_category",
+    finish: bool = True,
 ) -> DataFrame:
     """Rate over a trailing range at each step, summed by `label`, as a resumable stream.
 
@@ -204,7 +211,7 @@ def stream_trailing_rate(
     sink = job.path("trailing")
     end_us = int((END_OF_INPUT - dt.datetime(1970, 1, 1)).total_seconds()) * MICROS
     fill = {"kind": "pair", "metric_name": "", "series": "", "ts_us": end_us, "prev_us": end_us, "delta": 0.0, "elapsed": 0.0}
-    _finish(spark, job, build, sink, job.checkpoint("trailing"), spark.createDataFrame([], PAIR_SCHEMA).schema, None, fill)
+    _finish(spark, job, build, sink, job.checkpoint("trailing"), spark.createDataFrame([], PAIR_SCHEMA).schema, None, fill, finish)
     rows = read_sink(spark, sink, spark.createDataFrame([], TRAILING_SCHEMA).schema)
     seen = read_sink(spark, job.path("pairs"), spark.createDataFrame([], PAIR_SCHEMA).schema).where(F.col("kind") == "seen")
     latest = seen.agg(F.max("ts_us")).first()[0]
@@ -224,6 +231,7 @@ def stream_rollup(
     step_s: int = 60,
     label: str = "worker_pid",
     how: str = "sum",
+    finish: bool = True,
 ) -> DataFrame:
     """One-minute gauge rollups as a resumable stream: each series' mean per window (each
     distinct time and value once), then summed (or averaged) across series by `label`."""
@@ -253,7 +261,6 @@ def stream_rollup(
         )
 
     sink = job.path("rollup")
-    run_available(build(), sink, job.checkpoint("rollup"))
-    write_marker(spark, schema, job, "ts", {"metric_name": metric, "labels": {}, "value": 0.0})
-    run_available(build(), sink, job.checkpoint("rollup"))
+    fill = {"metric_name": metric, "labels": {}, "value": 0.0}
+    _finish(spark, job, build, sink, job.checkpoint("rollup"), schema, "ts", fill, finish)
     return read_sink(spark, sink, spark.createDataFrame([], ROLLUP_SCHEMA).schema)
