@@ -24,18 +24,24 @@ def distinct_spans(spans: DataFrame) -> DataFrame:
     return spans.dropDuplicates(["span_id"])
 
 
-def span_rate(spans: DataFrame, service: str, step_s: int = 60, errors_only: bool = False) -> DataFrame:
-    """Spans per second per bucket, by route (or by status code for failed spans)."""
+def span_rate(
+    spans: DataFrame, service: str, step_s: int = 60, errors_only: bool = False, with_count: bool = False
+) -> DataFrame:
+    """Spans per second per bucket, by route (or by status code for failed spans).
+
+    With `with_count`, also the span count (`spans`), an exact ranking score."""
     key = "http.status_code" if errors_only else "http.route"
     rows = spans.where(F.col("service_name") == service)
     if errors_only:
         rows = rows.where(F.col("has_error"))
     rows = distinct_spans(rows.select("span_id", "ts", "attributes"))
-    return (
+    rates = (
         rows.select(bucket_start("ts", step_s).alias("bucket"), map_get("attributes", key).alias("group_value"))
         .groupBy("bucket", "group_value")
-        .agg((F.count(F.lit(1)) / F.lit(float(step_s))).alias("rate"))
+        .agg(F.count(F.lit(1)).alias("spans"))
+        .select("bucket", "group_value", (F.col("spans") / F.lit(float(step_s))).alias("rate"), "spans")
     )
+    return rates if with_count else rates.drop("spans")
 
 
 def _route_durations(spans: DataFrame, service: str, step_s: int) -> DataFrame:
@@ -165,8 +171,10 @@ def trace_report(spans: DataFrame, service: str, step_s: int = 60, k: int = 10,
         listed = list_spans(rows, service, errors_only, slower_than, limit)
         lists.append(long_form(listed, panel, "ts", {"span_id": F.col("span_id")}, {"duration_nano": "duration_nano"}))
     route, status = "http.route", "http.status_code"
-    throughput = top_groups(span_rate(rows, service, step_s), ["group_value"], "rate", k)
-    errors = top_groups(span_rate(rows, service, step_s, errors_only=True), ["group_value"], "rate", k)
+    # Ranking on the mean span count orders groups as the mean rate does, without
+    # floating-point ties.
+    throughput = top_groups(span_rate(rows, service, step_s, with_count=True), ["group_value"], "spans", k)
+    errors = top_groups(span_rate(rows, service, step_s, errors_only=True, with_count=True), ["group_value"], "spans", k)
     latency = top_groups(route_percentiles(rows, service, step_s), ["route"], "p95", k)
     graphs = [
         long_form(throughput, "throughput", "bucket", {route: F.col("group_value")}, {"rate": "rate"}),

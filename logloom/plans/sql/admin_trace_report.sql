@@ -4,10 +4,10 @@ b AS (SELECT *, make_timestamp((epoch_us(ts) // 60000000) * 60000000) AS bucket
 recent AS (SELECT * FROM s ORDER BY ts DESC, span_id LIMIT 100),
 errs AS (SELECT * FROM s WHERE has_error ORDER BY ts DESC, span_id LIMIT 100),
 slow AS (SELECT * FROM s WHERE duration_nano > 1000000000 ORDER BY ts DESC, span_id LIMIT 100),
-tp AS (SELECT bucket, attributes['http.route'] AS g, count(*) / 60.0 AS v FROM b GROUP BY ALL),
-tpk AS (SELECT g FROM tp GROUP BY g ORDER BY avg(v) DESC, g ASC NULLS LAST LIMIT 10),
-ev AS (SELECT bucket, attributes['http.status_code'] AS g, count(*) / 60.0 AS v FROM b WHERE has_error GROUP BY ALL),
-evk AS (SELECT g FROM ev GROUP BY g ORDER BY avg(v) DESC, g ASC NULLS LAST LIMIT 10),
+tp AS (SELECT bucket, attributes['http.route'] AS g, count(*) AS n, count(*) / 60.0 AS v FROM b GROUP BY ALL),
+tpk AS (SELECT g FROM tp GROUP BY g ORDER BY avg(n) DESC, g ASC NULLS LAST LIMIT 10),
+ev AS (SELECT bucket, attributes['http.status_code'] AS g, count(*) AS n, count(*) / 60.0 AS v FROM b WHERE has_error GROUP BY ALL),
+evk AS (SELECT g FROM ev GROUP BY g ORDER BY avg(n) DESC, g ASC NULLS LAST LIMIT 10),
 lat AS (
     SELECT bucket, attributes['http.route'] AS g, quantile_cont(duration_nano::DOUBLE, 0.5) AS p50,
            quantile_cont(duration_nano::DOUBLE, 0.95) AS p95, quantile_cont(duration_nano::DOUBLE, 0.99) AS p99
