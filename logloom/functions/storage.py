@@ -33,5 +33,8 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write `df` as Parquet partitioned by `partition_by`, replacing what a previous run
-    wrote, so a rerun on the same input gives the same table."""
-    (df.write.mode("overwrite").partitionBy(*partition_by).parquet(path))
+    wrote, so a rerun on the same input gives the same table.
+
+    Rows are sorted by the partition columns within each task (no shuffle), so a task
+    writes each output folder once instead of keeping one open file per folder."""
+    df.sortWithinPartitions(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
