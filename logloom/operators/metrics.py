@@ -284,3 +284,29 @@ def enrich_with_hosts(metrics: DataFrame, hosts: DataFrame) -> DataFrame:
         F.col("host").alias("node"), "instance_id", "zone", F.col("cluster").alias("host_cluster")
     ).dropDuplicates(["node"])
     return rows.join(sized_broadcast(dim), "node", "left").select("seq", "node", "instance_id", "zone", "host_cluster")
+
+
+def node_cpu_utilization(metrics: DataFrame, step_s: int = 60, cluster: Sequence[str] | str | None = None) -> DataFrame:
+    """CPU in use per node and bucket: summed CPU-time rate over summed allocatable CPU."""
+    used, alloc = "k8s.node.cpu.time", "k8s.node.allocatable_cpu"
+    scope = {"k8s.cluster.name": cluster}
+    groups = {"node": "k8s.node.name"}
+    rates = series_rates(select_samples(metrics, [used], scope, groups), step_s, ["node"])
+    means = series_means(select_samples(metrics, [alloc], scope, groups), step_s, ["node"])
+    return _paired(rates.unionByName(means), ["node"], used, alloc, lambda a, b: F.try_divide(a, b))
+
+
+def request_saturation(metrics: DataFrame, step_s: int = 60) -> DataFrame:
+    """Percent of configured request capacity in use per bucket: 100 x summed in-flight
+    requests over the mean worker capacity."""
+    inflight, capacity = "web_worker_inflight_requests", "web_worker_capacity"
+    means = series_means(select_samples(metrics, [inflight, capacity]), step_s)
+    per_bucket = means.groupBy("bucket").agg(
+        F.sum(F.when(F.col("metric_name") == inflight, F.col("value"))).alias("_A"),
+        F.avg(F.when(F.col("metric_name") == capacity, F.col("value"))).alias("_B"),
+        F.count_if(F.col("metric_name") == inflight).alias("_na"),
+        F.count_if(F.col("metric_name") == capacity).alias("_nb"),
+    )
+    return per_bucket.where((F.col("_na") > 0) & (F.col("_nb") > 0)).select(
+        "bucket", F.try_divide(F.col("_A") * F.lit(100.0), F.col("_B")).alias("value")
+    )

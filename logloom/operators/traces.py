@@ -216,3 +216,11 @@ def page_load_report(spans: DataFrame, step_s: int = 60, k: int = 20) -> DataFra
             long_form(paths, "paths", None, {"page.path": F.col("path")}, {"count": "count", "p50_ms": "p50_ms", "p95_ms": "p95_ms"}),
         ]
     )
+
+
+def error_volume(spans: DataFrame, service: str = "web-api", step_s: int = 60, k: int = 10) -> DataFrame:
+    """Failed spans per second by status code per bucket, for the `k` codes with the most
+    failed spans per bucket on average."""
+    rates = span_rate(spans, service, step_s, errors_only=True, with_count=True)
+    top = top_groups(rates, ["group_value"], "spans", k)
+    return top.select("bucket", F.col("group_value").alias("status_code"), "rate")

@@ -112,3 +112,8 @@ def run_enrich_with_pods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pod metadata of workload records as of their time."""
     return enrich.enrich_with_pods(_records(spark, tables_dir), read_table(spark, tables_dir, "pods"))
 
+
+
+def run_requests_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily access-log requests by client country and status class."""
+    return enrich.requests_by_country(_records(spark, tables_dir), read_table(spark, tables_dir, "ip_ranges"))

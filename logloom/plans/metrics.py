@@ -66,3 +66,13 @@ def run_delayed_statistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_rollup_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster metrics rolled up by the declared dimension sets."""
     return S.rollup_dimensions(_samples(spark, tables_dir))
+
+
+def run_node_cpu_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of allocatable CPU in use per node and minute."""
+    return M.node_cpu_utilization(_samples(spark, tables_dir), 60)
+
+
+def run_request_saturation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of configured request capacity in use per minute."""
+    return M.request_saturation(_samples(spark, tables_dir), 60)

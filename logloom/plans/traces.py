@@ -83,3 +83,8 @@ def run_admin_trace_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_page_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Browser page-load dashboard."""
     return traces.page_load_report(read_table(spark, tables_dir, "spans"), 60)
+
+
+def run_error_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed API spans per second by status code, top ten codes."""
+    return traces.error_volume(read_table(spark, tables_dir, "spans"), "web-api", 60, 10)
