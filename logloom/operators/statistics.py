@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.columns import MICROS, bucket_start, map_get, or_empty, series_labels
 from logloom.functions.dims import sized_broadcast
+from logloom.functions.quantiles import exact_percentiles
 
 DEFAULT_STATISTICS = ["Average", "Maximum", "Minimum", "Sum", "SampleCount"]
 PERCENTILE = re.compile(r"^p(\d+(?:\.\d+)?)$")
@@ -70,24 +71,22 @@ def _period_values(samples: DataFrame, percentiles: Sequence[str]) -> DataFrame:
     """One row per spec, dimension tuple and period with the requested statistics."""
     step_us = F.col("period_s").cast("long") * F.lit(MICROS)
     us = F.unix_micros("ts")
-    period_start = F.timestamp_micros(us - F.pmod(us, step_us))
-    aggs = [
+    dated = samples.withColumn("period_start", F.timestamp_micros(us - F.pmod(us, step_us)))
+    keys = ["spec_id", "dim_entries", "period_start"]
+    grouped = dated.groupBy(*keys, "wanted").agg(
         F.avg("value").alias("Average"),
         F.max("value").alias("Maximum"),
         F.min("value").alias("Minimum"),
         F.sum("value").alias("Sum"),
         F.count(F.lit(1)).cast("double").alias("SampleCount"),
-    ]
+    )
+    stats = [F.struct(F.lit(s).alias("statistic"), F.col(s).alias("value")) for s in DEFAULT_STATISTICS]
     if percentiles:
         fractions = [float(PERCENTILE.match(p).group(1)) / 100.0 for p in percentiles]
-        aggs.append(F.percentile("value", fractions).alias("_pct"))
-    grouped = samples.withColumn("period_start", period_start).groupBy(
-        "spec_id", "dim_entries", "period_start", "wanted"
-    ).agg(*aggs)
-    stats = [F.struct(F.lit(s).alias("statistic"), F.col(s).alias("value")) for s in DEFAULT_STATISTICS]
-    stats += [
-        F.struct(F.lit(p).alias("statistic"), F.col("_pct")[i].alias("value")) for i, p in enumerate(percentiles)
-    ]
+        names = [f"_q{i}" for i in range(len(percentiles))]
+        exact = exact_percentiles(dated, keys, "value", fractions, names)
+        grouped = grouped.join(exact, keys, "left")
+        stats += [F.struct(F.lit(p).alias("statistic"), F.col(n).alias("value")) for p, n in zip(percentiles, names)]
     return grouped.select(
         "spec_id",
         F.map_from_entries("dim_entries").alias("dimensions"),

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import bucket_start, finite_number, map_get
-from logloom.operators.series import long_form, top_groups, union_all
+from logloom.functions.quantiles import exact_percentiles
+from logloom.operators.series import long_form, null_safe_join, top_groups, union_all
 
 PAGE_LOAD = "browser.page_load"
 NAV_PREFIX = "browser.navigation."
 QUANTILES = (0.5, 0.95, 0.99)
+P_NAMES = ("p50", "p95", "p99")
 SLOW_NANOS = 1_000_000_000
 
 
@@ -54,14 +56,9 @@ def _route_durations(spans: DataFrame, service: str, step_s: int) -> DataFrame:
 
 
 def route_percentiles(spans: DataFrame, service: str, step_s: int) -> DataFrame:
-    """Exact p50, p95 and p99 of duration per bucket and route."""
-    pct = F.percentile(F.col("duration_nano").cast("double"), list(QUANTILES))
-    return (
-        _route_durations(spans, service, step_s)
-        .groupBy("bucket", "route")
-        .agg(pct.alias("_p"))
-        .select("bucket", "route", *[F.col("_p")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
-    )
+    """Exact p50, p95 and p99 of duration per bucket and route (no route holds all its
+    durations in one task; see `logloom.functions.quantiles`)."""
+    return exact_percentiles(_route_durations(spans, service, step_s), ["bucket", "route"], "duration_nano", QUANTILES, P_NAMES)
 
 
 def latency_percentiles(spans: DataFrame, service: str = "web-api", step_s: int = 86400, k: int = 10) -> DataFrame:
@@ -128,13 +125,12 @@ def page_path_summary(spans: DataFrame, k: int = 20) -> DataFrame:
     """The `k` page paths with the most page loads, with exact p50 and p95 load time in ms."""
     rows = distinct_spans(page_loads(spans).select("span_id", "attributes", "duration_nano"))
     ms = F.col("duration_nano").cast("double") / F.lit(1_000_000.0)
-    summary = (
-        rows.select(map_get("attributes", "page.path").alias("path"), ms.alias("ms"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("count"), F.percentile("ms", [0.5, 0.95]).alias("_p"))
-        .select("path", "count", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"))
-    )
-    return summary.orderBy(F.desc("count"), F.asc_nulls_last("path")).limit(k)
+    paths = rows.select(map_get("attributes", "page.path").alias("path"), ms.alias("ms"))
+    top = paths.groupBy("path").agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), F.asc_nulls_last("path")).limit(k)
+    # Percentiles are computed for the `k` winning paths only (a broadcast of k rows).
+    chosen = null_safe_join(paths, F.broadcast(top.select("path")), ["path"], "inner")
+    pct = exact_percentiles(chosen, ["path"], "ms", (0.5, 0.95), ("p50_ms", "p95_ms"))
+    return null_safe_join(top, pct, ["path"], "left").select("path", "count", "p50_ms", "p95_ms")
 
 
 NAV_TIMINGS = ("dom_content_loaded_ms", "dom_complete_ms", "response_start_ms")
@@ -190,12 +186,10 @@ def page_load_report(spans: DataFrame, step_s: int = 60, k: int = 20) -> DataFra
     bucket = bucket_start("ts", step_s).alias("bucket")
     section = map_get("attributes", "page.section").alias("section")
     nav = map_get("attributes", "browser.navigation.type").alias("nav")
-    pct = F.percentile(F.col("duration_nano").cast("double"), list(QUANTILES))
     volume = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("count"))
-    duration = rows.groupBy(bucket).agg(pct.alias("_p")).select(
-        "bucket", *[F.col("_p")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])]
-    )
-    by_section = rows.groupBy(bucket, section).agg(F.percentile(F.col("duration_nano").cast("double"), 0.95).alias("p95"))
+    timed = rows.select(bucket, section, "duration_nano")
+    duration = exact_percentiles(timed, ["bucket"], "duration_nano", QUANTILES, P_NAMES)
+    by_section = exact_percentiles(timed, ["bucket", "section"], "duration_nano", (0.95,), ("p95",))
     by_nav = rows.groupBy(bucket, nav).agg(F.count(F.lit(1)).alias("count"))
     timings = attribute_average(rows, step_s)
     paths = page_path_summary(rows, k)
