@@ -240,11 +240,17 @@ def label_values(
     label: str = "k8s.node.name",
     scope_label: str | None = "k8s.cluster.name",
     scope_value: str | None = "prod-1",
+    more_scopes: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
-    """Distinct values of `label`, optionally only where `scope_label` equals `scope_value`."""
+    """Distinct values of `label`, optionally only where `scope_label` equals `scope_value`
+    (and every label of `more_scopes` equals its value, for cascading pickers such as
+    namespace within cluster and node; None means any)."""
     rows = metrics
     if scope_label is not None and scope_value is not None:
         rows = rows.where(map_get("labels", scope_label) == F.lit(scope_value))
+    for other, wanted in (more_scopes or {}).items():
+        if wanted is not None:
+            rows = rows.where(map_get("labels", other) == F.lit(wanted))
     values = rows.select(map_get("labels", label).alias("value")).where(F.col("value").isNotNull())
     return values.distinct().orderBy("value")
 

@@ -95,3 +95,20 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def or_default(
+    series: DataFrame, time_col: str, group_col: str, start_us: int, end_us: int, step_s: int, value: float = 0.0
+) -> DataFrame:
+    """Add a row with a NULL group and `value` at every step of `[start, end]` (epoch
+    microseconds, multiples of the step) that has no NULL-group row, like `or vector(0)`.
+
+    The step grid comes from `spark.range`, so it is generated in parallel."""
+    spark = series.sparkSession
+    step_us = int(step_s) * 1_000_000
+    grid = spark.range(int(start_us), int(end_us) + 1, step_us).select(F.timestamp_micros("id").alias(time_col))
+    have = series.where(F.col(group_col).isNull()).select(time_col).distinct()
+    zeros = grid.join(have, time_col, "left_anti").select(
+        time_col, F.lit(None).cast("string").alias(group_col), F.lit(float(value)).alias("value")
+    )
+    return series.unionByName(zeros, allowMissingColumns=True)

@@ -97,3 +97,23 @@ def test_trailing_rate_matches_brute_force(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-12), k
+
+
+def test_or_default_adds_missing_zero_rows(spark):
+    from logloom.operators.series import or_default
+
+    def us(seconds):
+        return int((at(seconds) - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+
+    rows = [(at(60), "db", 1.0), (at(120), None, 2.0)]
+    df = spark.createDataFrame(rows, "t timestamp, error_category string, value double")
+    out = {(r.t, r.error_category): r.value for r in or_default(df, "t", "error_category", us(60), us(180), 60).collect()}
+    assert out == {(at(60), "db"): 1.0, (at(60), None): 0.0, (at(120), None): 2.0, (at(180), None): 0.0}
+
+
+def test_label_values_cascade(spark):
+    rows = [(1, at(0), "m", {"c": "p", "n": "a", "ns": "x"}, 1.0, None), (2, at(0), "m", {"c": "p", "n": "b", "ns": "y"}, 1.0, None),
+            (3, at(0), "m", {"c": "q", "n": "a", "ns": "z"}, 1.0, None)]
+    df = spark.createDataFrame(rows, SAMPLES)
+    got = [r.value for r in M.label_values(df, "ns", "c", "p", {"n": "a"}).collect()]
+    assert got == ["x"]
