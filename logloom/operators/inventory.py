@@ -83,8 +83,8 @@ def upsert_by_key(history: DataFrame, kind: str = "dashboard") -> tuple[DataFram
         .when(F.col("config").isNull(), F.lit("missing config"))
         .when(~is_json_object(F.col("config")), F.lit("config is not a JSON object"))
     )
-    judged = rows.withColumn("reason", reason)
-    accepted = judged.where(F.col("reason").isNull())
+    checked = rows.withColumn("reason", reason)
+    accepted = checked.where(F.col("reason").isNull())
     order = F.struct("import_id", "imported_at", "config")
     state = accepted.groupBy("config_key").agg(
         F.max_by("config", order).alias("config"),
@@ -92,7 +92,7 @@ def upsert_by_key(history: DataFrame, kind: str = "dashboard") -> tuple[DataFram
         F.max_by("import_id", order).alias("last_import"),
         F.count(F.lit(1)).alias("writes"),
     )
-    rejected = judged.where(F.col("reason").isNotNull()).select("import_id", "imported_at", "config_key", "config", "reason")
+    rejected = checked.where(F.col("reason").isNotNull()).select("import_id", "imported_at", "config_key", "config", "reason")
     return state, rejected
 
 

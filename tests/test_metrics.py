@@ -56,7 +56,7 @@ def test_gauge_time_then_space(spark):
 
 
 def brute_trailing(series, range_s, step_s):
-    """Reference: for every step t, per series, pairs with both samples in [t-range, t)."""
+    """Brute force: for every step t, per series, pairs with both samples in [t-range, t)."""
     all_ts = [ts for pts in series.values() for ts, _ in pts]
     lo = (min(all_ts) // step_s + 1) * step_s
     hi = (max(all_ts) // step_s + 1) * step_s
