@@ -25,8 +25,12 @@ from logloom.functions.ordered import CHUNK, with_previous
 SERIES = ["metric_name", "series"]
 
 
-def chunk_seconds(step_s: int, target_s: int = 21_600) -> int:
-    """A chunk length that is a whole number of steps, about `target_s` long."""
+def chunk_seconds(step_s: int, target_s: int = 3_600) -> int:
+    """A chunk length that is a whole number of steps, about `target_s` long.
+
+    Each chunk of a series is ordered by one task, and each chunk adds one carried-over
+    row; an hour keeps a very busy series spread over many tasks at a cost of about one
+    extra row per series-hour."""
     return int(step_s) * max(1, target_s // int(step_s))
 
 

@@ -117,3 +117,26 @@ def test_label_values_cascade(spark):
     df = spark.createDataFrame(rows, SAMPLES)
     got = [r.value for r in M.label_values(df, "ns", "c", "p", {"n": "a"}).collect()]
     assert got == ["x"]
+
+
+@pytest.mark.parametrize("chunk_s", [1, 45, 600, 100_000])
+def test_previous_sample_independent_of_chunking(spark, chunk_s):
+    from logloom.functions.ordered import with_previous
+
+    rng = __import__("random").Random(5)
+    rows = []
+    for s in range(4):
+        t = 0
+        for i in range(60 if s else 400):
+            t += rng.choice([1, 2, 30, 61, 900])
+            rows.append((f"s{s}", at(t), i, float(rng.randrange(100))))
+    df = spark.createDataFrame(rows, "series string, ts timestamp, seq long, value double")
+    got = {(r.series, r.seq): (r.prev_ts, r.prev_value) for r in with_previous(df, ["series"], "ts", "seq", ["value"], chunk_s * 1_000_000).collect()}
+    want = {}
+    for s in {r[0] for r in rows}:
+        pts = sorted((r for r in rows if r[0] == s), key=lambda r: (r[1], r[2]))
+        prev = None
+        for r in pts:
+            want[(s, r[2])] = (prev[1], prev[3]) if prev else (None, None)
+            prev = r
+    assert got == want
