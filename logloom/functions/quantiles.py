@@ -4,8 +4,8 @@ hot group.
 Spark's `percentile` aggregate keeps every distinct value of a group in one aggregation
 buffer, so a group holding a large share of the rows would have to fit in one task.  This
 computes the same numbers in bounded pieces for the groups above `large_group` values
-(smaller groups use `percentile` directly; when no group is that large, which a one-row
-check decides, the chunked plan is not run at all):
+(smaller groups use `percentile` directly; when no group is that large, which a bounded
+count decides, the chunked plan is not run at all):
 
 1. Count each distinct value per group (map-side combined; a hot group spreads over many
    tasks because the shuffle key includes the value).
@@ -46,6 +46,10 @@ def exact_percentiles(
     values = df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
+    # No group can be large when the whole input is not: a count that stops after
+    # `large_group + 1` rows settles most inputs without grouping anything.
+    if values.limit(large_group + 1).count() <= large_group:
+        return _in_memory(values, group_cols, ps, names)
     sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     large = sizes.where(F.col("_n") > large_group).select(*group_cols)
     if large.limit(1).count() == 0:
