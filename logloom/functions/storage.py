@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +39,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     Rows are sorted by the partition columns within each task (no shuffle), so a task
     writes each output folder once instead of keeping one open file per folder."""
     df.sortWithinPartitions(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str = "shared") -> DataFrame:
+    """Write `df` once as a Parquet table under the shared output folder and read it back,
+    so several consumers read one computed result instead of each re-running its plan.
+
+    This cuts the lineage like a reliable checkpoint (it survives lost executors) but
+    computes `df` only once.  Each call writes a new folder."""
+    path = os.path.join(output_root(spark), "materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -152,7 +152,7 @@ def gauge_space_aggregate(
     return space_aggregate(series_means(samples, step_s, ["group_value"]), ["group_value"], how)
 
 
-def _paired(per_series: DataFrame, keys: Sequence[str], name_a: str, name_b: str, formula) -> DataFrame:
+def paired(per_series: DataFrame, keys: Sequence[str], name_a: str, name_b: str, formula) -> DataFrame:
     """Sum two metrics per bucket and keys in one aggregation and apply `formula(A, B)`
     where both exist (an inner match without a join)."""
     is_a = F.col("metric_name") == name_a
@@ -172,7 +172,7 @@ def histogram_mean(metrics: DataFrame, base: str = "web_request_duration_ms", st
     """Mean observation per bucket: summed rate of `<base>.sum` over that of `<base>.count`."""
     s, c = f"{base}.sum", f"{base}.count"
     rates = series_rates(select_samples(metrics, [s, c]), step_s)
-    return _paired(rates, [], s, c, lambda a, b: F.try_divide(a, b))
+    return paired(rates, [], s, c, lambda a, b: F.try_divide(a, b))
 
 
 def used_share(a: Column, b: Column) -> Column:
@@ -183,7 +183,7 @@ def used_share(a: Column, b: Column) -> Column:
 def node_filesystem_utilization(metrics: DataFrame, step_s: int = 60, cluster: Sequence[str] | str | None = None) -> DataFrame:
     avail, cap = "k8s.node.filesystem.available", "k8s.node.filesystem.capacity"
     samples = select_samples(metrics, [avail, cap], {"k8s.cluster.name": cluster}, {"node": "k8s.node.name"})
-    return _paired(series_means(samples, step_s, ["node"]), ["node"], avail, cap, used_share)
+    return paired(series_means(samples, step_s, ["node"]), ["node"], avail, cap, used_share)
 
 
 def trailing_rate(
@@ -303,7 +303,7 @@ def node_cpu_utilization(metrics: DataFrame, step_s: int = 60, cluster: Sequence
     groups = {"node": "k8s.node.name"}
     rates = series_rates(select_samples(metrics, [used], scope, groups), step_s, ["node"])
     means = series_means(select_samples(metrics, [alloc], scope, groups), step_s, ["node"])
-    return _paired(rates.unionByName(means), ["node"], used, alloc, lambda a, b: F.try_divide(a, b))
+    return paired(rates.unionByName(means), ["node"], used, alloc, lambda a, b: F.try_divide(a, b))
 
 
 def request_saturation(metrics: DataFrame, step_s: int = 60) -> DataFrame:

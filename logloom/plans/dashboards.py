@@ -3,8 +3,8 @@
 Every panel becomes rows of (panel, bucket, groups, stat, value), where `groups` maps each
 grouping label to its value.  A panel is time aggregation per series (`rate` or `mean`),
 then space aggregation across series (`sum` or `avg`), optionally combined with another
-panel by a formula.  Panels that read the same metric share one per-series frame, so Spark
-reuses its shuffle output instead of recomputing it.
+panel by a formula.  All panels of a report that aggregate the same way share one
+per-series frame (one scan, one aggregation), written once and read by each panel.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.storage import materialize
 from logloom.operators import metrics as M
 from logloom.operators.series import combine, long_form, top_groups, union_all
 from logloom.sources.tables import read_table
@@ -25,24 +26,38 @@ def _cols(labels: Sequence[str]) -> dict[str, str]:
     return {f"g{i}": label for i, label in enumerate(labels)}
 
 
-class SeriesSource:
-    """Per-series time aggregates of one metric, kept with every label a panel groups by."""
+class SeriesSet:
+    """Per-series time aggregates (`rate` or `mean`) of several metrics, from one scan and
+    one aggregation, with a column for every label any panel groups by.
 
-    def __init__(self, metrics: DataFrame, metric: str, how: str, labels: Sequence[str], scope=None, step_s=STEP_S):
-        self.cols = _cols(labels)
-        samples = M.select_samples(metrics, [metric], scope, self.cols)
+    The frame is written once (see `materialize`) and every panel filters it by
+    metric, so the sample table is scanned and shuffled once per report instead of once
+    per panel."""
+
+    def __init__(self, metrics: DataFrame, names: Sequence[str], how: str, labels: Sequence[str], scope=None, step_s=STEP_S):
+        self.cols = _cols(sorted(set(labels)))
+        samples = M.select_samples(metrics, list(names), scope, self.cols)
         if how == "rate":
-            self.frame = M.series_rates(samples, step_s, list(self.cols))
+            frame = M.series_rates(samples, step_s, list(self.cols))
         else:
-            self.frame = M.series_means(samples, step_s, list(self.cols))
+            frame = M.series_means(samples, step_s, list(self.cols))
+        self.frame = materialize(metrics.sparkSession, frame, f"series-{how}")
 
     def column_for(self, label: str) -> str:
         return next(c for c, l in self.cols.items() if l == label)
 
-    def space(self, labels: Sequence[str], how: str = "sum") -> tuple[DataFrame, dict[str, str]]:
-        """Aggregate across series by `labels`; returns the frame and its group columns."""
+    def metric(self, name: str) -> DataFrame:
+        return self.frame.where(F.col("metric_name") == name)
+
+    def space(self, name: str, labels: Sequence[str], how: str = "sum") -> tuple[DataFrame, dict[str, str]]:
+        """Aggregate one metric's series by `labels`; returns the frame and its group columns."""
         picked = {self.column_for(l): l for l in labels}
-        return M.space_aggregate(self.frame, list(picked), how), picked
+        return M.space_aggregate(self.metric(name), list(picked), how), picked
+
+    def ratio(self, name_a: str, name_b: str, formula) -> DataFrame:
+        """`formula(A, B)` per bucket of two metrics' series sums (both must be present)."""
+        both = self.frame.where(F.col("metric_name").isin(name_a, name_b))
+        return M.paired(both, [], name_a, name_b, formula)
 
 
 def panel(df: DataFrame, name: str, groups: Mapping[str, str], stat: str = "value") -> DataFrame:
@@ -67,27 +82,27 @@ def _scope(**labels) -> dict[str, object]:
 
 def api_report(metrics: DataFrame, step_s: int = STEP_S) -> DataFrame:
     """Web API dashboard: request rates, in-flight load, duration, saturation, memory, pools."""
-    requests = SeriesSource(metrics, "web_requests_total", "rate", ["endpoint", "status_code"], step_s=step_s)
-    inflight = SeriesSource(metrics, "web_worker_inflight_requests", "mean", ["worker_pid"], step_s=step_s)
-    capacity = SeriesSource(metrics, "web_worker_capacity", "mean", [], step_s=step_s)
-    rss = SeriesSource(metrics, "web_worker_rss_bytes", "mean", ["worker_pid"], step_s=step_s)
-    by_endpoint, g_endpoint = requests.space(["endpoint"])
-    total_inflight = inflight.space([])
-    mean_capacity = capacity.space([], "avg")
+    requests, dur = "web_requests_total", "web_request_duration_ms"
+    inflight, capacity, rss = "web_worker_inflight_requests", "web_worker_capacity", "web_worker_rss_bytes"
+    pools = [f"web_db_pool_{p}" for p in ("checkedout", "checkedin", "size", "overflow")]
+    rates = SeriesSet(metrics, [requests, f"{dur}.sum", f"{dur}.count"], "rate", ["endpoint", "status_code"], step_s=step_s)
+    means = SeriesSet(metrics, [inflight, capacity, rss, *pools], "mean", ["worker_pid", "db_bind"], step_s=step_s)
+    by_endpoint, g_endpoint = rates.space(requests, ["endpoint"])
+    total_inflight = means.space(inflight, [])
+    mean_capacity = means.space(capacity, [], "avg")
     panels = [
-        named(requests.space([]), "requests"),
+        named(rates.space(requests, []), "requests"),
         panel(top_groups(by_endpoint, list(g_endpoint), "value", 20), "requests_by_endpoint", g_endpoint),
-        named(requests.space(["status_code"]), "requests_by_status"),
+        named(rates.space(requests, ["status_code"]), "requests_by_status"),
         panel(total_inflight[0], "inflight", {}),
-        named(inflight.space(["worker_pid"]), "inflight_by_pid"),
-        panel(M.histogram_mean(metrics, "web_request_duration_ms", step_s), "avg_duration", {}),
+        named(means.space(inflight, ["worker_pid"]), "inflight_by_pid"),
+        panel(rates.ratio(f"{dur}.sum", f"{dur}.count", F.try_divide), "avg_duration", {}),
         panel(mean_capacity[0], "capacity", {}),
         ratio_panel(total_inflight, mean_capacity, "saturation", lambda a, b: F.try_divide(a * F.lit(100.0), b)),
-        named(rss.space(["worker_pid"]), "rss_by_pid"),
+        named(means.space(rss, ["worker_pid"]), "rss_by_pid"),
     ]
-    for part in ("checkedout", "checkedin", "size", "overflow"):
-        pool = SeriesSource(metrics, f"web_db_pool_{part}", "mean", ["db_bind"], step_s=step_s)
-        panels.append(named(pool.space(["db_bind"]), f"pool_{part}"))
+    for part, pool in zip(("checkedout", "checkedin", "size", "overflow"), pools):
+        panels.append(named(means.space(pool, ["db_bind"]), f"pool_{part}"))
     return union_all(panels)
 
 
@@ -99,14 +114,15 @@ def named(frame_groups: tuple[DataFrame, dict[str, str]], name: str) -> DataFram
 
 def worker_report(metrics: DataFrame, step_s: int = STEP_S) -> DataFrame:
     """Task-worker dashboard: task rates, in-flight tasks, duration, retry and failure rates."""
-    runs = SeriesSource(metrics, "task_runs_total", "rate", ["status", "task_name"], step_s=step_s)
-    inflight = SeriesSource(metrics, "task_worker_inflight", "mean", ["worker_pid"], step_s=step_s)
-    by_name, g_name = runs.space(["task_name"])
+    runs, dur, inflight = "task_runs_total", "task_duration_ms", "task_worker_inflight"
+    rates = SeriesSet(metrics, [runs, f"{dur}.sum", f"{dur}.count"], "rate", ["status", "task_name"], step_s=step_s)
+    means = SeriesSet(metrics, [inflight], "mean", ["worker_pid"], step_s=step_s)
+    by_name, g_name = rates.space(runs, ["task_name"])
     panels = [
-        named(runs.space(["status"]), "tasks_by_status"),
+        named(rates.space(runs, ["status"]), "tasks_by_status"),
         panel(top_groups(by_name, list(g_name), "value", 20), "tasks_by_name", g_name),
-        named(inflight.space(["worker_pid"]), "inflight_by_worker"),
-        panel(M.histogram_mean(metrics, "task_duration_ms", step_s), "avg_duration", {}),
+        named(means.space(inflight, ["worker_pid"]), "inflight_by_worker"),
+        panel(rates.ratio(f"{dur}.sum", f"{dur}.count", F.try_divide), "avg_duration", {}),
     ]
     for metric, name in (("task_retries_total", "retries_by_category"), ("task_failures_total", "failures_by_category")):
         trail = M.trailing_rate(metrics, metric, 300, step_s, "error_category").withColumnRenamed("t", "bucket")
@@ -118,27 +134,25 @@ def node_report(metrics: DataFrame, cluster=None, node=None, step_s: int = STEP_
     """Node dashboard: CPU, filesystem and memory utilisation and network traffic per node."""
     scope = _scope(cluster=cluster, node=node)
     n = ["k8s.node.name"]
-
-    def src(metric, how, labels=n):
-        return SeriesSource(metrics, metric, how, labels, scope, step_s)
-
-    cpu = ratio_panel(
-        src("k8s.node.cpu.time", "rate").space(n), src("k8s.node.allocatable_cpu", "mean").space(n), "cpu", F.try_divide
-    )
+    net_labels = ["interface", "direction", "k8s.node.name"]
+    gauges = [
+        "k8s.node.allocatable_cpu",
+        "k8s.node.filesystem.available",
+        "k8s.node.filesystem.capacity",
+        "k8s.node.memory.working_set",
+        "k8s.node.allocatable_memory",
+        "system.network.io",
+    ]
+    rates = SeriesSet(metrics, ["k8s.node.cpu.time"], "rate", n, scope, step_s)
+    means = SeriesSet(metrics, gauges, "mean", net_labels, scope, step_s)
+    cpu = ratio_panel(rates.space("k8s.node.cpu.time", n), means.space("k8s.node.allocatable_cpu", n), "cpu", F.try_divide)
     fs = ratio_panel(
-        src("k8s.node.filesystem.available", "mean").space(n),
-        src("k8s.node.filesystem.capacity", "mean").space(n),
-        "filesystem",
-        M.used_share,
+        means.space("k8s.node.filesystem.available", n), means.space("k8s.node.filesystem.capacity", n), "filesystem", M.used_share
     )
     mem = ratio_panel(
-        src("k8s.node.memory.working_set", "mean").space(n),
-        src("k8s.node.allocatable_memory", "mean").space(n),
-        "memory",
-        F.try_divide,
+        means.space("k8s.node.memory.working_set", n), means.space("k8s.node.allocatable_memory", n), "memory", F.try_divide
     )
-    net_labels = ["interface", "direction", "k8s.node.name"]
-    net = named(src("system.network.io", "mean", net_labels).space(net_labels, "avg"), "network")
+    net = named(means.space("system.network.io", net_labels, "avg"), "network")
     return union_all([cpu, fs, mem, net])
 
 
@@ -152,21 +166,20 @@ def pod_overview_report(
     """Pod overview dashboard: CPU, filesystem, memory and network per pod."""
     scope = _scope(cluster=cluster, node=node, namespace=namespace, deployment=deployment)
     no_deploy = _scope(cluster=cluster, node=node, namespace=namespace)
-
-    def src(metric, how, labels=POD, sc=scope):
-        return SeriesSource(metrics, metric, how, labels, sc, step_s)
-
+    rates = SeriesSet(metrics, ["k8s.pod.cpu.time", "k8s.pod.network.io"], "rate", POD_NET, scope, step_s)
+    capacity_name = "k8s.pod.filesystem.capacity"
+    scoped_gauges = ["k8s.pod.filesystem.available", "k8s.pod.memory.working_set"]
+    same_scope = deployment is None
+    means = SeriesSet(metrics, scoped_gauges + ([capacity_name] if same_scope else []), "mean", POD, scope, step_s)
+    capacity = means if same_scope else SeriesSet(metrics, [capacity_name], "mean", POD, no_deploy, step_s)
     return union_all(
         [
-            named(src("k8s.pod.cpu.time", "rate").space(POD), "cpu"),
+            named(rates.space("k8s.pod.cpu.time", POD), "cpu"),
             ratio_panel(
-                src("k8s.pod.filesystem.available", "mean").space(POD),
-                src("k8s.pod.filesystem.capacity", "mean", sc=no_deploy).space(POD),
-                "filesystem",
-                M.used_share,
+                means.space("k8s.pod.filesystem.available", POD), capacity.space(capacity_name, POD), "filesystem", M.used_share
             ),
-            named(src("k8s.pod.memory.working_set", "mean").space(POD), "memory"),
-            named(src("k8s.pod.network.io", "rate", POD_NET).space(POD_NET), "network"),
+            named(means.space("k8s.pod.memory.working_set", POD), "memory"),
+            named(rates.space("k8s.pod.network.io", POD_NET), "network"),
         ]
     )
 
@@ -174,22 +187,20 @@ def pod_overview_report(
 def pod_detail_report(metrics: DataFrame, cluster=None, node=None, namespace=None, step_s: int = STEP_S) -> DataFrame:
     """Detailed pod dashboard: CPU, filesystem, memory and network error panels per pod."""
     scope = _scope(cluster=cluster, node=node, namespace=namespace)
-
-    def src(metric, how, labels=POD):
-        return SeriesSource(metrics, metric, how, labels, scope, step_s)
-
-    panels = [named(src("k8s.pod.cpu.usage", "mean").space(POD, "avg"), "cpu_usage")]
-    for name, metric in (
-        ("fs_available", "k8s.pod.filesystem.available"),
-        ("fs_capacity", "k8s.pod.filesystem.capacity"),
-        ("fs_usage", "k8s.pod.filesystem.usage"),
-        ("memory_rss", "k8s.pod.memory.rss"),
-        ("memory_usage", "k8s.pod.memory.usage"),
-        ("memory_working_set", "k8s.pod.memory.working_set"),
-    ):
-        panels.append(named(src(metric, "mean").space(POD), name))
-    for name, metric in (("network_errors", "k8s.pod.network.errors"), ("network_io", "k8s.pod.network.io")):
-        panels.append(named(src(metric, "rate", POD_NET).space(POD_NET), name))
+    gauges = {
+        "fs_available": "k8s.pod.filesystem.available",
+        "fs_capacity": "k8s.pod.filesystem.capacity",
+        "fs_usage": "k8s.pod.filesystem.usage",
+        "memory_rss": "k8s.pod.memory.rss",
+        "memory_usage": "k8s.pod.memory.usage",
+        "memory_working_set": "k8s.pod.memory.working_set",
+    }
+    counters = {"network_errors": "k8s.pod.network.errors", "network_io": "k8s.pod.network.io"}
+    means = SeriesSet(metrics, ["k8s.pod.cpu.usage", *gauges.values()], "mean", POD, scope, step_s)
+    rates = SeriesSet(metrics, list(counters.values()), "rate", POD_NET, scope, step_s)
+    panels = [named(means.space("k8s.pod.cpu.usage", POD, "avg"), "cpu_usage")]
+    panels += [named(means.space(metric, POD), name) for name, metric in gauges.items()]
+    panels += [named(rates.space(metric, POD_NET), name) for name, metric in counters.items()]
     return union_all(panels)
 
 
@@ -197,17 +208,15 @@ def volume_report(metrics: DataFrame, cluster=None, node=None, namespace=None, s
     """Persistent volume dashboard: available, capacity and inode panels per pod."""
     scope = {"k8s.volume.type": "persistentVolumeClaim", **_scope(cluster=cluster, node=node, namespace=namespace)}
     groups = ["k8s.namespace.name", "k8s.pod.name"]
-    panels = []
-    for name, metric in (
-        ("available", "k8s.volume.available"),
-        ("capacity", "k8s.volume.capacity"),
-        ("inodes", "k8s.volume.inodes"),
-        ("inodes_free", "k8s.volume.inodes.free"),
-        ("inodes_used", "k8s.volume.inodes.used"),
-    ):
-        src = SeriesSource(metrics, metric, "mean", groups, scope, step_s)
-        panels.append(named(src.space(groups), name))
-    return union_all(panels)
+    panels = {
+        "available": "k8s.volume.available",
+        "capacity": "k8s.volume.capacity",
+        "inodes": "k8s.volume.inodes",
+        "inodes_free": "k8s.volume.inodes.free",
+        "inodes_used": "k8s.volume.inodes.used",
+    }
+    means = SeriesSet(metrics, list(panels.values()), "mean", groups, scope, step_s)
+    return union_all([named(means.space(metric, groups), name) for name, metric in panels.items()])
 
 
 def run_api_report(spark: SparkSession, tables_dir: str) -> DataFrame:
