@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.columns import bucket_start, finite_number, map_get
 from logloom.functions.quantiles import exact_percentiles
+from logloom.functions.storage import materialize
 from logloom.operators.series import long_form, null_safe_join, top_groups, union_all
 
 PAGE_LOAD = "browser.page_load"
@@ -153,6 +154,15 @@ def attribute_average(spans: DataFrame, step_s: int = 3600, fields=NAV_TIMINGS)
     )
 
 
+def _narrow(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """The span columns a report reads, with `attributes` cut down to `keys`."""
+    wanted = F.array(*[F.lit(k) for k in keys])
+    return spans.select(
+        "span_id", "trace_id", "ts", "service_name", "name", "duration_nano", "has_error",
+        F.map_filter("attributes", lambda k, v: F.array_contains(wanted, k)).alias("attributes"),
+    )
+
+
 def _service_spans(spans: DataFrame, service: str) -> DataFrame:
     return distinct_spans(spans.where(F.col("service_name") == service))
 
@@ -160,8 +170,10 @@ def _service_spans(spans: DataFrame, service: str) -> DataFrame:
 def trace_report(spans: DataFrame, service: str, step_s: int = 60, k: int = 10, limit: int = 100) -> DataFrame:
     """Trace dashboard of one service in long form: recent, failed and slow span lists,
     throughput by route, error volume by status code, and latency percentiles by route,
-    each graph keeping its `k` leading groups."""
-    rows = _service_spans(spans, service)
+    each graph keeping its `k` leading groups.  The service's spans are de-duplicated
+    and written once; every panel reads that copy."""
+    keep = ["http.route", "http.status_code"]
+    rows = materialize(spans.sparkSession, _narrow(_service_spans(spans, service), keep), "service-spans")
     lists = []
     for panel, errors_only, slower_than in (("recent", False, None), ("errors", True, None), ("slow", False, SLOW_NANOS)):
         listed = list_spans(rows, service, errors_only, slower_than, limit)
@@ -182,7 +194,8 @@ def trace_report(spans: DataFrame, service: str, step_s: int = 60, k: int = 10,
 
 def page_load_report(spans: DataFrame, step_s: int = 60, k: int = 20) -> DataFrame:
     """Browser page-load dashboard in long form."""
-    rows = distinct_spans(page_loads(spans))
+    keep = ["page.section", "page.path", "browser.navigation.type", *[NAV_PREFIX + f for f in NAV_TIMINGS]]
+    rows = materialize(spans.sparkSession, _narrow(distinct_spans(page_loads(spans)), keep), "page-loads")
     bucket = bucket_start("ts", step_s).alias("bucket")
     section = map_get("attributes", "page.section").alias("section")
     nav = map_get("attributes", "browser.navigation.type").alias("nav")
