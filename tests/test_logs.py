@@ -113,3 +113,26 @@ def test_ipv4_numbers(spark):
     df = spark.createDataFrame([("1.2.3.4",), ("255.255.255.255",), ("256.1.1.1",), ("::1",), ("1.2.3",)], "ip string")
     got = [r[0] for r in df.select(L.ipv4_number(F.col("ip"))).collect()]
     assert got == [16909060, 4294967295, None, None, None]
+
+
+def test_normalize_agrees_with_each_parser(spark, sf001):
+    import os
+
+    records = spark.read.parquet(os.path.join(sf001, "log_records.parquet"))
+    normalized = {r.record_id: (r.attributes or {}) for r in L.normalize_logs(records).select("record_id", "attributes").collect()}
+    assert len(normalized) == records.count()
+    for r in L.parse_access_logs(records).where("client_ip IS NOT NULL").collect():
+        got = normalized[r.record_id]
+        assert all(got.get(f) == getattr(r, f) for f in L.ACCESS_FIELDS), r.record_id
+    for r in L.parse_worker_logs(records).where("levelname IS NOT NULL").collect():
+        got = normalized[r.record_id]
+        assert all(got.get(f) == getattr(r, f) for f in L.WORKER_FIELDS), r.record_id
+    from logloom.functions.columns import map_get
+
+    workload = records.where(
+        map_get("resource", "k8s.daemonset.name").isNotNull()
+        | map_get("resource", "k8s.statefulset.name").isNotNull()
+        | map_get("resource", "k8s.deployment.name").isNotNull()
+    )
+    for r in L.source_from_workload(workload).collect():
+        assert normalized[r.record_id].get("source") == r.source
