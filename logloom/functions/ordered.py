@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.storage import materialize
+
 CHUNK = "_chunk"
 
 
@@ -96,3 +98,26 @@ def with_previous(
     for f in [ts_col, *carry]:
         rows = rows.withColumn(f"prev_{f}", F.lag(f).over(order))
     return rows.where(~F.col("_marker")).drop("_marker")
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Add `out`: the 1-based position of each row in the total `order` (which must be a
+    strict order), without gathering the rows into one task.
+
+    The rows are range-partitioned and sorted; each row's position is the number of rows
+    in earlier partitions (one count per partition, a tiny table) plus its place inside
+    its own partition."""
+    local_bits = 33  # monotonically_increasing_id keeps the partition in the upper bits
+    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_part", F.shiftright("_id", local_bits)).withColumn(
+        "_i", F.col("_id") - F.shiftleft(F.col("_part"), local_bits)
+    )
+    # Range bounds come from sampling, so two evaluations could cut the rows differently:
+    # number them once and let both branches read that result.
+    ordered = materialize(df.sparkSession, ordered, "ranked")
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    # One row per partition of the input: small enough to broadcast.
+    ranked = ordered.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(out, (F.col("_base") + F.col("_i") + 1)).drop("_id", "_part", "_i", "_base")

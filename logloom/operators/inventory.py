@@ -8,9 +8,11 @@ the telemetry; the operators are still plain DataFrame plans (anti joins, groupe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.ordered import global_rank
+
 REPLICA_KEY = ["database", "table_name", "replica_name"]
 
 
@@ -45,11 +47,12 @@ def unhealthy_tables(replicas: DataFrame, database_like: str = "telemetry%", as_
 
 def rank_replicas(replicas: DataFrame, database_like: str = "telemetry%", as_of: str | None = None) -> DataFrame:
     """Replicas of the snapshot ranked by backlog: queue size, then delay, both
-    descending, then by name.  The ranking is global, over one snapshot's replicas."""
+    descending, then by name (a strict order: one row per replica)."""
     rows = latest_snapshot(replicas, database_like, as_of)
-    order = Window.orderBy(F.desc("queue_size"), F.desc("absolute_delay"), *[F.asc(c) for c in REPLICA_KEY])
-    return rows.select(
-        F.row_number().over(order).cast("int").alias("rank"),
+    order = [F.desc("queue_size"), F.desc("absolute_delay"), *[F.asc(c) for c in REPLICA_KEY]]
+    ranked = global_rank(rows, order, "rank")
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"),
         *REPLICA_KEY,
         "queue_size",
         "absolute_delay",

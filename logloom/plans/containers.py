@@ -82,19 +82,3 @@ def run_parse_syslog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host syslog lines parsed, with 2026 as the year."""
     return hostlogs.parse_syslog(_raw(spark, tables_dir), 2026)
 
-
-def run_stream_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming container log ingest over the raw line table; returns the stored records."""
-    from logloom.sources.tables import table_location
-    from logloom.streaming.logs import stream_logs
-
-    records, _ = stream_logs(spark, table_location(tables_dir, "raw_lines"), read_table(spark, tables_dir, "pods"))
-    return records
-
-
-def run_stream_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming multi-line records (forwarder rule, one-second quiet flush)."""
-    from logloom.sources.tables import table_location
-    from logloom.streaming.logs import stream_multiline
-
-    return stream_multiline(spark, table_location(tables_dir, "raw_lines"), 1.0, "forwarder")

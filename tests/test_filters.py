@@ -81,3 +81,22 @@ def test_fan_out_writes_same_rows(spark, spans, tmp_path):
     for p in paths:
         assert sorted(r.date for r in spark.read.parquet(p).select("date").distinct().collect()) == [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
         assert spark.read.parquet(p).count() == 3
+
+
+def test_global_rank_across_partitions(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from logloom.functions.ordered import global_rank
+
+    rng = random.Random(2)
+    rows = [(rng.randrange(50), rng.randrange(1000), f"k{i}") for i in range(20_000)]
+    df = spark.createDataFrame(rows, "a int, b int, k string").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.k: r.rank for r in global_rank(df, [F.desc("a"), F.asc("b"), F.asc("k")]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {r[2]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[0], r[1], r[2])))}
+    assert got == want
