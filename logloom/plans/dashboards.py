@@ -220,24 +220,30 @@ def volume_report(metrics: DataFrame, cluster=None, node=None, namespace=None, s
 
 
 def run_api_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web API dashboard: request rates, in-flight load, duration, saturation, memory, pools."""
     return api_report(read_table(spark, tables_dir, "metric_samples"))
 
 
 def run_worker_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task-worker dashboard: task rates, in-flight tasks, duration, retry and failure rates."""
     return worker_report(read_table(spark, tables_dir, "metric_samples"))
 
 
 def run_node_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Node dashboard: CPU, filesystem and memory utilisation and network per node."""
     return node_report(read_table(spark, tables_dir, "metric_samples"))
 
 
 def run_pod_overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pod overview dashboard: CPU, filesystem, memory and network per pod."""
     return pod_overview_report(read_table(spark, tables_dir, "metric_samples"))
 
 
 def run_pod_detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detailed pod dashboard: CPU, filesystem, memory and network error panels."""
     return pod_detail_report(read_table(spark, tables_dir, "metric_samples"))
 
 
 def run_volume_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persistent volume dashboard: available, capacity and inode panels per pod."""
     return volume_report(read_table(spark, tables_dir, "metric_samples"))
