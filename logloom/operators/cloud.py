@@ -29,10 +29,15 @@ def log_group() -> Column:
     )
 
 
-def read_log_groups(logs: DataFrame, prefix: str = LAMBDA_PREFIX, limit: int = 2) -> DataFrame:
-    """Records of the first `limit` groups (ascending name) that start with `prefix`."""
+def read_log_groups(
+    logs: DataFrame, prefix: str | None = LAMBDA_PREFIX, limit: int = 2, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Records of the first `limit` groups (ascending name) that start with `prefix`, or
+    of the groups listed in `names` (then the prefix is not used)."""
     rows = logs.select("record_id", log_group().alias("log_group"), "ts", "body")
-    named = rows.where(F.col("log_group").startswith(prefix))
+    if names is not None:
+        return rows.where(F.col("log_group").isin(list(names)))
+    named = rows.where(F.col("log_group").startswith(prefix or ""))
     chosen = named.select("log_group").distinct().orderBy("log_group").limit(int(limit))
     # `chosen` has at most `limit` rows, so broadcasting it is bounded by the parameter.
     return named.join(F.broadcast(chosen), "log_group", "left_semi").select("record_id", "log_group", "ts", "body")

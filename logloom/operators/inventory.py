@@ -137,3 +137,26 @@ def latest_versions(history: DataFrame, fallback: str = "previous") -> DataFrame
         use["enabled"].alias("enabled"),
         use["orderId"].alias("order_id"),
     )
+
+
+def merge_by_key(current: DataFrame, incoming: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Upsert `incoming` rows into `current` by `key`: matches are replaced, new keys are
+    inserted, nothing is deleted, and incoming rows without a key (NULL or empty) are
+    rejected.  Returns (merged table with an `action` column: replaced, inserted or
+    kept; rejected rows).  Both inputs have the same columns; `incoming` holds one row
+    per key."""
+    has_key = F.col(key).isNotNull() & (F.col(key).cast("string") != "")
+    accepted = incoming.where(has_key)
+    rejected = incoming.where(~F.coalesce(has_key, F.lit(False)))
+    values = [c for c in current.columns if c != key]
+    cur = current.select(key, *[F.col(c).alias(f"_c_{c}") for c in values], F.lit(True).alias("_in_current"))
+    inc = accepted.select(key, *[F.col(c).alias(f"_i_{c}") for c in values], F.lit(True).alias("_in_incoming"))
+    joined = cur.join(inc, key, "full_outer")
+    fresh = F.coalesce(F.col("_in_incoming"), F.lit(False))
+    action = F.when(fresh & F.coalesce(F.col("_in_current"), F.lit(False)), F.lit("replaced")).when(fresh, F.lit("inserted")).otherwise(F.lit("kept"))
+    merged = joined.select(
+        key,
+        *[F.when(fresh, F.col(f"_i_{c}")).otherwise(F.col(f"_c_{c}")).alias(c) for c in values],
+        action.alias("action"),
+    )
+    return merged, rejected

@@ -100,3 +100,25 @@ def test_global_rank_across_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = {r[2]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[0], r[1], r[2])))}
     assert got == want
+
+
+def test_merge_by_key_actions(spark):
+    from logloom.operators.inventory import merge_by_key
+
+    current = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
+    incoming = spark.createDataFrame([("b", "20"), ("c", "30"), (None, "x"), ("", "y")], "k string, v string")
+    merged, rejected = merge_by_key(current, incoming, "k")
+    assert {(r.k, r.v, r.action) for r in merged.collect()} == {("a", "1", "kept"), ("b", "20", "replaced"), ("c", "30", "inserted")}
+    assert sorted(r.v for r in rejected.collect()) == ["x", "y"]
+
+
+def test_read_log_groups_by_name(spark):
+    from logloom.operators.cloud import read_log_groups
+
+    logs = spark.createDataFrame(
+        [(1, None, "a", {"aws.cloudwatch.log_group_name": "/g/one"}, None), (2, None, "b", None, {"cloudwatch.log.group.name": "/g/two"}),
+         (3, None, "c", None, None)],
+        "record_id long, ts timestamp, body string, attributes map<string,string>, resource map<string,string>",
+    )
+    assert sorted(r.record_id for r in read_log_groups(logs, names=["/g/two", "/g/none"]).collect()) == [2]
+    assert sorted(r.record_id for r in read_log_groups(logs, prefix="/g/", limit=1).collect()) == [1]
