@@ -37,10 +37,13 @@ def span_rate(
     rows = spans.where(F.col("service_name") == service)
     if errors_only:
         rows = rows.where(F.col("has_error"))
-    rows = distinct_spans(rows.select("span_id", "ts", "attributes"))
+    # Copies are identical, so they can be removed after projecting to the few columns
+    # used: the shuffle then carries no attribute maps.
+    rows = distinct_spans(
+        rows.select("span_id", bucket_start("ts", step_s).alias("bucket"), map_get("attributes", key).alias("group_value"))
+    )
     rates = (
-        rows.select(bucket_start("ts", step_s).alias("bucket"), map_get("attributes", key).alias("group_value"))
-        .groupBy("bucket", "group_value")
+        rows.groupBy("bucket", "group_value")
         .agg(F.count(F.lit(1)).alias("spans"))
         .select("bucket", "group_value", (F.col("spans") / F.lit(float(step_s))).alias("rate"), "spans")
     )
@@ -48,12 +51,13 @@ def span_rate(
 
 
 def _route_durations(spans: DataFrame, service: str, step_s: int) -> DataFrame:
-    rows = spans.where(F.col("service_name") == service).select("span_id", "ts", "attributes", "duration_nano")
-    return distinct_spans(rows).select(
+    rows = spans.where(F.col("service_name") == service).select(
+        "span_id",
         bucket_start("ts", step_s).alias("bucket"),
         map_get("attributes", "http.route").alias("route"),
         "duration_nano",
     )
+    return distinct_spans(rows).drop("span_id")
 
 
 def route_percentiles(spans: DataFrame, service: str, step_s: int) -> DataFrame:
@@ -124,9 +128,10 @@ def page_loads(spans: DataFrame) -> DataFrame:
 
 def page_path_summary(spans: DataFrame, k: int = 20) -> DataFrame:
     """The `k` page paths with the most page loads, with exact p50 and p95 load time in ms."""
-    rows = distinct_spans(page_loads(spans).select("span_id", "attributes", "duration_nano"))
     ms = F.col("duration_nano").cast("double") / F.lit(1_000_000.0)
-    paths = rows.select(map_get("attributes", "page.path").alias("path"), ms.alias("ms"))
+    paths = distinct_spans(
+        page_loads(spans).select("span_id", map_get("attributes", "page.path").alias("path"), ms.alias("ms"))
+    ).drop("span_id")
     top = paths.groupBy("path").agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), F.asc_nulls_last("path")).limit(k)
     # Percentiles are computed for the `k` winning paths only (a broadcast of k rows).
     chosen = null_safe_join(paths, F.broadcast(top.select("path")), ["path"], "inner")
@@ -142,14 +147,16 @@ def attribute_average(spans: DataFrame, step_s: int = 3600, fields=NAV_TIMINGS)
 
     Values that do not read as finite numbers are left out of that field's mean only.
     """
-    rows = distinct_spans(page_loads(spans).select("span_id", "ts", "attributes"))
-    return (
-        rows.select(
+    rows = distinct_spans(
+        page_loads(spans).select(
+            "span_id",
             bucket_start("ts", step_s).alias("bucket"),
             map_get("attributes", "page.section").alias("section"),
             *[finite_number(map_get("attributes", NAV_PREFIX + f)).alias(f) for f in fields],
         )
-        .groupBy("bucket", "section")
+    )
+    return (
+        rows.groupBy("bucket", "section")
         .agg(*[F.avg(f).alias(f) for f in fields])
     )
 
@@ -163,17 +170,14 @@ def _narrow(spans: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _service_spans(spans: DataFrame, service: str) -> DataFrame:
-    return distinct_spans(spans.where(F.col("service_name") == service))
-
-
 def trace_report(spans: DataFrame, service: str, step_s: int = 60, k: int = 10, limit: int = 100) -> DataFrame:
     """Trace dashboard of one service in long form: recent, failed and slow span lists,
     throughput by route, error volume by status code, and latency percentiles by route,
     each graph keeping its `k` leading groups.  The service's spans are de-duplicated
     and written once; every panel reads that copy."""
     keep = ["http.route", "http.status_code"]
-    rows = materialize(spans.sparkSession, _narrow(_service_spans(spans, service), keep), "service-spans")
+    narrowed = _narrow(spans.where(F.col("service_name") == service), keep)
+    rows = materialize(spans.sparkSession, distinct_spans(narrowed), "service-spans")
     lists = []
     for panel, errors_only, slower_than in (("recent", False, None), ("errors", True, None), ("slow", False, SLOW_NANOS)):
         listed = list_spans(rows, service, errors_only, slower_than, limit)
@@ -195,7 +199,7 @@ def trace_report(spans: DataFrame, service: str, step_s: int = 60, k: int = 10,
 def page_load_report(spans: DataFrame, step_s: int = 60, k: int = 20) -> DataFrame:
     """Browser page-load dashboard in long form."""
     keep = ["page.section", "page.path", "browser.navigation.type", *[NAV_PREFIX + f for f in NAV_TIMINGS]]
-    rows = materialize(spans.sparkSession, _narrow(distinct_spans(page_loads(spans)), keep), "page-loads")
+    rows = materialize(spans.sparkSession, distinct_spans(_narrow(page_loads(spans), keep)), "page-loads")
     bucket = bucket_start("ts", step_s).alias("bucket")
     section = map_get("attributes", "page.section").alias("section")
     nav = map_get("attributes", "browser.navigation.type").alias("nav")
