@@ -15,10 +15,12 @@ DAY_US = 86_400 * MICROS
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def empty_string_map() -> Column:
+    """An empty map<string,string> literal."""
     return F.create_map().cast("map<string,string>")
 
 
@@ -43,14 +45,17 @@ def map_get(m: str | Column, key: str) -> Column:
 
 
 def has_key(m: str | Column, key: str) -> Column:
+    """True where the (possibly NULL) map holds `key`."""
     return F.map_contains_key(or_empty(m), F.lit(key))
 
 
 def first_present(*cols: Column) -> Column:
+    """The first non-NULL of several columns."""
     return F.coalesce(*cols)
 
 
 def epoch_us(ts: str | Column) -> Column:
+    """Microseconds since the Unix epoch of a timestamp (time-zone independent)."""
     return F.unix_micros(col(ts))
 
 

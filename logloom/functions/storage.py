@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
+    """Folder for stored tables: `logloom.output.dir`, else the session's checkpoint folder."""
     conf = spark.sparkContext.getConf()
     root = spark.conf.get("logloom.output.dir", None) or conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -29,6 +30,7 @@ def output_root(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, name: str) -> str:
+    """Location of a stored table under the output folder."""
     return os.path.join(output_root(spark), "tables", name)
 
 

@@ -44,6 +44,7 @@ def read_log_groups(
 
 
 def duplicate_groups(cluster: str) -> list[str]:
+    """Log groups of a cluster that the node log flows already read."""
     return [f"/aws/containerinsights/{cluster}/{kind}" for kind in CLUSTER_GROUP_KINDS]
 
 

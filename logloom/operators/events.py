@@ -22,6 +22,7 @@ FIELD_PATH = "k8s_object_fieldpath"
 
 
 def attr_is(key: str, value: str) -> Column:
+    """True where attribute `key` equals `value` exactly (NULL counts as false)."""
     return F.coalesce(map_get("attributes", key) == F.lit(value), F.lit(False))
 
 
@@ -41,6 +42,7 @@ def event_conditions(field_path: str = "spec.containers{api}") -> dict[str, Colu
 
 
 def timed_events(logs: DataFrame) -> DataFrame:
+    """Records with an event time; re-delivered copies are kept."""
     return logs.where(F.col("ts").isNotNull())
 
 
@@ -54,6 +56,7 @@ def count_totals(logs: DataFrame, conditions: Mapping[str, Column]) -> DataFrame
 
 
 def event_counts(logs: DataFrame, field_path: str = "spec.containers{api}") -> DataFrame:
+    """Whole-range counts of cluster events per named condition."""
     return count_totals(timed_events(logs), event_conditions(field_path))
 
 
@@ -66,6 +69,7 @@ def count_over_time(logs: DataFrame, step_s: int, condition: Column | None = Non
 def event_count_over_time(
     logs: DataFrame, step_s: int = EVENT_STEP_S, filter_key: str = REASON, filter_value: str | None = "Pulled"
 ) -> DataFrame:
+    """Matching events per epoch-aligned bucket (all events when `filter_value` is None)."""
     cond = None if filter_value is None else attr_is(filter_key, filter_value)
     return count_over_time(timed_events(logs), step_s, cond)
 

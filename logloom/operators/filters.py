@@ -112,6 +112,7 @@ def filter_text(df: DataFrame, f: Field | str, contains: str | None = None, rege
 
 
 def filter_exists(df: DataFrame, f: Field | str) -> DataFrame:
+    """Rows where the field is present."""
     return filter_compare(df, [Condition(f, "exists")])
 
 

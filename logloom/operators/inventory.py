@@ -36,11 +36,13 @@ def replication_backlog(replicas: DataFrame, database_like: str = "telemetry%",
 
 
 def is_unhealthy() -> Column:
+    """A replica with a backlog, a delay, read-only mode or a queue exception."""
     exception = F.coalesce(F.length("last_exception") > 0, F.lit(False))
     return (F.col("queue_size") > 0) | (F.col("absolute_delay") > 0) | (F.col("is_readonly") == 1) | exception
 
 
 def unhealthy_tables(replicas: DataFrame, database_like: str = "telemetry%", as_of: str | None = None) -> DataFrame:
+    """Distinct tables with at least one unhealthy replica in the snapshot."""
     rows = latest_snapshot(replicas, database_like, as_of)
     return rows.where(is_unhealthy()).select("database", "table_name").distinct()
 
@@ -69,6 +71,7 @@ def find_orphans(objects: DataFrame, namespace: str | None = None) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
+    """True where the text parses as a JSON object."""
     return F.coalesce(F.ltrim(text).startswith("{") & F.from_json(text, "map<string,string>").isNotNull(), F.lit(False))
 
 

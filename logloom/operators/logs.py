@@ -62,6 +62,7 @@ PRIORITY_LEVELS = ("emergency", "alert", "critical", "error", "warning", "notice
 
 
 def deployment(name_col: str = "resource") -> Column:
+    """The record's deployment name from its resource map."""
     return map_get(name_col, "k8s.deployment.name")
 
 
@@ -103,6 +104,7 @@ def parse_timed_access_logs(logs: DataFrame, service: str = "web-api") -> DataFr
 
 
 def worker_fields(body: Column, when: Column | None = None) -> list[Column]:
+    """Time, level, worker and message of a task-worker line (NULL when it is not one)."""
     return captures(body, WORKER_LINE, _fields(WORKER_FIELDS), when)
 
 
@@ -122,6 +124,7 @@ def request_details(body: Column) -> list[Column]:
 
 
 def extract_request_details(logs: DataFrame, service: str = "web-admin") -> DataFrame:
+    """Request time, full path and endpoint of the service's records."""
     rows = logs.where(deployment() == F.lit(service))
     return rows.select("record_id", *request_details(F.col("body")))
 
@@ -145,6 +148,7 @@ def parse_json_logs(logs: DataFrame, services: Sequence[str] = ("web-api", "web-
 
 
 def merge_json_body(attributes: Column, body: Column) -> Column:
+    """`attributes` with the body's top-level JSON fields merged in (body wins)."""
     fields = json_object_fields(body)
     return F.when(fields.isNotNull(), upsert_map(attributes, fields)).otherwise(attributes)
 
@@ -155,6 +159,7 @@ def workload_source(resource: Column, attributes: Column) -> Column:
 
 
 def source_from_workload(logs: DataFrame) -> DataFrame:
+    """The workload that produced each record."""
     return logs.select("record_id", workload_source(F.col("resource"), F.col("attributes")).alias("source"))
 
 

@@ -148,6 +148,7 @@ def gauge_space_aggregate(
     label: str = "worker_pid",
     how: str = "sum",
 ) -> DataFrame:
+    """Each series' mean per bucket, then summed (or averaged) across series by a label."""
     samples = select_samples(metrics, [metric], groups={"group_value": label})
     return space_aggregate(series_means(samples, step_s, ["group_value"]), ["group_value"], how)
 
@@ -181,6 +182,7 @@ def used_share(a: Column, b: Column) -> Column:
 
 
 def node_filesystem_utilization(metrics: DataFrame, step_s: int = 60, cluster: Sequence[str] | str | None = None) -> DataFrame:
+    """Share of node filesystem capacity in use per node and bucket."""
     avail, cap = "k8s.node.filesystem.available", "k8s.node.filesystem.capacity"
     samples = select_samples(metrics, [avail, cap], {"k8s.cluster.name": cluster}, {"node": "k8s.node.name"})
     return paired(series_means(samples, step_s, ["node"]), ["node"], avail, cap, used_share)
@@ -282,6 +284,7 @@ def relabel_metrics(
     copy_from: str = "ClusterName",
     copy_to: str = "cluster",
 ) -> DataFrame:
+    """Samples whose joined labels match `regex`, with one label copied to a new name."""
     kept = relabel_keep(metrics, source_labels, regex)
     return relabel_copy(kept, copy_from, copy_to).select("seq", "metric_name", "labels")
 

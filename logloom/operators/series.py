@@ -60,6 +60,7 @@ def combine(
 
 
 def ratio(a: Column, b: Column) -> Column:
+    """A / B, NULL where B is zero."""
     return F.try_divide(a, b)
 
 
@@ -91,6 +92,7 @@ def long_form(
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of frames by column name, keeping duplicates."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

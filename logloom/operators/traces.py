@@ -123,6 +123,7 @@ def list_spans(
 
 
 def page_loads(spans: DataFrame) -> DataFrame:
+    """Browser page-load spans."""
     return spans.where(F.col("name") == PAGE_LOAD)
 
 

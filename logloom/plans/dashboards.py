@@ -66,6 +66,7 @@ def panel(df: DataFrame, name: str, groups: Mapping[str, str], stat: str = "valu
 
 
 def ratio_panel(a, b, name: str, formula) -> DataFrame:
+    """A formula panel: two space-aggregated frames joined on bucket and groups."""
     (fa, ga), (fb, gb) = a, b
     renamed = fb
     for cb, label in gb.items():

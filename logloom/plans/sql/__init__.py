@@ -11,9 +11,11 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def load(name: str) -> str:
+    """The SQL text of one file."""
     with open(os.path.join(HERE, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 
 
 def available() -> list[str]:
+    """Names of the SQL files."""
     return sorted(f[:-4] for f in os.listdir(HERE) if f.endswith(".sql"))

@@ -27,8 +27,10 @@ TABLES = (
 
 
 def table_location(tables_dir: str, name: str) -> str:
+    """Path of a stored table in a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a stored table (lazily, so later filters reach the scan)."""
     return spark.read.parquet(table_location(tables_dir, name))
