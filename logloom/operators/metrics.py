@@ -66,16 +66,17 @@ def select_samples(
     return rows.select(*cols)
 
 
+def _distinct_points(samples: DataFrame, step_s: int, group_cols: Sequence[str]) -> DataFrame:
+    """Each distinct (time, value) of a series once, with its bucket.  Grouping on the
+    time and value spreads even a very busy series over many tasks."""
+    return samples.select(*SERIES, *group_cols, bucket_start("ts", step_s).alias("bucket"), "ts", "value").distinct()
+
+
 def series_means(samples: DataFrame, step_s: int, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Mean of each series per bucket (re-sent samples once): one shuffle, map-side combined."""
-    distinct = F.collect_set(F.struct("ts", "value"))
-    mean = F.aggregate("_pts", F.lit(0.0), lambda acc, p: acc + p["value"]) / F.size("_pts")
-    return (
-        samples.withColumn("bucket", bucket_start("ts", step_s))
-        .groupBy(*SERIES, *group_cols, "bucket")
-        .agg(distinct.alias("_pts"))
-        .select(*SERIES, *group_cols, "bucket", mean.alias("value"))
-    )
+    """Mean of each series per bucket, re-sent samples once (two map-side combined
+    aggregations; no group is gathered into one buffer)."""
+    points = _distinct_points(samples, step_s, group_cols)
+    return points.groupBy(*SERIES, *group_cols, "bucket").agg(F.avg("value").alias("value"))
 
 
 def counter_pairs(
@@ -115,16 +116,9 @@ def series_rates(samples: DataFrame, step_s: int, group_cols: Sequence[str] = ()
         .select(*SERIES, *group_cols, "bucket", (F.col("_d") / F.col("_e")).alias("value"))
     )
     deltas = (
-        samples.where(F.col("temporality") == "delta")
-        .withColumn("bucket", bucket_start("ts", step_s))
+        _distinct_points(samples.where(F.col("temporality") == "delta"), step_s, group_cols)
         .groupBy(*SERIES, *group_cols, "bucket")
-        .agg(F.collect_set(F.struct("ts", "value")).alias("_pts"))
-        .select(
-            *SERIES,
-            *group_cols,
-            "bucket",
-            (F.aggregate("_pts", F.lit(0.0), lambda acc, p: acc + p["value"]) / F.lit(float(step_s))).alias("value"),
-        )
+        .agg((F.sum("value") / F.lit(float(step_s))).alias("value"))
     )
     return cumulative.unionByName(deltas)
 
