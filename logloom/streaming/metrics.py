@@ -1,7 +1,8 @@
 """Streaming metric rollups and counter rates.
 
 * `stream_rollup`: gauge means per series and one-minute window, then summed across
-  series by a label; two chained append-mode aggregations behind a watermark.
+  series by a label; chained append-mode aggregations behind a watermark (distinct
+  points, series means, then the sum across series).
 * Counter rates need each series' previous sample, which `lag` cannot give on a stream.
   A per-series state (`applyInPandasWithState`) keeps the last sample across
   micro-batches and emits one row per consecutive pair (increase and elapsed seconds) to
@@ -251,10 +252,14 @@ def stream_rollup(
                 "value",
             )
         )
-        points = F.collect_set(F.struct("ts", "value"))
-        per_series = rows.groupBy(F.window("ts", f"{step_s} seconds").alias("w"), "series", "group_value").agg(
-            points.alias("_pts")
-        ).select("w", "group_value", (F.aggregate("_pts", F.lit(0.0), lambda a, p: a + p["value"]) / F.size("_pts")).alias("v"))
+        # Each distinct (time, value) of a series once, then the series mean: two chained
+        # aggregations whose state is bounded per key, not a collected set per window.
+        points = rows.groupBy(
+            F.window("ts", f"{step_s} seconds").alias("w"), "series", "group_value", F.unix_micros("ts").alias("_t"), "value"
+        ).agg(
+            F.count(F.lit(1)).alias("_copies")
+        )
+        per_series = points.groupBy("w", "series", "group_value").agg(F.avg("value").alias("v"))
         combine = {"sum": F.sum, "avg": F.avg}[how]
         return per_series.groupBy("w", "group_value").agg(combine("v").alias("value")).select(
             F.col("w.start").alias("bucket"), "group_value", "value"
