@@ -105,3 +105,15 @@ def rfc3339_to_ts(text: str | Column) -> Column:
     # Keep at most six fraction digits: the rest is below timestamp precision.
     trimmed = F.regexp_replace(F.regexp_replace(t, r"(\.\d{6})\d+", "$1"), r"^(\d{4}-\d{2}-\d{2})[t ]", "$1T")
     return F.when(ok, F.try_to_timestamp(trimmed, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal from ISO text, read as UTC when it carries no offset (the
+    session time zone plays no part)."""
+    import datetime as _dt
+
+    moment = _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=_dt.timezone.utc)
+    micros = int((moment - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) / _dt.timedelta(microseconds=1))
+    return F.timestamp_micros(F.lit(micros))

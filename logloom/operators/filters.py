@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import map_get, upsert_map
+from logloom.functions.columns import map_get, upsert_map, utc_instant
 
 # Query field names that resolve to stored columns.
 COLUMN_ALIASES = {
@@ -136,12 +136,12 @@ def filter_time_range(df: DataFrame, start: str | None = None, end: str | None =
     outside the range are not read."""
     out = df
     if start is not None:
-        lo = F.to_timestamp(F.lit(start))
+        lo = utc_instant(start)
         out = out.where(F.col(ts_col) >= lo)
         if "date" in df.columns:
             out = out.where(F.col("date") >= F.to_date(F.lit(start[:10])))
     if end is not None:
-        hi = F.to_timestamp(F.lit(end))
+        hi = utc_instant(end)
         out = out.where(F.col(ts_col) < hi)
         if "date" in df.columns:
             out = out.where(F.col("date") <= F.to_date(F.lit(end[:10])))

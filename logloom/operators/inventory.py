@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.columns import utc_instant
 from logloom.functions.ordered import global_rank
 
 REPLICA_KEY = ["database", "table_name", "replica_name"]
@@ -23,7 +24,7 @@ def latest_snapshot(replicas: DataFrame, database_like: str = "telemetry%", as_o
         newest = replicas.agg(F.max("snapshot_ts").alias("_snap"))
         rows = replicas.join(F.broadcast(newest), replicas["snapshot_ts"] == newest["_snap"]).drop("_snap")
     else:
-        rows = replicas.where(F.col("snapshot_ts") == F.to_timestamp(F.lit(as_of)))
+        rows = replicas.where(F.col("snapshot_ts") == utc_instant(as_of))
     return rows.where(F.col("database").like(database_like)).dropDuplicates([*REPLICA_KEY, "snapshot_ts"])
 
 
