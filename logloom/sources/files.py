@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.columns import utc_instant
+
 
 def _glob_like(pattern: str) -> str:
     return pattern.replace("%", "\\%").replace("_", "\\_").replace("*", "%").replace("?", "_")
@@ -45,7 +47,7 @@ def read_log_files(
     for pattern in exclude:
         raw = raw.where(~F.col("source_id").like(_glob_like(pattern)))
     if since is not None:
-        raw = raw.where(F.col("_mtime") >= F.to_timestamp(F.lit(since)))
+        raw = raw.where(F.col("_mtime") >= utc_instant(since))
     in_block = Window.partitionBy("source_id", "_block").orderBy("_order")
     numbered = raw.withColumn("_i", F.row_number().over(in_block) - 1)
     counts = numbered.groupBy("source_id", "_block").agg(F.count(F.lit(1)).alias("_n"))
