@@ -214,17 +214,20 @@ def trailing_rate(
         .where(F.col("_e") > 0)
         .select("category", "t_us", (F.col("_d") / F.col("_e")).alias("value"))
     )
-    bounds = samples.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(
-        (F.unix_micros("lo") - F.pmod(F.unix_micros("lo"), F.lit(step_us)) + F.lit(step_us)).alias("lo"),
-        (F.unix_micros("hi") - F.pmod(F.unix_micros("hi"), F.lit(step_us)) + F.lit(step_us)).alias("hi"),
-    )
+    # The step range is two numbers (first step after the earliest sample, first step
+    # after the latest), read once; steps outside it are dropped with a plain filter.
+    extent = samples.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    if extent is None or extent["lo"] is None:
+        return samples.sparkSession.createDataFrame([], "t timestamp, error_category string, value double")
+    lo = extent["lo"] - extent["lo"] % step_us + step_us
+    hi = extent["hi"] - extent["hi"] % step_us + step_us
     summed = (
-        per_series.join(F.broadcast(bounds), (F.col("t_us") >= F.col("lo")) & (F.col("t_us") <= F.col("hi")))
+        per_series.where((F.col("t_us") >= F.lit(lo)) & (F.col("t_us") <= F.lit(hi)))
         .groupBy("t_us", "category")
         .agg(F.sum("value").alias("value"))
     )
     if zero_fill:
-        grid = bounds.select(F.explode(F.sequence("lo", "hi", F.lit(step_us))).alias("t_us"))
+        grid = samples.sparkSession.range(lo, hi + 1, step_us).select(F.col("id").alias("t_us"))
         have_null = summed.where(F.col("category").isNull()).select("t_us")
         zeros = grid.join(have_null, "t_us", "left_anti").select(
             "t_us", F.lit(None).cast("string").alias("category"), F.lit(0.0).alias("value")
