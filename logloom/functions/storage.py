@@ -52,3 +52,43 @@ def materialize(spark: SparkSession, df: DataFrame, name: str = "shared") -> Dat
     path = os.path.join(output_root(spark), "materialized", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class SharedTables:
+    """Tables one job writes for its own use under the shared output folder.
+
+    `save` works like `materialize`; `drop` deletes one table once nothing reads it any
+    more, and `close` (or leaving a `with` block) deletes all that are left.  Only folders
+    this object made are ever deleted."""
+
+    def __init__(self, spark: SparkSession, name: str = "job"):
+        self._spark = spark
+        self._root = os.path.join(output_root(spark), "materialized", f"{name}-{uuid.uuid4().hex}")
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write `df` and return the stored table."""
+        path = os.path.join(self._root, str(len(self._tables)))
+        df.write.parquet(path)
+        self._tables.append((self._spark.read.schema(df.schema).parquet(path), path))
+        return self._tables[-1][0]
+
+    def drop(self, table: DataFrame) -> None:
+        """Delete a table returned by `save`; no plan may read it afterwards."""
+        for saved, path in self._tables:
+            if saved is table:
+                self._delete(path)
+
+    def close(self) -> None:
+        """Delete every table of this job."""
+        self._delete(self._root)
+
+    def _delete(self, path: str) -> None:
+        jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        jvm_path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+    def __enter__(self) -> SharedTables:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
