@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+from logloom.llm.pieces import small_batches
+
+CACHED_WORDS = 200_000
 NEVER = 1 << 30
 HEAD = 3  # labels are looked up by the lengths that occur after their first characters
 SHORT = tuple(range(HEAD - 1, 0, -1))
@@ -77,7 +79,7 @@ class TokenAutomaton:
         """Whether the state behind `state` has an arc `label`."""
         known = self._arcs.get((state, label))
         if known is None:
-            if len(self._arcs) >= 4 * CACHED_WORDS:
+            if len(self._arcs) >= CACHED_WORDS:
                 self._arcs.clear()
             known = self._arcs[state, label] = self._has_arc(state, label, NEVER - 1)
         return known
@@ -210,7 +212,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "tok
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared)
-        for texts in batches:
+        for texts in small_batches(batches):
             coded = [codec.encode(t.as_buffer().to_pybytes() if t.is_valid else b"") for t in texts]
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(coded), dtype=np.int32)))
@@ -224,7 +226,7 @@ def decode(docs: DataFrame, definition: str, ids: str = "token_ids", out: str =
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared)
-        for lists in batches:
+        for lists in small_batches(batches):
             flat, lengths = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0)
             ends = np.cumsum([0, *lengths.to_pylist()])
             yield pa.array([codec.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, mixing, sharding
+from logloom.llm import bpe, language_id, license_scan, mixing, sharding
 from logloom.sources.tables import read_table
 
 SHARDS = 24
@@ -45,3 +45,19 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(bpe.joined_ids(F.col("token_ids")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in all documents."""
+    found = license_scan.scan_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.drop("text")
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from those whose id hash leaves another remainder
+    than 2 by 4; the rest is held out to measure accuracy."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.train(language_id.sample_labelled(docs.where(~held_out)))
+    found = language_id.identify_languages(docs.withColumn("held_out", held_out).drop("lang"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
