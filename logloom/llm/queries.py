@@ -8,12 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, language_id, license_scan, mixing, sharding
+from logloom.llm import bpe, language_id, license_scan, mixing, near_dedup, sharding, topk
 from logloom.sources.tables import read_table
 
 SHARDS = 24
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches by inner product of every vector whose id 50 divides."""
+    return topk.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible shuffle of all documents into 24 shards of equal row counts."""
     docs = read_table(spark, tables_dir, "documents").select(
@@ -47,6 +52,11 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents, at 85% of common 5-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in all documents."""
     found = license_scan.scan_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
