@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, language_id, license_scan, mixing, near_dedup, sharding, topk
+from logloom.llm import bpe, language_id, license_scan, mixing, near_dedup, secrets, sharding, topk
 from logloom.sources.tables import read_table
 
 SHARDS = 24
@@ -57,6 +57,20 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: counts and places of pattern matches, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.train(secrets.sample_texts(docs))).select("doc_id", "secrets")
+    fixed = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    return found.select(
+        "doc_id",
+        *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(secrets.spans_text(fixed), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("secrets")).alias("spans"),
+    )
+
+
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in all documents."""
     found = license_scan.scan_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
