@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 500
 
 
@@ -21,7 +21,7 @@ class PieceTable:
     """Rows that `describe` makes for lists of pieces, kept until `limit` is reached and
     then started afresh; memory is bounded and results do not depend on it."""
 
-    def __init__(self, describe: Callable[[list[bytes]], np.ndarray], limit: int = 400_000):
+    def __init__(self, describe: Callable[[list[bytes]], np.ndarray], limit: int = 120_000):
         self._describe = describe
         self._limit = limit
         self._numbers: dict[bytes, int] = {}

@@ -239,7 +239,7 @@ def secret_spans(text: Column, model: SecretTagger) -> Column:
     fields = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = PieceTable(model.describe, limit=250_000)
+        table = PieceTable(model.describe)
         for texts in batches:
             out: list[list[dict]] = []
             for some in text_slices(texts):
