@@ -77,10 +77,28 @@ def series_labels(labels: str | Column = "labels") -> Column:
     return F.array_sort(F.map_entries(or_empty(labels)))
 
 
+# Digits with an optional sign, fraction and exponent.
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def finite_number(text: str | Column) -> Column:
-    """A trimmed text read as a finite double, else NULL."""
-    v = F.trim(col(text)).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    """A trimmed text read as a finite decimal number, else NULL.
+
+    A plain cast also accepts type suffixes (`5f`) and hexadecimal forms (`0x1p3`)."""
+    trimmed = F.trim(col(text))
+    v = F.when(trimmed.rlike(DECIMAL), trimmed.try_cast("double"))
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
+
+
+def json_object(text: str | Column, schema: str) -> Column:
+    """A text that is exactly one JSON object, parsed by `schema`; NULL for anything else.
+
+    The text is read as the only element of an array, because a document parser ignores what
+    follows the first value.  Single-quoted names and `NaN` are not JSON."""
+    t = col(text)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{schema}>", strict)
+    return F.when(t.rlike(r"^\s*\{") & (F.size(items) == 1), items[0])
 
 
 def nano_to_ts(nanos_text: str | Column) -> Column:

@@ -80,7 +80,10 @@ def with_previous(
     carry = list(carry)
     fields = [ts_col, tie_col, *carry]
     base = df.select(*keys, *fields).withColumn(CHUNK, F.floor(F.unix_micros(ts_col) / F.lit(chunk_us)))
-    last = base.groupBy(*keys, CHUNK).agg(
+    # Copies go first: a sample sent again must not become its chunk's last row.
+    first = base.groupBy(*keys, CHUNK, *dedupe_on).agg(F.min_by(F.struct(*fields), tie_col).alias("_f")) if dedupe_on else None
+    single = first.select(*keys, CHUNK, "_f.*") if first is not None else base
+    last = single.groupBy(*keys, CHUNK).agg(
         F.max_by(F.struct(*fields), F.struct(ts_col, tie_col)).alias("_last")
     )
     by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import map_get, upsert_map, utc_instant
+from logloom.functions.columns import map_get, upsert_map, utc_date, utc_instant
 
 # Query field names that resolve to stored columns.
 COLUMN_ALIASES = {
@@ -139,12 +139,12 @@ def filter_time_range(df: DataFrame, start: str | None = None, end: str | None =
         lo = utc_instant(start)
         out = out.where(F.col(ts_col) >= lo)
         if "date" in df.columns:
-            out = out.where(F.col("date") >= F.to_date(F.lit(start[:10])))
+            out = out.where(F.col("date") >= utc_date(lo))
     if end is not None:
         hi = utc_instant(end)
         out = out.where(F.col(ts_col) < hi)
         if "date" in df.columns:
-            out = out.where(F.col("date") <= F.to_date(F.lit(end[:10])))
+            out = out.where(F.col("date") <= utc_date(hi))
     return out
 
 

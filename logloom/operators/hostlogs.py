@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import map_last_wins
+from logloom.functions.columns import json_object, map_last_wins
 from logloom.operators.containers import distinct_lines
 
 JOURNAL_TAG = "dataplane.systemd.journal"
@@ -25,7 +25,7 @@ SYSLOG_LINE = r"(?s)^([A-Z][a-z]{2}) +(\d{1,2}) +(\d{2}:\d{2}:\d{2}) (\S+) ([^\s
 def read_journal(raw: DataFrame, units: Sequence[str] = RUNTIME_UNITS) -> DataFrame:
     """Journal entries of the given units with renamed keys, pruned to the kept names."""
     rows = distinct_lines(raw.where(F.col("tag") == JOURNAL_TAG))
-    parsed = rows.select("source_id", "seq", F.from_json("line", "map<string,string>").alias("m")).where(
+    parsed = rows.select("source_id", "seq", json_object("line", "map<string,string>").alias("m")).where(
         F.col("m").isNotNull()
     )
     unit = F.try_element_at("m", F.lit("_SYSTEMD_UNIT"))

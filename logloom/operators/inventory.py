@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import utc_instant
+from logloom.functions.columns import json_object, utc_instant
 from logloom.functions.ordered import global_rank
 
 REPLICA_KEY = ["database", "table_name", "replica_name"]
@@ -73,7 +73,7 @@ def find_orphans(objects: DataFrame, namespace: str | None = None) -> DataFrame:
 
 def is_json_object(text: Column) -> Column:
     """True where the text parses as a JSON object."""
-    return F.coalesce(F.ltrim(text).startswith("{") & F.from_json(text, "map<string,string>").isNotNull(), F.lit(False))
+    return json_object(text, "map<string,string>").isNotNull()
 
 
 def upsert_by_key(history: DataFrame, kind: str = "dashboard") -> tuple[DataFrame, DataFrame]:
@@ -118,7 +118,7 @@ def latest_versions(history: DataFrame, fallback: str = "previous") -> DataFrame
     rows = history.where((F.col("kind") == "pipeline") & F.col("config_key").isNotNull())
     order = F.struct("version", "imported_at", "import_id")
     ok = is_json_object(F.col("config"))
-    decoded = F.from_json("config", PIPELINE_FIELDS)
+    decoded = json_object("config", PIPELINE_FIELDS)
     cand = rows.select("config_key", "version", order.alias("_o"), ok.alias("_ok"), decoded.alias("_d"))
     g = cand.groupBy("config_key").agg(
         F.max_by(F.struct("version", "_ok", "_d"), "_o").alias("_top"),

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import map_get, upsert_map
+from logloom.functions.columns import json_object, map_get, upsert_map
 
 # Gate shared by both access-log formats: an IPv4-shaped client followed by "- -".
 ACCESS_GATE = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3} - -"
@@ -133,7 +133,7 @@ def json_object_fields(body: Column) -> Column:
     """Top-level fields of a JSON-object body as a string map (NULL when the body is not a
     JSON object).  Repeated keys keep their last value; JSON nulls are dropped; nested
     values stay JSON text."""
-    entries = F.map_entries(F.from_json(body, "map<string,string>"))
+    entries = F.map_entries(json_object(body, "map<string,string>"))
     last_wins = F.filter(
         entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])
     )

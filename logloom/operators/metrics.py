@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import MICROS, bucket_start, map_get, series_labels, upsert_map
-from logloom.functions.dims import sized_broadcast
 from logloom.functions.ordered import CHUNK, with_previous
 
 SERIES = ["metric_name", "series"]
@@ -293,7 +292,7 @@ def enrich_with_hosts(metrics: DataFrame, hosts: DataFrame) -> DataFrame:
     dim = hosts.select(
         F.col("host").alias("node"), "instance_id", "zone", F.col("cluster").alias("host_cluster")
     ).dropDuplicates(["node"])
-    return rows.join(sized_broadcast(dim), "node", "left").select("seq", "node", "instance_id", "zone", "host_cluster")
+    return rows.join(dim, "node", "left").select("seq", "node", "instance_id", "zone", "host_cluster")
 
 
 def node_cpu_utilization(metrics: DataFrame, step_s: int = 60, cluster: Sequence[str] | str | None = None) -> DataFrame:

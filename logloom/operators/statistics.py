@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import MICROS, bucket_start, map_get, or_empty, series_labels
-from logloom.functions.dims import sized_broadcast
 from logloom.functions.quantiles import exact_percentiles
 
 DEFAULT_STATISTICS = ["Average", "Maximum", "Minimum", "Sum", "SampleCount"]
@@ -51,7 +50,7 @@ def _spec_samples(metrics: DataFrame, specs: DataFrame) -> DataFrame:
         "range_s",
         "delay_s",
     )
-    joined = samples.join(sized_broadcast(spec_cols), ["metric_name", "namespace"])
+    joined = samples.join(spec_cols, ["metric_name", "namespace"])
     has_all = F.forall("dims", lambda d: F.map_contains_key(or_empty("labels"), d))
     keep = F.map_filter(or_empty("labels"), lambda k, v: F.array_contains(F.col("dims"), k))
     return (
@@ -105,15 +104,17 @@ def period_statistics(metrics: DataFrame, specs: DataFrame) -> DataFrame:
 
 def delayed_statistic(metrics: DataFrame, specs: DataFrame, as_of: str = "2026-03-09 00:00:00") -> DataFrame:
     """For specs with a read delay: per dimension tuple and statistic, the value of the
-    newest period holding samples within `[as_of - delay - range, as_of - delay)`,
-    stamped `as_of`."""
+    newest full period holding samples within `[as_of - delay - range, as_of - delay)`,
+    stamped `as_of`.  Periods that reach out of that range are incomplete and do not count."""
     delayed = specs.where(F.col("delay_s").isNotNull())
     as_of_ts = F.to_timestamp(F.lit(as_of + " +0000"), "yyyy-MM-dd HH:mm:ss Z")
     samples = _spec_samples(metrics, delayed)
     end_us = F.unix_micros(as_of_ts) - F.col("delay_s").cast("long") * F.lit(MICROS)
     start_us = end_us - F.coalesce("range_s", "period_s", F.lit(DEFAULT_PERIOD_S)).cast("long") * F.lit(MICROS)
     us = F.unix_micros("ts")
-    windowed = samples.where((us >= start_us) & (us < end_us))
+    step_us = F.col("period_s").cast("long") * F.lit(MICROS)
+    period_us = us - F.pmod(us, step_us)
+    windowed = samples.where((period_us >= start_us) & (period_us + step_us <= end_us))
     values = _period_values(windowed, _statistic_names(delayed))
     newest = values.groupBy("spec_id", "dim_entries", "statistic").agg(
         F.max_by("value", "period_start").alias("value")

@@ -113,13 +113,7 @@ def list_spans(
         "has_error",
     )
     order = [F.desc("ts"), F.asc("span_id")]
-    # Copies of a span are identical, so they sit next to each other in this order: when
-    # the newest `4 * limit` rows already hold `limit` distinct spans, those are the answer.
-    # Otherwise every copy is removed first (one shuffle by span id).
-    newest = rows.orderBy(*order).limit(4 * limit)
-    if newest.select("span_id").distinct().count() < limit:
-        newest = distinct_spans(rows)
-    return distinct_spans(newest).orderBy(*order).limit(limit)
+    return distinct_spans(rows).orderBy(*order).limit(limit)
 
 
 def page_loads(spans: DataFrame) -> DataFrame:
