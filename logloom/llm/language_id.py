@@ -109,6 +109,8 @@ class LanguageModel:
 
     def word_scores(self, pieces: list[bytes]) -> np.ndarray:
         """For each piece: summed log-probabilities by language, then its byte count."""
+        if not self.languages:
+            return np.zeros((len(pieces), 1), np.float32)
         parts = [part for piece in pieces for part in _parts(piece)]
         owner = np.repeat(np.arange(len(pieces)), [len(_parts(p)) for p in pieces])
         out = np.zeros((len(pieces), len(self.languages) + 1), np.float32)
