@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.storage import materialize
 from logloom.llm import bpe, language_id, mixing, near_dedup, secrets
+from logloom.llm.pieces import use_small_batches
 from logloom.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -25,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The model learns from the labelled documents of the input.  If there are none, every
     document with letters stays and keeps its null label."""
+    use_small_batches(spark)
     model = language_id.train(language_id.sample_labelled(docs))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
@@ -43,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark; all documents stay."""
+    use_small_batches(spark)
     model = secrets.train(secrets.sample_texts(docs))
     found = secrets.find_secrets(docs.select(*COLUMNS), model)
     clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
@@ -57,6 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text in the mix."""
+    use_small_batches(spark)
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     coded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), definition).drop("text")
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))

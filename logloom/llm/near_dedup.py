@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.storage import SharedTables
 from logloom.llm.components import connected_components
-from logloom.llm.pieces import text_slices
+from logloom.llm.pieces import sending_small_batches, text_slices
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 48, 8
@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     A pair at the threshold shares no band, and may so be missed, with a chance of 2 in 10
     million; above it the chance is smaller.  Every link used is confirmed on the full sets."""
-    with SharedTables(docs.sparkSession, "near-duplicates") as tables:
+    with SharedTables(docs.sparkSession, "near-duplicates") as tables, sending_small_batches(docs.sparkSession):
         coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _sketched(F.col("text")).alias("s"))
         rows = tables.save(coded.select("doc_id", "s.*"))
         copies = rows.where("n > 0 and doc_id is not null").groupBy("copy")

@@ -8,13 +8,33 @@ array arithmetic.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 500
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send Python workers few rows at a time: whole texts are long, and both
+    sides hold a batch in memory several times.  Results do not depend on it."""
+    spark.conf.set(BATCH_ROWS, str(SLICE_ROWS))
+
+
+@contextmanager
+def sending_small_batches(spark: SparkSession) -> Iterator[None]:
+    """`use_small_batches` for the jobs that run within the block."""
+    before = spark.conf.get(BATCH_ROWS)
+    use_small_batches(spark)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
 
 
 class PieceTable:
