@@ -2,22 +2,21 @@
 
 * `stream_rollup`: gauge means per series and one-minute window, then summed across
   series by a label; chained append-mode aggregations behind a watermark (distinct
-  points, series means, then the sum across series).
+  points, series means, then the sum across series).  Closed buckets go to a table; the
+  buckets still open after a run are computed from the samples after the last closed one.
 * Counter rates need each series' previous sample, which `lag` cannot give on a stream.
   A per-series state (`applyInPandasWithState`) keeps the last sample across
-  micro-batches and emits one row per consecutive pair (increase and elapsed seconds) to
-  a pairs table.  A second streaming query aggregates pairs into per-bucket rates
-  (`stream_counter_rate`) or into trailing-range rates at each step
-  (`stream_trailing_rate`).  Both queries resume from their checkpoints.
+  micro-batches and appends one row per consecutive pair (increase and elapsed seconds) to
+  a pairs table.  Rates per bucket (`stream_counter_rate`) and over a trailing range
+  (`stream_trailing_rate`) are sums over that table.
 
 Per-series state is one sample, so state size grows with the number of series, not with
 the data.  Samples must reach a series in time order across batches; within a batch the
-state function sorts them.
+state function sorts them.  Series need not keep pace with each other.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,19 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logloom.functions.columns import MICROS, map_get, series_labels
-from logloom.streaming.runner import (
-    END_OF_INPUT,
-    WATERMARK,
-    StreamJob,
-    before_end,
-    read_sink,
-    run_available,
-    table_schema,
-    table_stream,
-    with_markers,
-    write_marker,
-)
+from logloom.functions.columns import MICROS, bucket_start, map_get, series_labels
+from logloom.operators.metrics import gauge_space_aggregate
+from logloom.streaming.runner import FILES_PER_BATCH, WATERMARK, StreamJob, read_sink, start, table_stream
 
 PAIR_SCHEMA = (
     "metric_name string, series string, category string, kind string, "
@@ -88,6 +77,8 @@ def _pair_function(cumulative_only: bool):
             out.append(("seen", int(rows["ts_us"].max()), None, None, None, None))
         if last is not None:
             state.update(last)
+        if not out:
+            return
         frame = pd.DataFrame(out, columns=["kind", "ts_us", "prev_us", "delta", "elapsed", "value"])
         frame.insert(0, "category", category)
         frame.insert(0, "series", series)
@@ -97,77 +88,35 @@ def _pair_function(cumulative_only: bool):
     return pairs
 
 
-def counter_pairs_stream(samples: DataFrame, metric: str, label: str | None, cumulative_only: bool) -> DataFrame:
-    """Stream of consecutive-sample pairs (and delta samples and last-seen times)."""
-    rows = _sample_rows(samples, metric, label)
-    return rows.groupBy("metric_name", "series", "category").applyInPandasWithState(
+def _pairs(
+    spark: SparkSession, samples_path: str, name: str, metric: str, label: str | None, cumulative_only: bool, files_per_batch: int
+) -> DataFrame:
+    """Bring the pairs table up to date with the samples and return it: consecutive-sample
+    pairs, samples of delta temporality and the time up to which each series was seen."""
+    job = StreamJob(spark, name, samples_path)
+    rows = _sample_rows(table_stream(spark, samples_path, files_per_batch), metric, label)
+    pairs = rows.groupBy("metric_name", "series", "category").applyInPandasWithState(
         _pair_function(cumulative_only), PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
     )
-
-
-def _pairs_job(spark: SparkSession, samples_path: str, job: StreamJob, metric: str, label: str | None, cumulative_only: bool) -> str:
-    """Run the pairs query over the sample table; returns the pairs table path."""
-    samples = table_stream(spark, samples_path)
-    sink = job.path("pairs")
-    run_available(counter_pairs_stream(samples, metric, label, cumulative_only), sink, job.checkpoint("pairs"))
-    return sink
-
-
-def _pairs_input(spark: SparkSession, job: StreamJob) -> DataFrame:
-    pairs = table_stream(spark, job.path("pairs"), spark.createDataFrame([], PAIR_SCHEMA).schema)
-    marked = with_markers(spark, pairs.withColumn("ts", F.timestamp_micros("ts_us")), job)
-    return marked.withWatermark("ts", WATERMARK).where(before_end("ts"))
-
-
-def _finish(spark: SparkSession, job: StreamJob, build, sink: str, checkpoint: str, marker_schema, ts_col, fill, finish: bool) -> None:
-    """Run a query on what is available; with `finish`, once more after the end marker."""
-    run_available(build(), sink, checkpoint)
-    if finish:
-        write_marker(spark, marker_schema, job, ts_col, fill)
-        run_available(build(), sink, checkpoint)
-
-
-def _pairs_with_ts_schema(spark: SparkSession):
-    return spark.createDataFrame([], PAIR_SCHEMA).withColumn("ts", F.timestamp_micros("ts_us")).schema
-
-
-RATE_SCHEMA = "metric_name string, labels map<string,string>, bucket timestamp, rate double"
+    start(pairs, job.path("pairs"), job.checkpoint("pairs")).awaitTermination()
+    return read_sink(spark, job.path("pairs"), PAIR_SCHEMA)
 
 
 def stream_counter_rate(
-    spark: SparkSession, samples_path: str, metric: str = "web_requests_total", step_s: int = 60, finish: bool = True
+    spark: SparkSession, samples_path: str, metric: str = "web_requests_total", step_s: int = 60, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per-second increase of every series of `metric` per bucket, as a resumable stream.
 
-    Processes what the table holds now; with `finish`, also closes the last buckets (the
-    input is then complete).  Returns the committed result rows."""
-    job = StreamJob(spark, f"counter_rate-{metric}-{step_s}", samples_path)
-    _pairs_job(spark, samples_path, job, metric, None, cumulative_only=True)
-
-    def build() -> DataFrame:
-        pairs = _pairs_input(spark, job).where(F.col("kind").isin("pair", "delta"))
-        is_pair = F.col("kind") == "pair"
-        agg = pairs.groupBy(F.window("ts", f"{step_s} seconds").alias("w"), "metric_name", "series").agg(
-            F.sum(F.when(is_pair, F.col("delta"))).alias("_d"),
-            F.sum(F.when(is_pair, F.col("elapsed"))).alias("_e"),
-            F.sum(F.when(~is_pair, F.col("value"))).alias("_v"),
-            F.count_if(~is_pair).alias("_nv"),
-        )
-        rate = F.when(F.col("_nv") > 0, F.col("_v") / F.lit(float(step_s))).when(F.col("_e") > 0, F.col("_d") / F.col("_e"))
-        return agg.where(rate.isNotNull()).select(
-            "metric_name",
-            F.map_from_entries(F.from_json("series", "array<struct<key:string,value:string>>")).alias("labels"),
-            F.col("w.start").alias("bucket"),
-            rate.alias("rate"),
-        )
-
-    sink = job.path("rates")
-    fill = {"kind": "pair", "metric_name": "", "series": "", "delta": 0.0, "elapsed": 0.0}
-    _finish(spark, job, build, sink, job.checkpoint("rates"), _pairs_with_ts_schema(spark), "ts", fill, finish)
-    return read_sink(spark, sink, spark.createDataFrame([], RATE_SCHEMA).schema)
-
-
-TRAILING_SCHEMA = "t timestamp, error_category string, value double"
+    Processes what the table holds now; later runs go on where this one ended."""
+    pairs = _pairs(spark, samples_path, f"counter_rate-{metric}", metric, None, True, files_per_batch)
+    keys = ["metric_name", "series", bucket_start(F.timestamp_micros("ts_us"), step_s).alias("bucket")]
+    increase, elapsed = F.sum("delta"), F.sum("elapsed")
+    counted = pairs.where("kind = 'pair'").groupBy(*keys).agg((increase / F.nullif(elapsed, F.lit(0.0))).alias("rate"))
+    # A sample sent again in a later batch is there twice.
+    sent = pairs.where("kind = 'delta'").select("metric_name", "series", "ts_us", "value").distinct()
+    rates = counted.where("rate is not null").unionByName(sent.groupBy(*keys).agg((F.sum("value") / F.lit(float(step_s))).alias("rate")))
+    labels = F.map_from_entries(F.from_json("series", "array<struct<key:string,value:string>>"))
+    return rates.select("metric_name", labels.alias("labels"), "bucket", "rate")
 
 
 def stream_trailing_rate(
@@ -177,49 +126,28 @@ def stream_trailing_rate(
     range_s: int = 300,
     step_s: int = 60,
     label: str = "error_category",
-    finish: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Rate over a trailing range at each step, summed by `label`, as a resumable stream.
 
     Each pair feeds the steps `t` with `t - range <= prev` and `cur < t`; steps after the
     first one following the latest sample are not reported."""
-    job = StreamJob(spark, f"trailing_rate-{metric}-{range_s}-{step_s}-{label}", samples_path)
-    _pairs_job(spark, samples_path, job, metric, label, cumulative_only=False)
+    pairs = _pairs(spark, samples_path, f"trailing_rate-{metric}-{label}", metric, label, False, files_per_batch)
     step_us, range_us = step_s * MICROS, range_s * MICROS
-
-    def build() -> DataFrame:
-        pairs = with_markers(spark, table_stream(spark, job.path("pairs"), spark.createDataFrame([], PAIR_SCHEMA).schema), job)
-        pairs = pairs.where(F.col("kind") == "pair")
-        cur, prev = F.col("ts_us"), F.col("prev_us")
-        first_t = cur - F.pmod(cur, F.lit(step_us)) + F.lit(step_us)
-        last_t = (prev + F.lit(range_us)) - F.pmod(prev + F.lit(range_us), F.lit(step_us))
-        steps = (
-            pairs.where(last_t >= first_t)
-            .select("series", "category", "delta", "elapsed", F.explode(F.sequence(first_t, last_t, F.lit(step_us))).alias("t_us"))
-            .withColumn("t", F.timestamp_micros("t_us"))
-            .withWatermark("t", WATERMARK)
-            .where(before_end("t"))
-        )
-        per_series = (
-            steps.groupBy(F.window("t", "1 microsecond").alias("w"), "series", "category")
-            .agg(F.sum("delta").alias("_d"), F.sum("elapsed").alias("_e"))
-            .where(F.col("_e") > 0)
-        )
-        return per_series.groupBy("w", "category").agg(F.sum(F.col("_d") / F.col("_e")).alias("value")).select(
-            F.col("w.start").alias("t"), F.col("category").alias("error_category"), "value"
-        )
-
-    sink = job.path("trailing")
-    end_us = int((END_OF_INPUT - dt.datetime(1970, 1, 1)).total_seconds()) * MICROS
-    fill = {"kind": "pair", "metric_name": "", "series": "", "ts_us": end_us, "prev_us": end_us, "delta": 0.0, "elapsed": 0.0}
-    _finish(spark, job, build, sink, job.checkpoint("trailing"), spark.createDataFrame([], PAIR_SCHEMA).schema, None, fill, finish)
-    rows = read_sink(spark, sink, spark.createDataFrame([], TRAILING_SCHEMA).schema)
-    seen = read_sink(spark, job.path("pairs"), spark.createDataFrame([], PAIR_SCHEMA).schema).where(F.col("kind") == "seen")
-    latest = seen.agg(F.max("ts_us")).first()[0]
-    if latest is None:
-        return rows
-    hi_us = latest - latest % step_us + step_us
-    return rows.where(F.col("t") <= F.timestamp_micros(F.lit(hi_us)))
+    cur, prev = F.col("ts_us"), F.col("prev_us")
+    first_t = cur - F.pmod(cur, F.lit(step_us)) + F.lit(step_us)
+    last_t = (prev + F.lit(range_us)) - F.pmod(prev + F.lit(range_us), F.lit(step_us))
+    latest = pairs.where("kind = 'seen'").agg(F.max("ts_us")).first()[0] or 0
+    steps = F.explode(F.sequence(first_t, last_t, F.lit(step_us)))
+    used = pairs.where("kind = 'pair'").where(last_t >= first_t).select("series", "category", "delta", "elapsed", steps.alias("t_us"))
+    per_series = (
+        used.where(F.col("t_us") <= latest - latest % step_us + step_us)
+        .groupBy("t_us", "series", "category")
+        .agg(F.sum("delta").alias("_d"), F.sum("elapsed").alias("_e"))
+        .where(F.col("_e") > 0)
+    )
+    summed = per_series.groupBy("t_us", "category").agg(F.sum(F.col("_d") / F.col("_e")).alias("value"))
+    return summed.select(F.timestamp_micros("t_us").alias("t"), F.col("category").alias("error_category"), "value")
 
 
 ROLLUP_SCHEMA = "bucket timestamp, group_value string, value double"
@@ -233,39 +161,32 @@ def stream_rollup(
     label: str = "worker_pid",
     how: str = "sum",
     finish: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """One-minute gauge rollups as a resumable stream: each series' mean per window (each
-    distinct time and value once), then summed (or averaged) across series by `label`."""
-    job = StreamJob(spark, f"rollup-{metric}-{step_s}-{label}-{how}", samples_path)
-    schema = table_schema(spark, samples_path)
+    distinct time and value once), then summed (or averaged) across series by `label`.
 
-    def build() -> DataFrame:
-        samples = with_markers(spark, table_stream(spark, samples_path, schema), job)
-        rows = (
-            samples.withWatermark("ts", WATERMARK)
-            .where(before_end("ts"))
-            .where((F.col("metric_name") == metric) & ~F.isnan("value"))
-            .select(
-                "ts",
-                F.to_json(series_labels("labels")).alias("series"),
-                map_get("labels", label).alias("group_value"),
-                "value",
-            )
-        )
-        # Each distinct (time, value) of a series once, then the series mean: two chained
-        # aggregations whose state is bounded per key, not a collected set per window.
-        points = rows.groupBy(
-            F.window("ts", f"{step_s} seconds").alias("w"), "series", "group_value", F.unix_micros("ts").alias("_t"), "value"
-        ).agg(
-            F.count(F.lit(1)).alias("_copies")
-        )
-        per_series = points.groupBy("w", "series", "group_value").agg(F.avg("value").alias("v"))
-        combine = {"sum": F.sum, "avg": F.avg}[how]
-        return per_series.groupBy("w", "group_value").agg(combine("v").alias("value")).select(
-            F.col("w.start").alias("bucket"), "group_value", "value"
-        )
-
-    sink = job.path("rollup")
-    fill = {"metric_name": metric, "labels": {}, "value": 0.0}
-    _finish(spark, job, build, sink, job.checkpoint("rollup"), schema, "ts", fill, finish)
-    return read_sink(spark, sink, spark.createDataFrame([], ROLLUP_SCHEMA).schema)
+    Samples more than ten minutes behind the newest one may be left out.  Returns the
+    closed buckets, with `finish` also those still open; later runs go on where this one
+    ended."""
+    job = StreamJob(spark, f"rollup-{metric}-{step_s}-{label}-{how}", samples_path)
+    samples = table_stream(spark, samples_path, files_per_batch).withWatermark("ts", WATERMARK)
+    rows = samples.where((F.col("metric_name") == metric) & ~F.isnan("value")).select(
+        "ts", F.to_json(series_labels("labels")).alias("series"), map_get("labels", label).alias("group_value"), "value"
+    )
+    # Each distinct (time, value) of a series once, then the series mean: two chained
+    # aggregations whose state is bounded per key, not a collected set per window.
+    window = F.window("ts", f"{step_s} seconds").alias("w")
+    points = rows.groupBy(window, "series", "group_value", F.unix_micros("ts").alias("_t"), "value").agg(F.count(F.lit(1)).alias("_copies"))
+    per_series = points.groupBy("w", "series", "group_value").agg(F.avg("value").alias("v"))
+    combined = per_series.groupBy("w", "group_value").agg({"sum": F.sum, "avg": F.avg}[how]("v").alias("value"))
+    closed = combined.select(F.col("w.start").alias("bucket"), "group_value", "value")
+    start(closed, job.path("rollup"), job.checkpoint("rollup")).awaitTermination()
+    stored = read_sink(spark, job.path("rollup"), ROLLUP_SCHEMA)
+    if not finish:
+        return stored
+    last = stored.agg(F.unix_micros(F.max("bucket"))).first()[0]
+    rest = spark.read.parquet(samples_path)
+    if last is not None:
+        rest = rest.where(F.col("ts") >= F.timestamp_micros(F.lit(last + step_s * MICROS)))
+    return stored.unionByName(gauge_space_aggregate(rest, metric, step_s, label, how))

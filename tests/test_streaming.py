@@ -1,8 +1,9 @@
-"""Streams equal batch: the input arrives as several files, the job is stopped part-way
-and resumed from its checkpoints, then finished; the result must equal the batch job."""
+"""Streams equal batch: input arrives as several files over several finished runs, each of
+which resumes from the checkpoints of the one before."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -40,44 +41,98 @@ def fresh_output(spark, tmp_path):
     spark.conf.unset("logloom.output.dir")
 
 
+def _in_three_runs(spark, data_dir, tmp_path, table: str, sort_by: list[str], run):
+    """What the third of three finished runs returns, two new files before each."""
+    inp = str(tmp_path / table)
+    staged = _split(os.path.join(data_dir, "sf0.01", f"{table}.parquet"), inp, sort_by, 6)
+    for i in range(0, 6, 2):
+        for f in staged[i : i + 2]:
+            _arrive(f, inp)
+        got = run(inp)
+    return got
+
+
 def test_counter_rate_stream_resumes(spark, data_dir, tmp_path, fresh_output):
-    src = os.path.join(data_dir, "sf0.01", "metric_samples.parquet")
-    inp = str(tmp_path / "samples")
-    staged = _split(src, inp, ["ts", "seq"], 3)
-    for f in staged[:2]:
-        _arrive(f, inp)
-    SM.stream_counter_rate(spark, inp, finish=False)
-    _arrive(staged[2], inp)
-    got = SM.stream_counter_rate(spark, inp, finish=True)
-    want = M.counter_rate(spark.read.parquet(src))
+    got = _in_three_runs(
+        spark, data_dir, tmp_path, "metric_samples", ["ts", "seq"], lambda p: SM.stream_counter_rate(spark, p, files_per_batch=1)
+    )
+    want = M.counter_rate(spark.read.parquet(os.path.join(data_dir, "sf0.01", "metric_samples.parquet")))
+    assert not diff(spark_rows(got), spark_rows(want))
+
+
+def test_trailing_rate_stream_resumes(spark, data_dir, tmp_path, fresh_output):
+    got = _in_three_runs(
+        spark, data_dir, tmp_path, "metric_samples", ["ts", "seq"], lambda p: SM.stream_trailing_rate(spark, p, files_per_batch=1)
+    )
+    want = M.trailing_rate(spark.read.parquet(os.path.join(data_dir, "sf0.01", "metric_samples.parquet")), zero_fill=False)
     assert not diff(spark_rows(got), spark_rows(want))
 
 
 def test_rollup_stream_resumes(spark, data_dir, tmp_path, fresh_output):
-    src = os.path.join(data_dir, "sf0.01", "metric_samples.parquet")
-    inp = str(tmp_path / "samples")
-    staged = _split(src, inp, ["ts", "seq"], 3)
-    _arrive(staged[0], inp)
-    SM.stream_rollup(spark, inp, finish=False)
-    for f in staged[1:]:
-        _arrive(f, inp)
-    got = SM.stream_rollup(spark, inp, finish=True)
-    want = M.gauge_space_aggregate(spark.read.parquet(src))
+    got = _in_three_runs(spark, data_dir, tmp_path, "metric_samples", ["ts", "seq"], lambda p: SM.stream_rollup(spark, p, files_per_batch=1))
+    want = M.gauge_space_aggregate(spark.read.parquet(os.path.join(data_dir, "sf0.01", "metric_samples.parquet")))
     assert not diff(spark_rows(got), spark_rows(want))
 
 
 def test_log_stream_resumes(spark, data_dir, tmp_path, fresh_output):
     tables = os.path.join(data_dir, "sf0.01")
-    src = os.path.join(tables, "raw_lines.parquet")
     pods = spark.read.parquet(os.path.join(tables, "pods.parquet"))
-    inp = str(tmp_path / "raw")
-    staged = _split(src, inp, ["read_ts", "source_id", "seq"], 4)
-    for f in staged[:2]:
-        _arrive(f, inp)
-    SL.stream_logs(spark, inp, pods, finish=False)
-    for f in staged[2:]:
-        _arrive(f, inp)
-    got, quarantine = SL.stream_logs(spark, inp, pods, finish=True)
-    want, want_quarantine = container_records(spark.read.parquet(src), pods)
+    got, quarantine = _in_three_runs(
+        spark,
+        data_dir,
+        tmp_path,
+        "raw_lines",
+        ["read_ts", "source_id", "seq"],
+        lambda p: SL.stream_logs(spark, p, pods, files_per_batch=1),
+    )
+    want, want_quarantine = container_records(spark.read.parquet(os.path.join(tables, "raw_lines.parquet")), pods)
     assert not diff(spark_rows(got.select(*C.LOG_TABLE_COLUMNS)), spark_rows(want))
-    assert quarantine.select("source_id", "seq").distinct().count() == want_quarantine.count()
+    assert not diff(spark_rows(quarantine), spark_rows(want_quarantine))
+
+
+def _write_lines(spark, path: str, file: str, first_seq: int, lines: list[tuple[str, str]]) -> None:
+    """Made-up log lines (time of day, text) of one file."""
+    rows = [(file, first_seq + i, "application.x", f"2026-03-02T{t}Z stdout F {text}") for i, (t, text) in enumerate(lines)]
+    spark.createDataFrame(rows, "source_id string, seq long, tag string, line string").coalesce(1).write.mode("append").parquet(path)
+
+
+def _bodies(records) -> list[tuple]:
+    return sorted((r["source_id"], r["seq"], r["line_count"], r["body"]) for r in records.collect())
+
+
+def test_multiline_stream_takes_files_that_lag_behind(spark, tmp_path, fresh_output):
+    inp = str(tmp_path / "lines")
+    _write_lines(spark, inp, "a", 0, [("10:00:00", "[1"), ("12:00:00", "[2")])
+    assert _bodies(SL.stream_multiline(spark, inp)) == [("a", 0, 1, "[1"), ("a", 1, 1, "[2")]
+    _write_lines(spark, inp, "b", 0, [("09:00:00", "[3"), ("09:00:00.5", "more")])
+    _write_lines(spark, inp, "a", 2, [("12:00:00.5", "more"), ("12:00:09", "late")])
+    want = [("a", 0, 1, "[1"), ("a", 1, 2, "[2\nmore"), ("a", 3, 1, "late"), ("b", 0, 2, "[3\nmore")]
+    assert _bodies(SL.stream_multiline(spark, inp)) == want
+
+
+def test_lines_that_arrive_before_earlier_ones_wait_for_them(spark, tmp_path, fresh_output):
+    inp = str(tmp_path / "lines")
+    _write_lines(spark, inp, "a", 0, [("10:00:00", "[1")])
+    _write_lines(spark, inp, "a", 2, [("10:00:00", "[2")])
+    assert _bodies(SL.stream_multiline(spark, inp)) == [("a", 0, 1, "[1"), ("a", 2, 1, "[2")]
+    _write_lines(spark, inp, "a", 1, [("10:00:00", "more")])
+    assert _bodies(SL.stream_multiline(spark, inp)) == [("a", 0, 2, "[1\nmore"), ("a", 2, 1, "[2")]
+
+
+def test_long_records_are_stored_in_parts_and_read_whole(spark, tmp_path, fresh_output, monkeypatch):
+    monkeypatch.setattr(SL.record_stream, "__defaults__", (8,))
+    inp = str(tmp_path / "lines")
+    _write_lines(spark, inp, "a", 0, [("10:00:00", "[1")] + [("10:00:00", f"line {i}") for i in range(20)])
+    body = "\n".join(["[1"] + [f"line {i}" for i in range(20)])
+    assert _bodies(SL.stream_multiline(spark, inp)) == [("a", 0, 21, body)]
+    _write_lines(spark, inp, "a", 21, [("10:00:00", "end"), ("10:00:00", "[2")])
+    assert _bodies(SL.stream_multiline(spark, inp)) == [("a", 0, 22, body + "\nend"), ("a", 22, 1, "[2")]
+
+
+def test_delta_sample_sent_again_later_counts_once(spark, tmp_path, fresh_output):
+    inp = str(tmp_path / "samples")
+    schema = "seq long, ts timestamp, metric_name string, labels map<string,string>, value double, temporality string"
+    for seq in (1, 2):
+        row = (seq, dt.datetime(2026, 3, 2, 10), "web_requests_total", {"a": "b"}, 6.0, "delta")
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(inp)
+        assert [r["rate"] for r in SM.stream_counter_rate(spark, inp).collect()] == [0.1]
