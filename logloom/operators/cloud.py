@@ -58,10 +58,10 @@ def drop_log_groups(logs: DataFrame, names: Sequence[str], prefixes: Sequence[st
     return logs.where(~F.coalesce(dropped, F.lit(False)))
 
 
-def cloud_source() -> Column:
-    """Source label of a cloud record, with a leading lambda prefix removed."""
+def given_source() -> Column:
+    """What a cloud record itself says about its source: a group name or a preset label."""
     new, old = GROUP_KEYS
-    raw = F.coalesce(
+    return F.coalesce(
         map_get("attributes", new),
         map_get("attributes", "source"),
         map_get("resource", new),
@@ -69,6 +69,11 @@ def cloud_source() -> Column:
         map_get("resource", old),
         map_get("resource", "source"),
     )
+
+
+def cloud_source() -> Column:
+    """Source label of a cloud record, with a leading lambda prefix removed."""
+    raw = given_source()
     return F.when(raw.startswith(LAMBDA_PREFIX), F.substring(raw, len(LAMBDA_PREFIX) + 1, 1 << 30)).otherwise(raw)
 
 
@@ -99,3 +104,32 @@ def cloud_log_ingest(logs: DataFrame, cluster: str = "prod-1", environment: str
     """The cloud log flow before storage: drop groups other flows read, then label."""
     kept = drop_log_groups(logs, duplicate_groups(cluster))
     return label_cloud_logs(kept, environment)
+
+
+def merge_cloud_log_flows(
+    logs: DataFrame, database_group: str = "/aws/rds/cluster/main-db/postgresql", sms_prefix: str = "sns/ca-central-1", cluster: str = "prod-1"
+) -> DataFrame:
+    """All cloud records with the `flow` their log group belongs to and that flow's `source`.
+
+    Database, cache and text-message flows have a fixed source.  Function records are named
+    after their function, all others after what they say themselves; these two lose the
+    attribute `source`.  The source also goes into the resource map.  The application group
+    of `cluster` is left out, since the node flows read it."""
+    group = log_group()
+    flow = (
+        F.when(group == database_group, "rds_postgres")
+        .when(group.startswith("/aws/elasticache/"), "elasticache_redis")
+        .when(group.startswith(LAMBDA_PREFIX), "aws_lambda")
+        .when(group.startswith(sms_prefix), "sns")
+        .otherwise("cloudwatch_all")
+    )
+    own = F.col("flow").isin("aws_lambda", "cloudwatch_all")
+    source = F.when(~own, F.col("flow")).when(F.col("flow") == "aws_lambda", cloud_source()).otherwise(given_source())
+    kept = logs.where(~group.eqNullSafe(F.lit(duplicate_groups(cluster)[0])))
+    labelled = kept.withColumns({"log_group": group, "flow": flow}).withColumn("source", source)
+    return labelled.withColumns(
+        {
+            "resource": upsert_map("resource", F.create_map(F.lit("source"), F.col("source"))),
+            "attributes": F.when(own, F.map_filter("attributes", lambda k, v: k != F.lit("source"))).otherwise(F.col("attributes")),
+        }
+    )

@@ -181,6 +181,50 @@ def node_filesystem_utilization(metrics: DataFrame, step_s: int = 60, cluster: S
     return paired(series_means(samples, step_s, ["node"]), ["node"], avail, cap, used_share)
 
 
+def pod_filesystem_utilization(
+    metrics: DataFrame,
+    step_s: int = 60,
+    cluster: str | None = None,
+    node: str | None = None,
+    namespace: str | None = None,
+    deployment: str | None = "web-api",
+) -> DataFrame:
+    """Share of filesystem capacity in use per pod and bucket.
+
+    None selects everything.  Capacity series carry no deployment, so that choice applies to
+    the available space only, and with it to the pods that are reported."""
+    avail, cap = "k8s.pod.filesystem.available", "k8s.pod.filesystem.capacity"
+    scope = {"k8s.cluster.name": cluster, "k8s.node.name": node, "k8s.namespace.name": namespace}
+    pod = {name: f"k8s.{name}.name" for name in ("node", "namespace", "pod")}
+    samples = select_samples(metrics, [avail, cap], scope, pod | {"deployment": "k8s.deployment.name"})
+    if deployment is not None:
+        samples = samples.where((F.col("metric_name") == cap) | (F.col("deployment") == deployment))
+    return paired(series_means(samples, step_s, list(pod)), list(pod), avail, cap, used_share)
+
+
+def volume_full_forecast(metrics: DataFrame) -> DataFrame:
+    """Days until each persistent volume runs full, if its free space goes on along the
+    least-squares line through all its samples; null while it does not shrink.
+
+    A volume is its cluster, namespace and claim, whatever pod or node it is mounted on."""
+    avail, cap = "k8s.volume.available", "k8s.volume.capacity"
+    volume = {"cluster": "k8s.cluster.name", "namespace": "k8s.namespace.name", "claim": "k8s.persistentvolumeclaim.name"}
+    samples = select_samples(metrics, [avail, cap], {"k8s.volume.type": "persistentVolumeClaim"}, volume)
+    points = samples.groupBy(*SERIES, *volume, "ts", "value").agg(F.max("seq").alias("seq"))
+    is_free, is_size = F.col("metric_name") == avail, F.col("metric_name") == cap
+    day = F.unix_micros("ts") / F.lit(86_400.0 * MICROS)
+    free, day = F.when(is_free, F.col("value")), F.when(is_free, day)
+    fitted = points.groupBy(*volume).agg(
+        F.max_by(free, F.when(is_free, F.struct("ts", "seq"))).alias("available"),
+        F.max_by("value", F.when(is_size, F.struct("ts", "seq"))).alias("capacity"),
+        F.regr_slope(free, day).alias("slope"),
+        (F.avg(free) + F.regr_slope(free, day) * (F.max(day) - F.avg(day))).alias("now"),
+    )
+    change = F.round("slope") + F.lit(0.0)
+    left = F.when(change < 0, F.greatest("now", F.lit(0.0)) / -change)
+    return fitted.select(*volume, "available", "capacity", change.alias("daily_change"), left.alias("days_left"))
+
+
 def trailing_rate(
     metrics: DataFrame,
     metric: str = "task_failures_total",
@@ -257,6 +301,22 @@ def label_values(
     return values.distinct().orderBy("value")
 
 
+def label_values_cascade(metrics: DataFrame, cluster: str = "prod-1", nodes: Sequence[str] | None = None) -> DataFrame:
+    """Values for three pickers that depend on each other, from one scan: all clusters, the
+    nodes of `cluster`, and its namespaces on the chosen `nodes` (all if None)."""
+    of_node, of_pod = F.col("metric_name") == "k8s.node.cpu.time", F.col("metric_name") == "k8s.pod.cpu.time"
+    node = map_get("labels", "k8s.node.name")
+    in_cluster = map_get("labels", "k8s.cluster.name") == F.lit(cluster)
+    on_nodes = F.lit(True) if nodes is None else node.isin(list(nodes))
+    pickers = {
+        "cluster": F.when(of_node, map_get("labels", "k8s.cluster.name")),
+        "node": F.when(of_node & in_cluster, node),
+        "namespace": F.when(of_pod & in_cluster & on_nodes, map_get("labels", "k8s.namespace.name")),
+    }
+    offered = F.array(*[F.struct(F.lit(name).alias("picker"), value.alias("value")) for name, value in pickers.items()])
+    return metrics.where(of_node | of_pod).select(F.inline(offered)).where(F.col("value").isNotNull()).distinct()
+
+
 def relabel_keep(metrics: DataFrame, source_labels: Sequence[str], regex: str) -> DataFrame:
     """Keep samples whose source label values, joined with ';', match `regex` entirely.
     A missing label reads as '' and `__name__` is the metric name."""

@@ -78,6 +78,13 @@ def run_cloud_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLOUD_STORE_COLUMNS)
 
 
+def run_merge_cloud_log_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five cloud log flows, each with its own source labels, stored in one table."""
+    path = table_path(spark, "merged_cloud_logs")
+    write_partitioned(cloud.merge_cloud_log_flows(read_table(spark, tables_dir, "cloud_records")), path, ["flow"])
+    return spark.read.parquet(path).select("record_id", "ts", "flow", "log_group", "source", "body")
+
+
 def run_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of cluster events by reason and object kind."""
     return events.event_counts(_records(spark, tables_dir))

@@ -76,3 +76,18 @@ def run_node_cpu_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_request_saturation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percent of configured request capacity in use per minute."""
     return M.request_saturation(_samples(spark, tables_dir), 60)
+
+
+def run_pod_filesystem_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of filesystem capacity in use per pod of the web API and minute."""
+    return M.pod_filesystem_utilization(read_table(spark, tables_dir, "scrape_samples"))
+
+
+def run_volume_full_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days until each persistent volume runs full."""
+    return M.volume_full_forecast(read_table(spark, tables_dir, "scrape_samples"))
+
+
+def run_label_values_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters, nodes of cluster prod-1 and its namespaces, for dependent pickers."""
+    return M.label_values_cascade(read_table(spark, tables_dir, "scrape_samples"))
