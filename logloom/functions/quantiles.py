@@ -1,149 +1,72 @@
-"""Exact percentiles (linear interpolation between order statistics) that scale past one
-hot group.
+"""Exact percentiles (linear interpolation between order statistics) for groups of any size.
 
 Spark's `percentile` aggregate keeps every distinct value of a group in one aggregation
 buffer, so a group holding a large share of the rows would have to fit in one task.  This
-computes the same numbers in bounded pieces for the groups above `large_group` values
-(smaller groups use `percentile` directly; when no group is that large, which a bounded
-count decides, the chunked plan is not run at all):
+computes the same numbers in one lazy plan whose work spreads over (group, value range):
 
-1. Count each distinct value per group (map-side combined; a hot group spreads over many
-   tasks because the shuffle key includes the value).
-2. Cut each group's distinct values into about `chunks` ranges with split points from a
-   mergeable quantile sketch (`percentile_approx`, bounded memory per group).
-3. Count values per (group, chunk); a running sum over the few chunks of a group gives
-   each chunk's first rank.
-4. Only the chunks holding a target rank are sorted, each on its own, to read the values
+1. Count each distinct value per group, combined before the shuffle.
+2. Add the counts up per value range; a running sum over a group's ranges gives the rank at
+   which each range starts.  Ranges follow from the value alone (about half a percent wide),
+   so they need no statistics of the data.
+3. Only the ranges that hold a wanted rank are sorted, each on its own, to read the values
    at ranks floor(h) and floor(h) + 1, with h = (n - 1) * p.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.dims import sized_broadcast
+RANGES_PER_E = 200  # value ranges for each factor of e
+LOG_SPAN = 1000  # above |ln x| of every finite double
 
-DEFAULT_CHUNKS = 256
-SKETCH_ACCURACY = 10_000
-LARGE_GROUP = 1_000_000
 
+def _value_range(v: Column) -> Column:
+    """Number of the range that holds `v`; never falls as `v` grows."""
+    step = F.floor((F.least(F.ln(F.abs(v)), F.lit(float(LOG_SPAN))) + LOG_SPAN) * RANGES_PER_E)
+    return F.when(v > 0, step + 1).when(v < 0, -step - 1).otherwise(F.lit(0)).cast("long")
 
-def exact_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    ps: Sequence[float],
-    names: Sequence[str],
-    chunks: int = DEFAULT_CHUNKS,
-    large_group: int = LARGE_GROUP,
-) -> DataFrame:
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str]) -> DataFrame:
     """One row per group of `keys` with one column per fraction in `ps` (named by
     `names`): the exact percentile of the non-NULL, non-NaN `value`s of the group."""
-    group_cols = list(keys)
-    values = df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(
+    # The group is one struct column: inside a struct, NULL keys equal each other in joins.
+    values = df.select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    # No group can be large when the whole input is not: a count that stops after
-    # `large_group + 1` rows settles most inputs without grouping anything.
-    if values.limit(large_group + 1).count() <= large_group:
-        return _in_memory(values, group_cols, ps, names)
-    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > large_group).select(*group_cols)
-    if large.limit(1).count() == 0:
-        return _in_memory(values, group_cols, ps, names)
-    small_rows = null_safe_join(values, sized_broadcast(large), group_cols, "left_anti")
-    large_rows = null_safe_join(values, sized_broadcast(large), group_cols, "left_semi")
-    chunked = _chunked(large_rows, group_cols, ps, names, chunks)
-    return _in_memory(small_rows, group_cols, ps, names).unionByName(chunked)
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on `keys` where NULL matches NULL (right-side key columns are dropped)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def _in_memory(values: DataFrame, group_cols: list[str], ps: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """`percentile` per group: every distinct value of a group in one buffer."""
-    pct = F.percentile("_v", list(ps))
-    return values.groupBy(*group_cols).agg(pct.alias("_p")).select(
-        *group_cols, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
+    counts = values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_k", _value_range(F.col("_v")))
+
+    group = Window.partitionBy("_g")
+    ranges = (
+        counts.groupBy("_g", "_k")
+        .agg(F.sum("_c").alias("_m"))
+        .withColumn("_end", F.sum("_m").over(group.orderBy("_k")))
+        .withColumn("_n", F.sum("_m").over(group))
     )
-
-
-def _chunked(values: DataFrame, group_cols: list[str], ps: Sequence[float], names: Sequence[str], chunks: int) -> DataFrame:
-    """The chunked plan described in the module docstring."""
-    # One non-NULL text key per group, so joins below keep groups whose key has NULLs.
-    keyed = values.select(
-        F.struct(*group_cols).alias("_key"), F.to_json(F.struct(*group_cols)).alias("_g"), "_v"
+    n = F.col("_n")
+    h = [(n - 1) * F.lit(float(p)) for p in ps]
+    below = [F.floor(x) for x in h]
+    above = [F.least(x + 1, n - 1) for x in below]
+
+    def holds(rank: Column, end: str, size: str) -> Column:
+        return (rank < F.col(end)) & (rank >= F.col(end) - F.col(size))
+
+    wanted = ranges.where(reduce(or_, [holds(r, "_end", "_m") for r in below + above]))
+    in_range = Window.partitionBy("_g", "_k").orderBy("_v")
+    ranked = counts.join(wanted.select("_g", "_k", "_n", (F.col("_end") - F.col("_m")).alias("_start")), ["_g", "_k"]).withColumn(
+        "_last", F.col("_start") + F.sum("_c").over(in_range)
     )
-    keys = ["_g"]
-    counts = keyed.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    group_keys = keyed.groupBy("_g").agg(F.first("_key").alias("_key"))
-
-    fractions = [i / chunks for i in range(1, chunks)]
-    splits = counts.groupBy(*keys).agg(F.percentile_approx("_v", fractions, SKETCH_ACCURACY).alias("_s"))
-    chunked = counts.join(splits, keys).select(
-        *keys, "_v", "_c", F.size(F.filter("_s", lambda s: s < F.col("_v"))).alias("_k")
+    found = ranked.groupBy("_g", "_n").agg(
+        *[F.max(F.when(holds(r, "_last", "_c"), F.col("_v"))).alias(f"_a{i}") for i, r in enumerate(below)],
+        *[F.max(F.when(holds(r, "_last", "_c"), F.col("_v"))).alias(f"_b{i}") for i, r in enumerate(above)],
     )
 
-    per_chunk = chunked.groupBy(*keys, "_k").agg(F.sum("_c").alias("_m"))
-    order = Window.partitionBy(*keys).orderBy("_k")
-    starts = per_chunk.select(
-        *keys,
-        "_k",
-        "_m",
-        F.coalesce(F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
-        F.sum("_m").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-
-    # Target ranks (0-based) per group and fraction: floor(h) and the next one.
-    targets = starts.select(*keys, "_n").distinct().select(
-        *keys,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_p"),
-                        F.floor((F.col("_n") - 1) * F.lit(p)).cast("long").alias("_lo"),
-                        ((F.col("_n") - 1) * F.lit(p) - F.floor((F.col("_n") - 1) * F.lit(p))).alias("_frac"),
-                        "_n",
-                    )
-                    for i, p in enumerate(ps)
-                ]
-            )
-        ).alias("_t"),
-    ).select(*keys, "_t._p", "_t._lo", "_t._frac", "_t._n")
-    wanted = targets.select(*keys, "_p", "_frac", F.col("_lo").alias("_r"), F.lit(0).alias("_which")).unionByName(
-        targets.select(*keys, "_p", "_frac", F.least(F.col("_lo") + 1, F.col("_n") - 1).alias("_r"), F.lit(1).alias("_which"))
-    )
-    located = wanted.join(starts, keys).where((F.col("_r") >= F.col("_base")) & (F.col("_r") < F.col("_base") + F.col("_m")))
-    needed = located.select(*keys, "_k").distinct()
+    def between(i: int) -> Column:
+        a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
+        return F.when(a == b, a).otherwise(a + (b - a) * (h[i] - below[i]))
 
-    in_chunk = Window.partitionBy(*keys, "_k").orderBy("_v")
-    ranked = (
-        chunked.join(needed, [*keys, "_k"], "left_semi")
-        .withColumn("_end", F.sum("_c").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(starts.select(*keys, "_k", "_base"), [*keys, "_k"])
-        .select(*keys, "_k", "_v", (F.col("_base") + F.col("_end") - F.col("_c")).alias("_first"), (F.col("_base") + F.col("_end")).alias("_after"))
-    )
-    picked = located.select(*keys, "_k", "_p", "_frac", "_r", "_which").join(ranked, [*keys, "_k"]).where(
-        (F.col("_r") >= F.col("_first")) & (F.col("_r") < F.col("_after"))
-    )
-    per_p = picked.groupBy(*keys, "_p").agg(
-        F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_b"),
-        F.first("_frac").alias("_frac"),
-    )
-    interpolated = per_p.select(*keys, "_p", (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac")).alias("_x"))
-    wide = interpolated.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_p") == i, F.col("_x"))).alias(n) for i, n in enumerate(names)]
-    )
-    return wide.join(group_keys, "_g").select(*[F.col("_key")[c].alias(c) for c in group_cols], *names)
+    return found.select(*[F.col("_g")[k].alias(k) for k in keys], *[between(i).alias(name) for i, name in enumerate(names)])

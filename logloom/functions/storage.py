@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
@@ -38,9 +39,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     """Write `df` as Parquet partitioned by `partition_by`, replacing what a previous run
     wrote, so a rerun on the same input gives the same table.
 
-    Rows are sorted by the partition columns within each task (no shuffle), so a task
-    writes each output folder once instead of keeping one open file per folder."""
-    df.sortWithinPartitions(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    Rows of a folder are brought together first, so the number of files follows from the size
+    of the data and not from the number of tasks; large folders are split over several tasks."""
+    together = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    together.sortWithinPartitions(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str = "shared") -> DataFrame:

@@ -91,16 +91,18 @@ def access_fields(body: Column, timed: bool = False, when: Column | None = None)
     return captures(body, ACCESS_LINE, _fields(ACCESS_FIELDS), cond)
 
 
-def parse_access_logs(logs: DataFrame, service: str = "web-admin") -> DataFrame:
-    """Admin access lines to eleven request fields (NULL when the line is not one)."""
+def parse_access_logs(logs: DataFrame, service: str = "web-admin", keep: Sequence[str] = ()) -> DataFrame:
+    """Admin access lines to eleven request fields (NULL when the line is not one); columns
+    named in `keep` stay."""
     rows = logs.where(deployment() == F.lit(service))
-    return rows.select("record_id", *access_fields(F.col("body")))
+    return rows.select("record_id", *keep, *access_fields(F.col("body")))
 
 
-def parse_timed_access_logs(logs: DataFrame, service: str = "web-api") -> DataFrame:
-    """API access lines with a double-bracketed time and optional timing fields."""
+def parse_timed_access_logs(logs: DataFrame, service: str = "web-api", keep: Sequence[str] = ()) -> DataFrame:
+    """API access lines with a double-bracketed time and optional timing fields; columns
+    named in `keep` stay."""
     rows = logs.where(deployment() == F.lit(service))
-    return rows.select("record_id", *access_fields(F.col("body"), timed=True))
+    return rows.select("record_id", *keep, *access_fields(F.col("body"), timed=True))
 
 
 def worker_fields(body: Column, when: Column | None = None) -> list[Column]:

@@ -83,7 +83,8 @@ def _period_values(samples: DataFrame, percentiles: Sequence[str]) -> DataFrame:
     if percentiles:
         fractions = [float(PERCENTILE.match(p).group(1)) / 100.0 for p in percentiles]
         names = [f"_q{i}" for i in range(len(percentiles))]
-        exact = exact_percentiles(dated, keys, "value", fractions, names)
+        asked = dated.where(F.exists("wanted", lambda s: s.isin(list(percentiles))))
+        exact = exact_percentiles(asked, keys, "value", fractions, names)
         grouped = grouped.join(exact, keys, "left")
         stats += [F.struct(F.lit(p).alias("statistic"), F.col(n).alias("value")) for p, n in zip(percentiles, names)]
     return grouped.select(
