@@ -1,4 +1,4 @@
-"""Order-dependent work (running counts, previous row) that scales past one hot key.
+"""Order-dependent work (previous row, rank) that scales past one hot key.
 
 A plain `Window.partitionBy(key).orderBy(pos)` puts every row of a key into one task, and a
 single busy log file or metric series can hold a large share of all rows.  These helpers
@@ -19,46 +19,6 @@ from logloom.functions.storage import materialize
 CHUNK = "_chunk"
 
 
-def running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    flag: Column,
-    out: str,
-    chunk_size: int = 1 << 16,
-    inclusive: bool = True,
-    keep_chunk: bool = False,
-) -> DataFrame:
-    """Add `out`: the number of rows with `flag` true before (and, if `inclusive`, at)
-    each row, within `keys`, in ascending `order_col` (a unique, non-negative long).
-
-    Rows are cut into chunks of `chunk_size` positions.  One shuffle by (keys, chunk)
-    feeds both the within-chunk running count and the chunk totals; the totals (one row
-    per key and chunk) give each chunk's starting offset, joined back without moving the
-    rows again.  With `keep_chunk`, the chunk column stays for grouping in the same
-    partitioning.
-    """
-    keys = list(keys)
-    flagged = df.withColumn("_flag", F.coalesce(flag.cast("long"), F.lit(0))).withColumn(
-        CHUNK, F.floor(F.col(order_col) / F.lit(chunk_size))
-    )
-    end = 0 if inclusive else -1
-    part = Window.partitionBy(*keys, CHUNK)
-    within = part.orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
-    local = flagged.withColumn("_local", F.coalesce(F.sum("_flag").over(within), F.lit(0))).withColumn(
-        "_chunk_total", F.sum("_flag").over(part)
-    )
-    totals = local.groupBy(*keys, CHUNK).agg(F.first("_chunk_total").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    result = (
-        local.join(offsets, [*keys, CHUNK])
-        .withColumn(out, F.col("_base") + F.col("_local"))
-        .drop("_flag", "_local", "_base", "_chunk_total")
-    )
-    return result if keep_chunk else result.drop(CHUNK)
-
-
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],

@@ -8,9 +8,10 @@ time, and store the records by date.  Undecodable lines go to a quarantine table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.functions.columns import utc_date
-from logloom.functions.storage import table_path, write_partitioned
+from logloom.functions.storage import SharedTables, table_path, write_partitioned
 from logloom.operators import containers as C
 from logloom.operators import hostlogs
 from logloom.sources.tables import read_table
@@ -34,7 +35,7 @@ def run_decode_container_lines(spark: SparkSession, tables_dir: str) -> DataFram
     """Decoded container lines; undecodable lines are stored in a quarantine table."""
     decoded, quarantine = C.decode_container_lines(_raw(spark, tables_dir))
     write_quarantine(spark, quarantine, "container_quarantine")
-    return decoded
+    return decoded.select(*C.DECODED_COLUMNS)
 
 
 def run_join_partial_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,19 +50,24 @@ def run_recombine_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.recombine_multiline(C.join_partial_lines(decoded), "collector")
 
 
-def container_records(raw: DataFrame, pods: DataFrame, rule: str = "collector") -> tuple[DataFrame, DataFrame]:
-    """Enriched multi-line records of the raw lines, and the quarantined lines."""
-    decoded, quarantine = C.decode_container_lines(raw)
+def container_records(lines: DataFrame, pods: DataFrame, rule: str = "collector") -> tuple[DataFrame, DataFrame]:
+    """Enriched multi-line records of decoded application lines, and the quarantined lines."""
+    decoded, quarantine = C.split_decoded(lines)
     records = C.recombine_multiline(C.join_partial_lines(decoded), rule)
     return C.enrich_records(records, pods), quarantine
 
 
 def run_container_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw container files to enriched, reassembled records stored by date."""
-    records, quarantine = container_records(_raw(spark, tables_dir), read_table(spark, tables_dir, "pods"))
-    write_quarantine(spark, quarantine, "container_quarantine")
+    """Raw container files to enriched, reassembled records stored by date.
+
+    Lines are decoded once into a table of this job, which both outputs read."""
     path = table_path(spark, "container_logs")
-    write_partitioned(records, path, ["date"])
+    with SharedTables(spark, "decoded-lines") as tables:
+        lines = C.application_lines(_raw(spark, tables_dir))
+        lines = tables.save(lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+        records, quarantine = container_records(lines, read_table(spark, tables_dir, "pods"))
+        write_quarantine(spark, quarantine, "container_quarantine")
+        write_partitioned(records, path, ["date"])
     return spark.read.parquet(path).select(*LOG_TABLE_COLUMNS)
 
 

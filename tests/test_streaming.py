@@ -11,6 +11,7 @@ import pytest
 
 from logloom.operators import containers as C
 from logloom.operators import metrics as M
+from logloom.operators.containers import application_lines
 from logloom.plans.containers import container_records
 from logloom.streaming import logs as SL
 from logloom.streaming import metrics as SM
@@ -85,7 +86,7 @@ def test_log_stream_resumes(spark, data_dir, tmp_path, fresh_output):
         ["read_ts", "source_id", "seq"],
         lambda p: SL.stream_logs(spark, p, pods, files_per_batch=1),
     )
-    want, want_quarantine = container_records(spark.read.parquet(os.path.join(tables, "raw_lines.parquet")), pods)
+    want, want_quarantine = container_records(application_lines(spark.read.parquet(os.path.join(tables, "raw_lines.parquet"))), pods)
     assert not diff(spark_rows(got.select(*C.LOG_TABLE_COLUMNS)), spark_rows(want))
     assert not diff(spark_rows(quarantine), spark_rows(want_quarantine))
 
