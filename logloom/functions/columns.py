@@ -97,8 +97,10 @@ def json_object(text: str | Column, schema: str) -> Column:
     follows the first value.  Single-quoted names and `NaN` are not JSON."""
     t = col(text)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{schema}>", strict)
-    return F.when(t.rlike(r"^\s*\{") & (F.size(items) == 1), items[0])
+    listed = F.when(t.rlike(r"^\s*\{"), F.concat(F.lit("["), t, F.lit("]")))
+    parsed = F.array(F.from_json(listed, f"array<{schema}>", strict))
+    # Naming the parsed value in a function lets both uses share one parse.
+    return F.get(F.transform(parsed, lambda items: F.when(F.size(items) == 1, F.get(items, F.lit(0)))), F.lit(0))
 
 
 def nano_to_ts(nanos_text: str | Column) -> Column:
@@ -120,9 +122,7 @@ def rfc3339_to_ts(text: str | Column) -> Column:
     truncated to microseconds; NULL for anything else."""
     t = col(text)
     ok = t.rlike(r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$")
-    # Keep at most six fraction digits: the rest is below timestamp precision.
-    trimmed = F.regexp_replace(F.regexp_replace(t, r"(\.\d{6})\d+", "$1"), r"^(\d{4}-\d{2}-\d{2})[t ]", "$1T")
-    return F.when(ok, F.try_to_timestamp(trimmed, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")))
+    return F.when(ok, F.translate(t, "tz", "TZ").try_cast("timestamp"))
 
 
 def utc_instant(text: str) -> Column:
