@@ -7,12 +7,15 @@ unless the approximate variant is asked for, which keeps a bounded sketch per gr
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import bucket_start, finite_number, map_get
 from logloom.functions.quantiles import exact_percentiles
 from logloom.functions.storage import materialize
+from logloom.operators.filters import Condition, Field, filter_compare, filter_time_range, select_fields
 from logloom.operators.series import long_form, null_safe_join, top_groups, union_all
 
 PAGE_LOAD = "browser.page_load"
@@ -116,6 +119,15 @@ def list_spans(
     return distinct_spans(rows).orderBy(*order).limit(limit)
 
 
+def search_spans(
+    spans: DataFrame, conditions: Sequence[Condition], fields: Mapping[str, Field | str], start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Chosen `fields` (output name -> field) of every span that starts within `[start, end)`
+    and meets all `conditions`."""
+    found = filter_compare(filter_time_range(spans, start, end), conditions)
+    return select_fields(distinct_spans(found), fields)
+
+
 def page_loads(spans: DataFrame) -> DataFrame:
     """Browser page-load spans."""
     return spans.where(F.col("name") == PAGE_LOAD)

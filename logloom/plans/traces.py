@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions.columns import utc_date
 from logloom.functions.storage import table_path, write_partitioned
 from logloom.operators import traces
+from logloom.operators.filters import Condition, Field
 from logloom.sources.tables import read_table
 
 
@@ -88,3 +89,21 @@ def run_page_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_error_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed API spans per second by status code, top ten codes."""
     return traces.error_volume(read_table(spark, tables_dir, "spans"), "web-api", 60, 10)
+
+
+def run_search_failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed API requests with a known route that took 50 ms or more, in the week from 2 March 2026."""
+    conditions = [
+        Condition("service.name", "=", "web-api"),
+        Condition("hasError", "=", True),
+        Condition("durationNano", ">=", 50_000_000),
+        Condition("http.route", "exists"),
+    ]
+    fields = {
+        "ts": "ts",
+        "span_id": "span_id",
+        "route": "http.route",
+        "status_code": Field("http.status_code", type="int"),
+        "duration_nano": "durationNano",
+    }
+    return traces.search_spans(read_table(spark, tables_dir, "spans"), conditions, fields, "2026-03-02", "2026-03-09")
