@@ -19,6 +19,7 @@ from logloom.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 WEIGHTS = (5, 2, 1)
+NEAR_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +36,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, once."""
-    gone = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep the document with the smallest id of every near-duplicate group, once.
+
+    Documents are near duplicates from `NEAR_PERCENT` of common shingles on."""
+    gone = near_dedup.near_duplicates(docs, NEAR_PERCENT).where("not kept").select("doc_id").distinct()
     left = docs.select(*COLUMNS).join(gone, "doc_id", "left_anti")
     versions = Window.partitionBy("doc_id").orderBy(F.xxhash64(*COLUMNS))
     left = left.withColumn("_version", F.row_number().over(versions))

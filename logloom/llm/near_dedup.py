@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -25,10 +26,9 @@ from logloom.llm.components import connected_components
 from logloom.llm.pieces import sending_small_batches, text_slices
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 48, 8
-SKETCH = BANDS * BAND_ROWS
+SKETCH = 384
+MISSED = 3e-7  # accepted chance that a pair at the threshold shares no band
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 1_000_000
-SLACK = 0.09  # five standard deviations of a similarity estimated from a sketch
 
 _RANDOM = np.random.default_rng(5)
 _SEEDS = _RANDOM.integers(0, 2**63, 2 * SKETCH, dtype=np.uint64)
@@ -76,6 +76,19 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return (best & np.uint64(0xFF)).astype(np.uint8)
 
 
+def band_rows(percent: int) -> int:
+    """The most coordinates a band may have for a pair of `percent` similarity to share one
+    of the sketch's bands, but for a chance of `MISSED`.  Longer bands join fewer other texts."""
+    agree = percent / 100 + (1 - percent / 100) / 256  # other coordinates share their byte by chance
+    fitting = (n for n in range(SKETCH, 1, -1) if (1 - agree**n) ** (SKETCH // n) <= MISSED)
+    return next(fitting, 1)
+
+
+def _slack(percent: int) -> float:
+    """How far below `percent` the similarity estimated from sketches may lie: 5.5 standard deviations."""
+    return 5.5 * math.sqrt(percent / 100 * (1 - percent / 100) / SKETCH)
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.lower().split()  # on bytes both know ASCII letters and white space only
 
@@ -101,9 +114,9 @@ def _sketched(text: Column) -> Column:
     return F.arrow_udf(run, "struct<n:long,copy:binary,sketch:binary>")(text.cast("binary"))
 
 
-def _families(texts: DataFrame, tables: SharedTables) -> DataFrame:
-    """(node, root) of the texts (node, sketch) that share a band with another."""
-    band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.substring("sketch", b * BAND_ROWS + 1, F.lit(BAND_ROWS))))
+def _families(texts: DataFrame, rows: int, tables: SharedTables) -> DataFrame:
+    """(node, root) of the texts (node, sketch) that share a band of `rows` coordinates with another."""
+    band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(SKETCH // rows - 1)), lambda b: F.substring("sketch", b * rows + 1, F.lit(rows))))
     bands = texts.select("node", band.alias("at", "band")).select("node", F.xxhash64("at", "band").alias("bucket"))
     least = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
     shared = bands.join(least.select("bucket", "first"), "bucket")
@@ -142,7 +155,7 @@ def _links(nodes: list[int], sides: list[int], sets: list[np.ndarray], percent:
     found = []
     for i in range(1, len(nodes)):
         likeness = np.count_nonzero(sketches[:i] == sketches[i], axis=1) / SKETCH
-        likely = likeness >= percent / 100 - SLACK
+        likely = likeness >= percent / 100 - _slack(percent)
         likely &= 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
         if mixed:
             likely &= side[:i] != side[i]
@@ -190,14 +203,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     nothing, and so do rows without doc_id (their component is null; they are kept).  Rows
     that repeat a doc_id are versions of one document: it has the links of all of them.
 
-    A pair at the threshold shares no band, and may so be missed, with a chance of 2 in 10
-    million; above it the chance is smaller.  Every link used is confirmed on the full sets."""
+    A pair at the threshold shares no band, and may so be missed, with a chance of at most 3
+    in 10 million; above it the chance is smaller.  Every link used is confirmed on the full sets."""
     with SharedTables(docs.sparkSession, "near-duplicates") as tables, sending_small_batches(docs.sparkSession):
         coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _sketched(F.col("text")).alias("s"))
         rows = tables.save(coded.select("doc_id", "s.*"))
         copies = rows.where("n > 0 and doc_id is not null").groupBy("copy")
         texts = tables.save(copies.agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
-        places = _blocks(_families(texts, tables), texts)
+        places = _blocks(_families(texts, band_rows(percent), tables), texts)
         located = places.join(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text")), "node")
         located = located.where(F.col("text").isNotNull()).repartition("family", "i", "j")
         links = _verified(located.sortWithinPartitions("family", "i", "j", "node"), percent)

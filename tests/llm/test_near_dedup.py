@@ -74,6 +74,13 @@ def test_sketch_estimates_similarity_and_fills_every_coordinate():
     assert len(N.sketch(common[:1])) == N.SKETCH
 
 
+def test_bands_fit_the_threshold():
+    assert (N.band_rows(85), N.band_rows(80)) == (8, 6)
+    for percent in (50, 70, 80, 85, 95):
+        rows = N.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (N.SKETCH // rows) < 1e-6
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     with SharedTables(spark) as tables:
