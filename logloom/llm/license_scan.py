@@ -1,10 +1,12 @@
 """Licence notices in text, found by an exact set-similarity join with notice templates.
 
-Every line of a text is a block.  A block matches a template when it holds at least a given
-share of the template's distinct words.  Template words are ordered by how many documents
-of the corpus hold them, rarest first: a matching block must hold one of the first few
-(prefix filter), must be long enough (length filter) and must have enough words left
-behind the first common one (positional filter).  Only blocks that pass are compared in full.
+Blocks are windows of successive words, half as long again as the template and across line
+ends, as notices are often wrapped.  A block matches a template when it holds at least a
+given share of the template's distinct words.  Template words are ordered by how many
+documents of the corpus hold them, rarest first: a text with a matching block must hold one
+of the first few (prefix filter), must have enough template words (length filter) and enough
+of them left behind the first common one (positional filter).  Only in texts that pass are
+the windows compared.
 """
 
 from __future__ import annotations
@@ -34,10 +36,9 @@ TEMPLATES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
-# Lower-cases A-Z and blanks every other ASCII character but digits; line ends stay.
-_WORDS = bytes(
-    c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 or c == 10 else 32 for c in range(256)
-)
+# Lower-cases A-Z and blanks every other ASCII character but digits.
+_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
+WINDOW = 1.5  # words in a block for each word of the template
 
 
 class TemplateIndex:
@@ -46,6 +47,7 @@ class TemplateIndex:
     def __init__(self, templates: Mapping[str, str], counts: Mapping[bytes, int], containment: float):
         self.order = {w: (counts.get(w, 0), w) for text in templates.values() for w in text.encode().split()}
         self.templates = {k: sorted(set(v.encode().split()), key=self.order.__getitem__) for k, v in templates.items()}
+        self.spans = {k: math.ceil(WINDOW * len(v.split())) for k, v in templates.items()}
         self.needed = {k: math.ceil(containment * len(v) - 1e-9) for k, v in self.templates.items()}
         self.prefixes: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
         for label, words in self.templates.items():
@@ -69,6 +71,28 @@ class TemplateIndex:
                         found[label] = common / len(words)
         return found
 
+    def best_windows(self, words: list[bytes]) -> dict[str, float]:
+        """Largest containment of every template that some window of a text's words matches."""
+        best = {label: self._best_window(label, words) for label in self.matches(set(words))}
+        return {label: common / len(self.templates[label]) for label, common in best.items() if common >= self.needed[label]}
+
+    def _best_window(self, label: str, words: list[bytes]) -> int:
+        """Most distinct words of a template in any window."""
+        wanted, span = set(self.templates[label]), self.spans[label]
+        places = [i for i, word in enumerate(words) if word in wanted]
+        inside: Counter[bytes] = Counter()
+        first = best = 0
+        for i in places:
+            inside[words[i]] += 1
+            while places[first] <= i - span:
+                gone = words[places[first]]
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+                first += 1
+            best = max(best, len(inside))
+        return best
+
 
 def count_template_words(texts: DataFrame, templates: Mapping[str, str]) -> dict[bytes, int]:
     """How many of the `texts` (column `text`) hold each word that occurs in a template."""
@@ -108,18 +132,14 @@ _FIELDS = {
 
 
 def _scan(text: bytes, index: TemplateIndex, phrases: dict[str, list[bytes]], triggers: set[bytes]) -> dict:
-    clean = text.translate(_WORDS)
-    words = clean.split()
+    words = text.translate(_WORDS).split()
     found = {"n_words": len(words), "n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
     if triggers.isdisjoint(words):
         return found
     places = {label: _places(words, phrase) for label, phrase in phrases.items()}
     base = {label for label, at in places.items() if at}
     starts = [p for at in places.values() for p in at]
-    shares: dict[str, float] = {}
-    for line in clean.split(b"\n"):
-        for label, share in index.matches(set(line.split())).items():
-            shares[label] = max(share, shares.get(label, 0.0))
+    shares = index.best_windows(words)
     return found | {
         "n_base": len(starts),
         "first_word": min(starts, default=None),
@@ -150,7 +170,7 @@ def scan_licences(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, con
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.  Added:
     `n_words`; `n_base`, `first_word` and `last_word` for places of the fixed phrases
     (numbered from 0, null if there are none); `base_labels` for these; `labels`, which adds
-    the templates some line holds at least a share `containment` of; and `score`, the
+    the templates some window holds at least a share `containment` of; and `score`, the
     largest share held, 1 for a phrase.  Null and empty texts have no words.  Columns with
     these names are replaced."""
     index = TemplateIndex(templates, count_template_words(docs, templates), containment)
