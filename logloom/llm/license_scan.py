@@ -2,7 +2,7 @@
 
 Blocks are windows of successive words, half as long again as the template and across line
 ends, as notices are often wrapped.  A block matches a template when it holds at least a
-given share of the template's distinct words.  Template words are ordered by how many
+given share of the template's distinct words, among them those that name the licence.  Template words are ordered by how many
 documents of the corpus hold them, rarest first: a text with a matching block must hold one
 of the first few (prefix filter), must have enough template words (length filter) and enough
 of them left behind the first common one (positional filter).  Only in texts that pass are
@@ -36,6 +36,16 @@ TEMPLATES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
+# Words of a template that tell its licence from others with the same wording.
+NAMING = {
+    "apache": "apache",
+    "cc-by": "creative commons attribution",
+    "cc-by-nc": "cc by nc",
+    "gpl": "general public",
+    "mit": "mit",
+    "mpl": "mozilla",
+}
+
 # Lower-cases A-Z and blanks every other ASCII character but digits.
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 WINDOW = 1.5  # words in a block for each word of the template
@@ -44,9 +54,12 @@ WINDOW = 1.5  # words in a block for each word of the template
 class TemplateIndex:
     """Templates with their words in global frequency order, indexed by prefix words."""
 
-    def __init__(self, templates: Mapping[str, str], counts: Mapping[bytes, int], containment: float):
+    def __init__(
+        self, templates: Mapping[str, str], counts: Mapping[bytes, int], containment: float, naming: Mapping[str, str] | None = None
+    ):
         self.order = {w: (counts.get(w, 0), w) for text in templates.values() for w in text.encode().split()}
         self.templates = {k: sorted(set(v.encode().split()), key=self.order.__getitem__) for k, v in templates.items()}
+        self.naming = {k: set((naming or {}).get(k, "").encode().split()).intersection(v) for k, v in self.templates.items()}
         self.spans = {k: math.ceil(WINDOW * len(v.split())) for k, v in templates.items()}
         self.needed = {k: math.ceil(containment * len(v) - 1e-9) for k, v in self.templates.items()}
         self.prefixes: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
@@ -55,7 +68,7 @@ class TemplateIndex:
                 self.prefixes[word].append((label, place))
 
     def matches(self, block: set[bytes]) -> dict[str, float]:
-        """Containment of every template that the block's words meet the threshold for."""
+        """Containment of every template that the block's words match."""
         found: dict[str, float] = {}
         known = sorted(self.order.keys() & block, key=self.order.__getitem__)
         checked = set()
@@ -67,7 +80,7 @@ class TemplateIndex:
                 checked.add(label)  # the first common word decides, as later ones bound the overlap more
                 if 1 + min(len(words) - place - 1, len(known) - at - 1) >= needed:
                     common = len(block.intersection(words))
-                    if common >= needed:
+                    if common >= needed and self.naming[label] <= block:
                         found[label] = common / len(words)
         return found
 
@@ -77,8 +90,8 @@ class TemplateIndex:
         return {label: common / len(self.templates[label]) for label, common in best.items() if common >= self.needed[label]}
 
     def _best_window(self, label: str, words: list[bytes]) -> int:
-        """Most distinct words of a template in any window."""
-        wanted, span = set(self.templates[label]), self.spans[label]
+        """Most distinct words of a template in any window that holds the naming ones."""
+        wanted, naming, span = set(self.templates[label]), self.naming[label], self.spans[label]
         places = [i for i, word in enumerate(words) if word in wanted]
         inside: Counter[bytes] = Counter()
         first = best = 0
@@ -90,7 +103,8 @@ class TemplateIndex:
                 if not inside[gone]:
                     del inside[gone]
                 first += 1
-            best = max(best, len(inside))
+            if len(inside) > best and naming <= inside.keys():
+                best = len(inside)
         return best
 
 
@@ -164,15 +178,17 @@ def licence_of(text: Column, index: TemplateIndex, phrases: Mapping[str, str] =
     return F.arrow_udf(run, returns)(text.cast("binary"))
 
 
-def scan_licences(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = 0.8) -> DataFrame:
+def scan_licences(
+    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = 0.8, naming: Mapping[str, str] = NAMING
+) -> DataFrame:
     """`docs` with the licence notices of each whole text.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.  Added:
     `n_words`; `n_base`, `first_word` and `last_word` for places of the fixed phrases
     (numbered from 0, null if there are none); `base_labels` for these; `labels`, which adds
-    the templates some window holds at least a share `containment` of; and `score`, the
-    largest share held, 1 for a phrase.  Null and empty texts have no words.  Columns with
-    these names are replaced."""
-    index = TemplateIndex(templates, count_template_words(docs, templates), containment)
+    the templates some window holds at least a share `containment` of, with all of their
+    `naming` words; and `score`, the largest share held, 1 for a phrase.  Null and empty
+    texts have no words.  Columns with these names are replaced."""
+    index = TemplateIndex(templates, count_template_words(docs, templates), containment, naming)
     scanned = docs.withColumn("_found", licence_of(F.col("text"), index))
     return scanned.withColumns({name: F.col(f"_found.{name}") for name in _FIELDS}).drop("_found")
