@@ -11,8 +11,9 @@
   (`stream_trailing_rate`) are sums over that table.
 
 Per-series state is one sample, so state size grows with the number of series, not with
-the data.  Samples must reach a series in time order across batches; within a batch the
-state function sorts them.  Series need not keep pace with each other.
+the data.  A sample that comes after a later one of its series, however late, is stored as
+such, and on reading the samples of that series are paired anew.  So the rates do not depend
+on how the input is cut into files and batches.  Series need not keep pace with each other.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logloom.functions.columns import MICROS, bucket_start, map_get, series_labels
-from logloom.operators.metrics import gauge_space_aggregate
+from logloom.operators.metrics import SERIES, counter_pairs, gauge_space_aggregate
+from logloom.operators.series import null_safe_join
 from logloom.streaming.runner import FILES_PER_BATCH, WATERMARK, StreamJob, read_sink, start, table_stream
 
 PAIR_SCHEMA = (
     "metric_name string, series string, category string, kind string, "
-    "ts_us long, prev_us long, delta double, elapsed double, value double"
+    "ts_us long, seq long, prev_us long, delta double, elapsed double, value double"
 )
 PAIR_STATE = "last_us long, last_seq long, last_value double"
 
@@ -59,27 +61,30 @@ def _pair_function(cumulative_only: bool):
         if cumulative_only:
             deltas = rows[rows["temporality"] == "delta"].drop_duplicates(["ts_us", "value"])
             for r in deltas.itertuples(index=False):
-                out.append(("delta", r.ts_us, None, None, None, float(r.value)))
+                out.append(("delta", r.ts_us, r.seq, None, None, None, float(r.value)))
             rows = rows[rows["temporality"] != "delta"]
         rows = rows.drop_duplicates(["ts_us", "value"])
-        last = state.get if state.exists else None
+        before = last = state.get if state.exists else None
         for r in rows.itertuples(index=False):
-            if last is not None:
-                prev_us, prev_seq, prev_value = last
-                if (r.ts_us, r.seq) < (prev_us, prev_seq):
-                    continue  # behind the series' latest sample: too late to pair in order
-                if r.ts_us == prev_us and r.value == prev_value:
-                    continue
+            if before is not None and r.ts_us <= before[0]:
+                sent_again = r.ts_us == before[0] and r.value == before[2] and r.seq >= before[1]
+                if not sent_again:
+                    out.append(("late", r.ts_us, r.seq, None, None, None, float(r.value)))
+                continue
+            if last is None:
+                out.append(("first", r.ts_us, r.seq, None, None, None, float(r.value)))
+            else:
+                prev_us, _, prev_value = last
                 delta = r.value if r.value < prev_value else r.value - prev_value
-                out.append(("pair", r.ts_us, prev_us, float(delta), (r.ts_us - prev_us) / MICROS, None))
+                out.append(("pair", r.ts_us, r.seq, prev_us, float(delta), (r.ts_us - prev_us) / MICROS, float(r.value)))
             last = (int(r.ts_us), int(r.seq), float(r.value))
         if len(rows):
-            out.append(("seen", int(rows["ts_us"].max()), None, None, None, None))
+            out.append(("seen", int(rows["ts_us"].max()), 0, None, None, None, None))
         if last is not None:
             state.update(last)
         if not out:
             return
-        frame = pd.DataFrame(out, columns=["kind", "ts_us", "prev_us", "delta", "elapsed", "value"])
+        frame = pd.DataFrame(out, columns=["kind", "ts_us", "seq", "prev_us", "delta", "elapsed", "value"])
         frame.insert(0, "category", category)
         frame.insert(0, "series", series)
         frame.insert(0, "metric_name", metric_name)
@@ -91,15 +96,30 @@ def _pair_function(cumulative_only: bool):
 def _pairs(
     spark: SparkSession, samples_path: str, name: str, metric: str, label: str | None, cumulative_only: bool, files_per_batch: int
 ) -> DataFrame:
-    """Bring the pairs table up to date with the samples and return it: consecutive-sample
-    pairs, samples of delta temporality and the time up to which each series was seen."""
+    """Bring the pairs table up to date with the samples and return it: each series' first
+    sample, pairs of consecutive ones, late samples, samples of delta temporality and the
+    time up to which each series was seen."""
     job = StreamJob(spark, name, samples_path)
     rows = _sample_rows(table_stream(spark, samples_path, files_per_batch), metric, label)
     pairs = rows.groupBy("metric_name", "series", "category").applyInPandasWithState(
         _pair_function(cumulative_only), PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    start(pairs, job.path("pairs"), job.checkpoint("pairs")).awaitTermination()
-    return read_sink(spark, job.path("pairs"), PAIR_SCHEMA)
+    start(pairs, job.path("sample_pairs"), job.checkpoint("sample_pairs")).awaitTermination()
+    return read_sink(spark, job.path("sample_pairs"), PAIR_SCHEMA)
+
+
+def _consecutive(stored: DataFrame, step_s: int) -> DataFrame:
+    """All pairs of consecutive samples: as stored, but made anew for series with late samples."""
+    keys = [*SERIES, "category"]
+    columns = [*keys, "ts_us", "prev_us", "delta", "elapsed"]
+    pairs = stored.where("kind = 'pair'").select(*columns)
+    late = stored.where("kind = 'late'").select(*keys).distinct()
+    if late.isEmpty():
+        return pairs
+    samples = stored.where("kind in ('first', 'pair', 'late')").select(*keys, F.timestamp_micros("ts_us").alias("ts"), "seq", "value")
+    anew = counter_pairs(null_safe_join(samples, late, keys, "left_semi"), step_s, ["category"], cumulative_only=False)
+    anew = anew.withColumns({"ts_us": F.unix_micros("ts"), "prev_us": F.unix_micros("prev_ts")})
+    return null_safe_join(pairs, late, keys, "left_anti").unionByName(anew.select(*columns))
 
 
 def stream_counter_rate(
@@ -111,7 +131,7 @@ def stream_counter_rate(
     pairs = _pairs(spark, samples_path, f"counter_rate-{metric}", metric, None, True, files_per_batch)
     keys = ["metric_name", "series", bucket_start(F.timestamp_micros("ts_us"), step_s).alias("bucket")]
     increase, elapsed = F.sum("delta"), F.sum("elapsed")
-    counted = pairs.where("kind = 'pair'").groupBy(*keys).agg((increase / F.nullif(elapsed, F.lit(0.0))).alias("rate"))
+    counted = _consecutive(pairs, step_s).groupBy(*keys).agg((increase / F.nullif(elapsed, F.lit(0.0))).alias("rate"))
     # A sample sent again in a later batch is there twice.
     sent = pairs.where("kind = 'delta'").select("metric_name", "series", "ts_us", "value").distinct()
     rates = counted.where("rate is not null").unionByName(sent.groupBy(*keys).agg((F.sum("value") / F.lit(float(step_s))).alias("rate")))
@@ -139,7 +159,7 @@ def stream_trailing_rate(
     last_t = (prev + F.lit(range_us)) - F.pmod(prev + F.lit(range_us), F.lit(step_us))
     latest = pairs.where("kind = 'seen'").agg(F.max("ts_us")).first()[0] or 0
     steps = F.explode(F.sequence(first_t, last_t, F.lit(step_us)))
-    used = pairs.where("kind = 'pair'").where(last_t >= first_t).select("series", "category", "delta", "elapsed", steps.alias("t_us"))
+    used = _consecutive(pairs, step_s).where(last_t >= first_t).select("series", "category", "delta", "elapsed", steps.alias("t_us"))
     per_series = (
         used.where(F.col("t_us") <= latest - latest % step_us + step_us)
         .groupBy("t_us", "series", "category")

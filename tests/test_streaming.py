@@ -69,6 +69,19 @@ def test_trailing_rate_stream_resumes(spark, data_dir, tmp_path, fresh_output):
     assert not diff(spark_rows(got), spark_rows(want))
 
 
+@pytest.mark.parametrize(
+    "stream, batch", [(SM.stream_counter_rate, M.counter_rate), (SM.stream_trailing_rate, lambda df: M.trailing_rate(df, zero_fill=False))]
+)
+def test_rates_count_samples_that_come_late(spark, data_dir, tmp_path, fresh_output, stream, batch):
+    inp = str(tmp_path / "samples")
+    staged = _split(os.path.join(data_dir, "sf0.01", "metric_samples.parquet"), inp, ["ts", "seq"], 4)
+    for i in (1, 0, 3, 2):
+        _arrive(staged[i], inp)
+        if i != 1:
+            got = stream(spark, inp, files_per_batch=1)
+    assert not diff(spark_rows(got), spark_rows(batch(spark.read.parquet(inp))))
+
+
 def test_rollup_stream_resumes(spark, data_dir, tmp_path, fresh_output):
     got = _in_three_runs(spark, data_dir, tmp_path, "metric_samples", ["ts", "seq"], lambda p: SM.stream_rollup(spark, p, files_per_batch=1))
     want = M.gauge_space_aggregate(spark.read.parquet(os.path.join(data_dir, "sf0.01", "metric_samples.parquet")))
