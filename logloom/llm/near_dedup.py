@@ -193,6 +193,15 @@ def _verified(grouped: DataFrame, percent: int) -> DataFrame:
     return grouped.mapInArrow(run, "a long, b long")
 
 
+def _version_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) from every doc_id that has several texts to the node of each."""
+    worded = rows.where("n > 0 and doc_id is not null").select("doc_id", "copy")
+    text = F.xxhash64("copy")
+    several = worded.groupBy("doc_id").agg(F.min(text).alias("least"), F.max(text).alias("most")).where("least != most")
+    versions = worded.join(several.select("doc_id"), "doc_id").join(texts.select("copy", "node"), "copy")
+    return versions.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, `n_shingles`, `component_id` and `kept`.
 
@@ -214,7 +223,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         located = places.join(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text")), "node")
         located = located.where(F.col("text").isNotNull()).repartition("family", "i", "j")
         links = _verified(located.sortWithinPartitions("family", "i", "j", "node"), percent)
-        groups = connected_components(links, tables)
+        groups = connected_components(links.union(_version_links(rows, texts)), tables)
         of_copy = texts.join(groups, "node", "left").select("copy", F.coalesce("root", "node").alias("component_id"))
         found = rows.select("doc_id", "n", "copy").join(of_copy, "copy", "left")
         component = F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))

@@ -62,6 +62,13 @@ def test_rows_without_id_or_with_a_repeated_one(spark):
     assert out == [(0, None, True), (3, 3, True), (3, 3, True), (5, 3, False)]
 
 
+def test_versions_of_a_document_link_their_copies(spark):
+    a, b = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, a, "x"), (5, a, "x"), (3, b, "x"), (5, b, "x"), (7, "other words", "x")]
+    out = sorted((r.doc_id, r.component_id) for r in N.near_duplicates(spark.createDataFrame(rows, DOCS)).collect())
+    assert out == [(1, 1), (3, 1), (5, 1), (5, 1), (7, 7)]
+
+
 def test_empty_table(spark):
     assert N.near_duplicates(spark.createDataFrame([], DOCS)).collect() == []
 
