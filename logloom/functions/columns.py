@@ -7,6 +7,9 @@ on epoch microseconds, which makes every result independent of the session time
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,16 +47,6 @@ def map_get(m: str | Column, key: str) -> Column:
     return F.try_element_at(or_empty(m), F.lit(key))
 
 
-def has_key(m: str | Column, key: str) -> Column:
-    """True where the (possibly NULL) map holds `key`."""
-    return F.map_contains_key(or_empty(m), F.lit(key))
-
-
-def first_present(*cols: Column) -> Column:
-    """The first non-NULL of several columns."""
-    return F.coalesce(*cols)
-
-
 def epoch_us(ts: str | Column) -> Column:
     """Microseconds since the Unix epoch of a timestamp (time-zone independent)."""
     return F.unix_micros(col(ts))
@@ -93,16 +86,30 @@ def finite_number(text: str | Column) -> Column:
 def json_object(text: str | Column, schema: str) -> Column:
     """A text that is exactly one JSON object, parsed by `schema`; NULL for anything else.
 
-    The text is read as the only element of an array, because a document parser ignores what
-    follows the first value.  Single-quoted names and `NaN` are not JSON."""
+    A document parser ignores what follows the first value, so the text is read as the only
+    element of an array, and must also be readable as the value of a field: no rest can end
+    both.  Single-quoted names and `NaN` are not JSON."""
     t = col(text)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.when(t.rlike(r"^\s*\{"), F.concat(F.lit("["), t, F.lit("]")))
+    in_field = F.json_object_keys(F.concat(F.lit('{"x":'), t, F.lit("}")))
+    listed = F.when(t.rlike(r"^\s*\{") & (F.size(in_field) == 1), F.concat(F.lit("["), t, F.lit("]")))
     parsed = F.array(F.from_json(listed, f"array<{schema}>", strict))
     # Naming the parsed value in a function lets both uses share one parse.
     return F.get(F.transform(parsed, lambda items: F.when(F.size(items) == 1, F.get(items, F.lit(0)))), F.lit(0))
 
 
+def captured(text: str | Column, pattern: str, groups: Sequence[int], gap: str) -> Column:
+    """The numbered `groups` of `pattern`, which must cover the whole text, as an array of
+    texts; NULL when it does not match.  A group that took no part is empty.
+
+    The text is matched once: the groups are written in a row with `gap` between them and cut
+    there, so only the last one listed may hold `gap` itself."""
+    t = col(text)
+    row = F.regexp_replace(t, pattern, gap.join(f"${g}" for g in groups))
+    parts = F.transform(F.array(row), lambda r: F.when(r != t, F.split(r, re.escape(gap), len(groups))))
+    return F.get(parts, F.lit(0))
+
+
 def nano_to_ts(nanos_text: str | Column) -> Column:
     """Epoch nanoseconds (number or digit text) to a timestamp truncated to microseconds."""
     n = col(nanos_text).cast("decimal(38,0)")

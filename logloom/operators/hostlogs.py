@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import json_object, map_last_wins
+from logloom.functions.columns import captured, json_object, map_last_wins
 from logloom.operators.containers import distinct_lines
 
 JOURNAL_TAG = "dataplane.systemd.journal"
@@ -51,19 +51,16 @@ def parse_syslog(raw: DataFrame, year: int = 2026) -> DataFrame:
     """Syslog lines to time (in `year`, read as UTC), host, program, pid and message.
     Lines that do not match keep their row with NULL fields."""
     rows = distinct_lines(raw.where(F.col("tag") == SYSLOG_TAG))
-    line = F.col("line")
-    ok = line.rlike(SYSLOG_LINE)
-
-    def g(i: int):
-        return F.when(ok, F.regexp_extract(line, SYSLOG_LINE, i))
-
-    stamp = F.concat_ws(" ", F.lit(str(year)), g(1), g(2), g(3), F.lit("+0000"))
-    return rows.select(
+    # No group but the message holds a double quote followed by a space.
+    found = rows.select("source_id", "seq", captured("line", SYSLOG_LINE, range(1, 8), '" ').alias("_f"))
+    month, day, time, host, ident, pid, message = [F.get("_f", F.lit(i)) for i in range(7)]
+    stamp = F.concat(F.lit(f"{year} "), month, F.lit(" "), day, F.lit(" "), time, F.lit(" +0000"))
+    return found.select(
         "source_id",
         "seq",
         F.try_to_timestamp(stamp, F.lit("yyyy MMM d HH:mm:ss Z")).alias("ts"),
-        g(4).alias("host"),
-        g(5).alias("ident"),
-        F.nullif(g(6), F.lit("")).try_cast("long").alias("pid"),
-        g(7).alias("message"),
+        host.alias("host"),
+        ident.alias("ident"),
+        F.nullif(pid, F.lit("")).try_cast("long").alias("pid"),
+        message.alias("message"),
     )

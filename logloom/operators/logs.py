@@ -16,10 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import json_object, map_get, upsert_map
-
-# Gate shared by both access-log formats: an IPv4-shaped client followed by "- -".
-ACCESS_GATE = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3} - -"
+from logloom.functions.columns import captured, map_get, upsert_map
+from logloom.operators.rules import LogRule, apply_rules, copy_field, json_body
 
 ACCESS_FIELDS = (
     "client_ip",
@@ -34,14 +32,17 @@ ACCESS_FIELDS = (
     "referer",
     "user_agent",
 )
-TIMED_FIELDS = ACCESS_FIELDS + ("request_time_us", "request_time_s")
-
-# Combined access-log line, one field per group in ACCESS_FIELDS order.
-ACCESS_LINE = r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" (\d+) (\d+) "([^"]*)" "([^"]*)"\z'
-# The API variant: double-bracketed time and an optional timing tail.
+TIMING = ("request_time_us", "request_time_s")
+TIMED_FIELDS = ACCESS_FIELDS + TIMING
+
+# Combined access-log line, one group per field in ACCESS_FIELDS order; the API writes its time
+# in double brackets and may add timing fields.
+_CLIENT = r"^(\d{1,3}(?:\.\d{1,3}){3})\s+(-)\s+(-)\s+"
+_TIME = r"(\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})"
+_REQUEST = r'\s+"([A-Z]+)\s+(\S+)\s+HTTP/(\d\.\d)"\s+(\d{3})\s+(\d+)\s+"([^"]*)"\s+"([^"]*)"'
+ACCESS_LINE = _CLIENT + r"\[" + _TIME + r"\]" + _REQUEST + r"\s*\z"
 TIMED_ACCESS_LINE = (
-    r'^(\S+) (\S+) (\S+) \[\[([^\]]+)\]\] "(\S+) (\S+) (\S+)" (\d+) (\d+) "([^"]*)" "([^"]*)"'
-    r"(?: request_time_us=(\d+) request_time_s=(\d+))?\z"
+    _CLIENT + r"\[\[" + _TIME + r"\]\]" + _REQUEST + r"(?:\s+request_time_us=(\d+)\s+request_time_s=(\d+))?\s*\z"
 )
 
 WORKER_FIELDS = ("timestamp", "levelname", "worker", "message")
@@ -66,54 +67,37 @@ def deployment(name_col: str = "resource") -> Column:
     return map_get(name_col, "k8s.deployment.name")
 
 
-def captures(text: Column, pattern: str, names: Sequence[str], when: Column | None = None) -> list[Column]:
-    """One column per capture group of `pattern`, NULL when `text` does not match (or
-    `when` is false).  An optional group that did not take part reads as NULL."""
-    ok = text.rlike(pattern)
-    if when is not None:
-        ok = ok & when
-    return [
-        F.when(ok, F.nullif(F.regexp_extract(text, pattern, i + 1), F.lit("")) if optional else F.regexp_extract(text, pattern, i + 1)).alias(n)
-        for i, (n, optional) in enumerate(names)
-    ]
+# No captured field but a last one holds a double quote followed by a space.
+_GAP = '" '
 
 
-def _fields(names: Sequence[str], optional: Sequence[str] = ()) -> list[tuple[str, bool]]:
-    return [(n, n in optional) for n in names]
+def line_fields(body: Column, pattern: str, names: Sequence[str]) -> Column:
+    """Captured texts of a line, in the order of `names` (NULL when it does not match)."""
+    return captured(body, pattern, range(1, len(names) + 1), _GAP)
 
 
-def access_fields(body: Column, timed: bool = False, when: Column | None = None) -> list[Column]:
-    """The access-log fields of `body` (11, or 13 with the timing tail for `timed`)."""
-    gate = body.rlike(ACCESS_GATE)
-    cond = gate if when is None else gate & when
-    if timed:
-        return captures(body, TIMED_ACCESS_LINE, _fields(TIMED_FIELDS, ("request_time_us", "request_time_s")), cond)
-    return captures(body, ACCESS_LINE, _fields(ACCESS_FIELDS), cond)
+def _parsed(rows: DataFrame, pattern: str, names: Sequence[str], keep: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """One column per captured field of `body`; an optional field that is missing is NULL."""
+    found = rows.select("record_id", *keep, line_fields(F.col("body"), pattern, names).alias("_fields"))
+    fields = {n: F.get("_fields", F.lit(i)) for i, n in enumerate(names)}
+    return found.select("record_id", *keep, *[(F.nullif(c, F.lit("")) if n in optional else c).alias(n) for n, c in fields.items()])
 
 
 def parse_access_logs(logs: DataFrame, service: str = "web-admin", keep: Sequence[str] = ()) -> DataFrame:
     """Admin access lines to eleven request fields (NULL when the line is not one); columns
     named in `keep` stay."""
-    rows = logs.where(deployment() == F.lit(service))
-    return rows.select("record_id", *keep, *access_fields(F.col("body")))
+    return _parsed(logs.where(deployment() == F.lit(service)), ACCESS_LINE, ACCESS_FIELDS, keep)
 
 
 def parse_timed_access_logs(logs: DataFrame, service: str = "web-api", keep: Sequence[str] = ()) -> DataFrame:
     """API access lines with a double-bracketed time and optional timing fields; columns
     named in `keep` stay."""
-    rows = logs.where(deployment() == F.lit(service))
-    return rows.select("record_id", *keep, *access_fields(F.col("body"), timed=True))
-
-
-def worker_fields(body: Column, when: Column | None = None) -> list[Column]:
-    """Time, level, worker and message of a task-worker line (NULL when it is not one)."""
-    return captures(body, WORKER_LINE, _fields(WORKER_FIELDS), when)
+    return _parsed(logs.where(deployment() == F.lit(service)), TIMED_ACCESS_LINE, TIMED_FIELDS, keep, TIMING)
 
 
 def parse_worker_logs(logs: DataFrame, service_contains: str = "worker") -> DataFrame:
     """Task-worker records to time, level, worker and message, tracebacks included."""
-    rows = logs.where(deployment().contains(service_contains))
-    return rows.select("record_id", *worker_fields(F.col("body")))
+    return _parsed(logs.where(deployment().contains(service_contains)), WORKER_LINE, WORKER_FIELDS, ())
 
 
 def request_details(body: Column) -> list[Column]:
@@ -131,28 +115,12 @@ def extract_request_details(logs: DataFrame, service: str = "web-admin") -> Data
     return rows.select("record_id", *request_details(F.col("body")))
 
 
-def json_object_fields(body: Column) -> Column:
-    """Top-level fields of a JSON-object body as a string map (NULL when the body is not a
-    JSON object).  Repeated keys keep their last value; JSON nulls are dropped; nested
-    values stay JSON text."""
-    entries = F.map_entries(json_object(body, "map<string,string>"))
-    last_wins = F.filter(
-        entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])
-    )
-    kept = F.filter(last_wins, lambda e: e["value"].isNotNull())
-    return F.when(body.startswith("{") & entries.isNotNull(), F.map_from_entries(kept))
-
-
 def parse_json_logs(logs: DataFrame, services: Sequence[str] = ("web-api", "web-admin")) -> DataFrame:
-    """Merge top-level fields of JSON-object bodies into `attributes` (body wins)."""
-    rows = logs.where(deployment().isin(list(services)))
-    return rows.select("record_id", merge_json_body(F.col("attributes"), F.col("body")).alias("attributes"))
-
-
-def merge_json_body(attributes: Column, body: Column) -> Column:
-    """`attributes` with the body's top-level JSON fields merged in (body wins)."""
-    fields = json_object_fields(body)
-    return F.when(fields.isNotNull(), upsert_map(attributes, fields)).otherwise(attributes)
+    """Merge top-level fields of JSON-object bodies into `attributes` (body wins); attributes
+    of other records stay as they are."""
+    rows = logs.where(deployment().isin(list(services))).select("record_id", "attributes", json_body().alias("_found"))
+    merged = F.when(F.col("_found").isNull(), F.col("attributes")).otherwise(upsert_map("attributes", "_found"))
+    return rows.select("record_id", merged.alias("attributes"))
 
 
 def workload_source(resource: Column, attributes: Column) -> Column:
@@ -178,50 +146,37 @@ def security_events(logs: DataFrame, minimum: str = "warning", levels: Sequence[
     )
 
 
-def _fields_map(cols: Sequence[Column], names: Sequence[str]) -> Column:
-    """A map of the non-NULL fields among `cols`."""
-    pairs = F.array(*[F.struct(F.lit(n).alias("key"), c.alias("value")) for n, c in zip(names, cols)])
-    return F.map_from_entries(F.filter(pairs, lambda e: e["value"].isNotNull()))
+def _named(fields: Column, names: Sequence[str], optional: Sequence[str] = ()) -> Column:
+    """Captured texts as a map, without optional fields that are missing."""
+    found = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), fields)
+    return F.map_filter(found, lambda k, v: (v != "") | ~k.isin(list(optional))) if optional else found
 
 
-def normalize_logs(
-    logs: DataFrame,
-    admin: str = "web-admin",
-    api: str = "web-api",
-    worker_contains: str = "worker",
-) -> DataFrame:
-    """Apply the eight parsing pipelines to every record, in order, merging what each
-    captures into `attributes`.  Gates never drop records and `body` never changes.
+def pipeline_rules(admin: str = "web-admin", api: str = "web-api", worker_contains: str = "worker") -> list[LogRule]:
+    """The platform's eight parsing pipelines as rules, in their configured order.
 
     1. admin access lines, 2. admin JSON bodies with request details, 3. API access lines,
     4. API JSON bodies, 5. task-worker lines, 6-8. `source` from the deployment, then
-    statefulset, then daemonset name (the last present wins).
-    """
-    body = F.col("body")
-    dep = deployment()
-    steps = []
-
-    def step(gate: Column, fields: Column):
-        steps.append((gate, fields))
-
-    step((dep == admin) & body.rlike(ACCESS_GATE), _fields_map(access_fields(body), ACCESS_FIELDS))
-    is_json = body.rlike("^\\{")
-    step((dep == admin) & is_json, json_object_fields(body))
-    details = [F.when(c.isNotNull(), c.cast("string")) for c in request_details(body)]
-    step((dep == admin) & is_json, _fields_map(details, list(REQUEST_DETAILS)))
-    step((dep == api) & body.rlike(ACCESS_GATE), _fields_map(access_fields(body, timed=True), TIMED_FIELDS))
-    step((dep == api) & is_json, json_object_fields(body))
-    step(dep.contains(worker_contains), _fields_map(worker_fields(body), WORKER_FIELDS))
-    for key in WORKLOAD_KEYS:
-        value = map_get("resource", key)
-        step(value.isNotNull(), F.create_map(F.lit("source"), value))
-
-    out = logs
-    for gate, fields in steps:
-        # Each step is its own projection so the plan stays small and readable.
-        merged = F.when(F.coalesce(gate, F.lit(False)) & fields.isNotNull(), upsert_map("attributes", fields))
-        out = out.withColumn("attributes", F.coalesce(merged, F.col("attributes")))
-    return out
+    statefulset, then daemonset name (the last present wins)."""
+    body, dep = F.col("body"), deployment()
+    details = F.map_from_arrays(
+        F.array(*[F.lit(n) for n in REQUEST_DETAILS]), F.array(*[c.cast("string") for c in request_details(body)])
+    )
+    return [
+        LogRule(10, _named(line_fields(body, ACCESS_LINE, ACCESS_FIELDS), ACCESS_FIELDS), when=dep == admin),
+        LogRule(20, json_body(), when=dep == admin),
+        LogRule(21, details, gate=r"^\{", when=dep == admin),
+        LogRule(30, _named(line_fields(body, TIMED_ACCESS_LINE, TIMED_FIELDS), TIMED_FIELDS, TIMING), when=dep == api),
+        LogRule(40, json_body(), when=dep == api),
+        LogRule(50, _named(line_fields(body, WORKER_LINE, WORKER_FIELDS), WORKER_FIELDS), when=dep.contains(worker_contains)),
+        *[LogRule(60 + i, copy_field(key, "source")) for i, key in enumerate(WORKLOAD_KEYS)],
+    ]
+
+
+def normalize_logs(logs: DataFrame, rules: Sequence[LogRule] | None = None) -> DataFrame:
+    """Every record with what the parsing pipelines capture merged into `attributes`, `body`
+    unchanged.  `rules` replaces the eight standard pipelines (`pipeline_rules`)."""
+    return apply_rules(logs, pipeline_rules() if rules is None else rules)
 
 
 def ipv4_number(text: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.columns import MICROS, bucket_start, map_get, series_labels, upsert_map
 from logloom.functions.ordered import CHUNK, with_previous
+from logloom.operators.series import or_default
 
 SERIES = ["metric_name", "series"]
 
@@ -225,6 +226,34 @@ def volume_full_forecast(metrics: DataFrame) -> DataFrame:
     return fitted.select(*volume, "available", "capacity", change.alias("daily_change"), left.alias("days_left"))
 
 
+def range_steps(earliest_us: Column, latest_us: Column, range_s: int, step_s: int) -> Column:
+    """Steps `t` (epoch microseconds, multiples of the step) whose trailing range
+    `[t - range, t)` holds both times; NULL when there are none."""
+    step_us, range_us = int(step_s) * MICROS, int(range_s) * MICROS
+    first = latest_us - F.pmod(latest_us, F.lit(step_us)) + F.lit(step_us)
+    last = (earliest_us + F.lit(range_us)) - F.pmod(earliest_us + F.lit(range_us), F.lit(step_us))
+    return F.when(last >= first, F.sequence(first, last, F.lit(step_us)))
+
+
+def rates_at_steps(pairs: DataFrame, increases: DataFrame, keys: Sequence[str], range_s: int, step_s: int) -> DataFrame:
+    """Rate over the trailing range at each step `t_us`, summed by `category`.
+
+    `pairs` are consecutive counter samples (`keys`, `category`, `prev_us`, `ts_us`, `delta`,
+    `elapsed`); a series' rate is its summed delta over the summed elapsed time.  `increases`
+    are samples of delta temporality (`category`, `ts_us`, `value`), each once; their rate
+    is the summed value over the range."""
+    used = pairs.select(*keys, "category", "delta", "elapsed", F.explode(range_steps(F.col("prev_us"), F.col("ts_us"), range_s, step_s)).alias("t_us"))
+    counted = (
+        used.groupBy(*keys, "category", "t_us")
+        .agg(F.sum("delta").alias("_d"), F.sum("elapsed").alias("_e"))
+        .where(F.col("_e") > 0)
+        .select("category", "t_us", (F.col("_d") / F.col("_e")).alias("value"))
+    )
+    at = F.explode(range_steps(F.col("ts_us"), F.col("ts_us"), range_s, step_s))
+    sent = increases.select("category", at.alias("t_us"), (F.col("value") / F.lit(float(range_s))).alias("value"))
+    return counted.unionByName(sent).groupBy("t_us", "category").agg(F.sum("value").alias("value"))
+
+
 def trailing_rate(
     metrics: DataFrame,
     metric: str = "task_failures_total",
@@ -235,28 +264,15 @@ def trailing_rate(
 ) -> DataFrame:
     """Rate over a trailing range at each step `t`, summed by a label.
 
-    Like a range-vector rate, it reads every series as a counter, whatever its temporality.
-
-    A pair (prev, cur) is used at every step `t` with `t - range <= prev` and `cur < t`, so
-    each pair feeds at most `range / step` steps.  With `zero_fill`, a zero row with a NULL
-    category is added at each step of the sample span that has no NULL-category row.
+    Each pair of samples, and each sample of delta temporality, feeds at most `range / step`
+    steps.  With `zero_fill`, a zero row with a NULL category is added at each step of the
+    sample span that has no NULL-category row.
     """
     samples = select_samples(metrics, [metric], groups={"category": label})
-    pairs = counter_pairs(samples, step_s, ["category"], cumulative_only=False)
     step_us = int(step_s) * MICROS
-    cur = F.unix_micros("ts")
-    prev = F.unix_micros("prev_ts")
-    first_t = cur - F.pmod(cur, F.lit(step_us)) + F.lit(step_us)
-    last_t = (prev + F.lit(int(range_s) * MICROS)) - F.pmod(prev + F.lit(int(range_s) * MICROS), F.lit(step_us))
-    exploded = pairs.where(last_t >= first_t).withColumn(
-        "t_us", F.explode(F.sequence(first_t, last_t, F.lit(step_us)))
-    )
-    per_series = (
-        exploded.groupBy(*SERIES, "category", "t_us")
-        .agg(F.sum("delta").alias("_d"), F.sum("elapsed").alias("_e"))
-        .where(F.col("_e") > 0)
-        .select("category", "t_us", (F.col("_d") / F.col("_e")).alias("value"))
-    )
+    pairs = counter_pairs(samples, step_s, ["category"]).withColumns({"ts_us": F.unix_micros("ts"), "prev_us": F.unix_micros("prev_ts")})
+    increases = samples.where(F.col("temporality") == "delta").select(*SERIES, "category", F.unix_micros("ts").alias("ts_us"), "value").distinct()
+    rates = rates_at_steps(pairs, increases, SERIES, range_s, step_s)
     # The step range is two numbers (first step after the earliest sample, first step
     # after the latest), read once; steps outside it are dropped with a plain filter.
     extent = samples.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
@@ -264,21 +280,9 @@ def trailing_rate(
         return samples.sparkSession.createDataFrame([], "t timestamp, error_category string, value double")
     lo = extent["lo"] - extent["lo"] % step_us + step_us
     hi = extent["hi"] - extent["hi"] % step_us + step_us
-    summed = (
-        per_series.where((F.col("t_us") >= F.lit(lo)) & (F.col("t_us") <= F.lit(hi)))
-        .groupBy("t_us", "category")
-        .agg(F.sum("value").alias("value"))
-    )
-    if zero_fill:
-        grid = samples.sparkSession.range(lo, hi + 1, step_us).select(F.col("id").alias("t_us"))
-        have_null = summed.where(F.col("category").isNull()).select("t_us")
-        zeros = grid.join(have_null, "t_us", "left_anti").select(
-            "t_us", F.lit(None).cast("string").alias("category"), F.lit(0.0).alias("value")
-        )
-        summed = summed.unionByName(zeros)
-    return summed.select(
-        F.timestamp_micros("t_us").alias("t"), F.col("category").alias("error_category"), "value"
-    )
+    summed = rates.where((F.col("t_us") >= F.lit(lo)) & (F.col("t_us") <= F.lit(hi)))
+    out = summed.select(F.timestamp_micros("t_us").alias("t"), F.col("category").alias("error_category"), "value")
+    return or_default(out, "t", "error_category", lo, hi, step_s) if zero_fill else out
 
 
 def label_values(

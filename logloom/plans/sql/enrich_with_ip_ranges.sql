@@ -1,13 +1,11 @@
 -- Country and city of IPv4 access-log clients (admin and API formats) by range lookup.
 WITH p AS (
-    SELECT record_id, regexp_extract(body, '^(\S+) ', 1) AS client_ip
+    SELECT record_id, regexp_extract(body, '^(\S+)\s', 1) AS client_ip
     FROM log_records
     WHERE (resource['k8s.deployment.name'] = 'web-admin'
-           AND regexp_matches(body, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3} - -')
-           AND regexp_matches(body, '^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" (\d+) (\d+) "([^"]*)" "([^"]*)"\z'))
+           AND regexp_matches(body, '^(\d{1,3}(?:\.\d{1,3}){3})\s+(-)\s+(-)\s+\[(\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]\s+"([A-Z]+)\s+(\S+)\s+HTTP/(\d\.\d)"\s+(\d{3})\s+(\d+)\s+"([^"]*)"\s+"([^"]*)"\s*\z'))
        OR (resource['k8s.deployment.name'] = 'web-api'
-           AND regexp_matches(body, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3} - -')
-           AND regexp_matches(body, '^(\S+) (\S+) (\S+) \[\[([^\]]+)\]\] "(\S+) (\S+) (\S+)" (\d+) (\d+) "([^"]*)" "([^"]*)"( request_time_us=(\d+) request_time_s=(\d+))?\z'))
+           AND regexp_matches(body, '^(\d{1,3}(?:\.\d{1,3}){3})\s+(-)\s+(-)\s+\[\[(\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]\]\s+"([A-Z]+)\s+(\S+)\s+HTTP/(\d\.\d)"\s+(\d{3})\s+(\d+)\s+"([^"]*)"\s+"([^"]*)"(\s+request_time_us=(\d+)\s+request_time_s=(\d+))?\s*\z'))
 ),
 o AS (
     SELECT record_id, client_ip, string_split(client_ip, '.') AS parts FROM p

@@ -1,13 +1,12 @@
--- Admin access lines to eleven fields; NULLs unless the IPv4 gate and the whole-line pattern hold.
+-- Admin access lines to eleven fields; NULLs unless the whole line matches.
 WITH r AS (
     SELECT record_id, body,
-           regexp_matches(body, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3} - -')
-           AND regexp_matches(body, '^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" (\d+) (\d+) "([^"]*)" "([^"]*)"\z') AS ok
+           regexp_matches(body, '^(\d{1,3}(?:\.\d{1,3}){3})\s+(-)\s+(-)\s+\[(\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]\s+"([A-Z]+)\s+(\S+)\s+HTTP/(\d\.\d)"\s+(\d{3})\s+(\d+)\s+"([^"]*)"\s+"([^"]*)"\s*\z') AS ok
     FROM log_records WHERE resource['k8s.deployment.name'] = 'web-admin'
 ),
 x AS (
     SELECT record_id, ok,
-           regexp_extract(body, '^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" (\d+) (\d+) "([^"]*)" "([^"]*)"\z',
+           regexp_extract(body, '^(\d{1,3}(?:\.\d{1,3}){3})\s+(-)\s+(-)\s+\[(\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]\s+"([A-Z]+)\s+(\S+)\s+HTTP/(\d\.\d)"\s+(\d{3})\s+(\d+)\s+"([^"]*)"\s+"([^"]*)"\s*\z',
                           ['client_ip', 'ident', 'auth_user', 'timestamp', 'method', 'request_uri', 'http_version',
                            'status', 'bytes', 'referer', 'user_agent']) AS f
     FROM r

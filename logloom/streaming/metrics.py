@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logloom.functions.columns import MICROS, bucket_start, map_get, series_labels
-from logloom.operators.metrics import SERIES, counter_pairs, gauge_space_aggregate
+from logloom.operators.metrics import SERIES, counter_pairs, gauge_space_aggregate, rates_at_steps
 from logloom.operators.series import null_safe_join
 from logloom.streaming.runner import FILES_PER_BATCH, WATERMARK, StreamJob, read_sink, start, table_stream
 
@@ -51,19 +51,18 @@ def _sample_rows(samples: DataFrame, metric: str, label: str | None) -> DataFram
     )
 
 
-def _pair_function(cumulative_only: bool):
-    """State function: consecutive pairs of one series across micro-batches."""
+def _pair_function():
+    """State function: consecutive pairs of one series across micro-batches.  Samples of delta
+    temporality are passed on as they are."""
 
     def pairs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         metric_name, series, category = key
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_us", "seq"], kind="stable")
-        out = []
-        if cumulative_only:
-            deltas = rows[rows["temporality"] == "delta"].drop_duplicates(["ts_us", "value"])
-            for r in deltas.itertuples(index=False):
-                out.append(("delta", r.ts_us, r.seq, None, None, None, float(r.value)))
-            rows = rows[rows["temporality"] != "delta"]
-        rows = rows.drop_duplicates(["ts_us", "value"])
+        out = [("seen", int(rows["ts_us"].max()), 0, None, None, None, None)]
+        deltas = rows[rows["temporality"] == "delta"].drop_duplicates(["ts_us", "value"])
+        for r in deltas.itertuples(index=False):
+            out.append(("delta", r.ts_us, r.seq, None, None, None, float(r.value)))
+        rows = rows[rows["temporality"] != "delta"].drop_duplicates(["ts_us", "value"])
         before = last = state.get if state.exists else None
         for r in rows.itertuples(index=False):
             if before is not None and r.ts_us <= before[0]:
@@ -78,12 +77,8 @@ def _pair_function(cumulative_only: bool):
                 delta = r.value if r.value < prev_value else r.value - prev_value
                 out.append(("pair", r.ts_us, r.seq, prev_us, float(delta), (r.ts_us - prev_us) / MICROS, float(r.value)))
             last = (int(r.ts_us), int(r.seq), float(r.value))
-        if len(rows):
-            out.append(("seen", int(rows["ts_us"].max()), 0, None, None, None, None))
         if last is not None:
             state.update(last)
-        if not out:
-            return
         frame = pd.DataFrame(out, columns=["kind", "ts_us", "seq", "prev_us", "delta", "elapsed", "value"])
         frame.insert(0, "category", category)
         frame.insert(0, "series", series)
@@ -94,7 +89,7 @@ def _pair_function(cumulative_only: bool):
 
 
 def _pairs(
-    spark: SparkSession, samples_path: str, name: str, metric: str, label: str | None, cumulative_only: bool, files_per_batch: int
+    spark: SparkSession, samples_path: str, name: str, metric: str, label: str | None, files_per_batch: int
 ) -> DataFrame:
     """Bring the pairs table up to date with the samples and return it: each series' first
     sample, pairs of consecutive ones, late samples, samples of delta temporality and the
@@ -102,7 +97,7 @@ def _pairs(
     job = StreamJob(spark, name, samples_path)
     rows = _sample_rows(table_stream(spark, samples_path, files_per_batch), metric, label)
     pairs = rows.groupBy("metric_name", "series", "category").applyInPandasWithState(
-        _pair_function(cumulative_only), PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
+        _pair_function(), PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
     )
     start(pairs, job.path("sample_pairs"), job.checkpoint("sample_pairs")).awaitTermination()
     return read_sink(spark, job.path("sample_pairs"), PAIR_SCHEMA)
@@ -122,18 +117,22 @@ def _consecutive(stored: DataFrame, step_s: int) -> DataFrame:
     return null_safe_join(pairs, late, keys, "left_anti").unionByName(anew.select(*columns))
 
 
+def _increases(stored: DataFrame) -> DataFrame:
+    """Samples of delta temporality; one sent again in a later batch is stored twice."""
+    return stored.where("kind = 'delta'").select("metric_name", "series", "category", "ts_us", "value").distinct()
+
+
 def stream_counter_rate(
     spark: SparkSession, samples_path: str, metric: str = "web_requests_total", step_s: int = 60, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per-second increase of every series of `metric` per bucket, as a resumable stream.
 
     Processes what the table holds now; later runs go on where this one ended."""
-    pairs = _pairs(spark, samples_path, f"counter_rate-{metric}", metric, None, True, files_per_batch)
+    pairs = _pairs(spark, samples_path, f"counter_rate-{metric}", metric, None, files_per_batch)
     keys = ["metric_name", "series", bucket_start(F.timestamp_micros("ts_us"), step_s).alias("bucket")]
     increase, elapsed = F.sum("delta"), F.sum("elapsed")
     counted = _consecutive(pairs, step_s).groupBy(*keys).agg((increase / F.nullif(elapsed, F.lit(0.0))).alias("rate"))
-    # A sample sent again in a later batch is there twice.
-    sent = pairs.where("kind = 'delta'").select("metric_name", "series", "ts_us", "value").distinct()
+    sent = _increases(pairs)
     rates = counted.where("rate is not null").unionByName(sent.groupBy(*keys).agg((F.sum("value") / F.lit(float(step_s))).alias("rate")))
     labels = F.map_from_entries(F.from_json("series", "array<struct<key:string,value:string>>"))
     return rates.select("metric_name", labels.alias("labels"), "bucket", "rate")
@@ -150,24 +149,12 @@ def stream_trailing_rate(
 ) -> DataFrame:
     """Rate over a trailing range at each step, summed by `label`, as a resumable stream.
 
-    Each pair feeds the steps `t` with `t - range <= prev` and `cur < t`; steps after the
-    first one following the latest sample are not reported."""
-    pairs = _pairs(spark, samples_path, f"trailing_rate-{metric}-{label}", metric, label, False, files_per_batch)
-    step_us, range_us = step_s * MICROS, range_s * MICROS
-    cur, prev = F.col("ts_us"), F.col("prev_us")
-    first_t = cur - F.pmod(cur, F.lit(step_us)) + F.lit(step_us)
-    last_t = (prev + F.lit(range_us)) - F.pmod(prev + F.lit(range_us), F.lit(step_us))
-    latest = pairs.where("kind = 'seen'").agg(F.max("ts_us")).first()[0] or 0
-    steps = F.explode(F.sequence(first_t, last_t, F.lit(step_us)))
-    used = _consecutive(pairs, step_s).where(last_t >= first_t).select("series", "category", "delta", "elapsed", steps.alias("t_us"))
-    per_series = (
-        used.where(F.col("t_us") <= latest - latest % step_us + step_us)
-        .groupBy("t_us", "series", "category")
-        .agg(F.sum("delta").alias("_d"), F.sum("elapsed").alias("_e"))
-        .where(F.col("_e") > 0)
-    )
-    summed = per_series.groupBy("t_us", "category").agg(F.sum(F.col("_d") / F.col("_e")).alias("value"))
-    return summed.select(F.timestamp_micros("t_us").alias("t"), F.col("category").alias("error_category"), "value")
+    Steps after the first one following the latest sample are not reported."""
+    stored = _pairs(spark, samples_path, f"trailing_rate-{metric}-{label}", metric, label, files_per_batch)
+    latest = stored.where("kind = 'seen'").agg(F.max("ts_us")).first()[0] or 0
+    rates = rates_at_steps(_consecutive(stored, step_s), _increases(stored), SERIES, range_s, step_s)
+    rates = rates.where(F.col("t_us") <= latest - latest % (step_s * MICROS) + step_s * MICROS)
+    return rates.select(F.timestamp_micros("t_us").alias("t"), F.col("category").alias("error_category"), "value")
 
 
 ROLLUP_SCHEMA = "bucket timestamp, group_value string, value double"

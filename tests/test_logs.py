@@ -33,19 +33,35 @@ def test_access_log_gate_and_fields(spark):
     out = {r.record_id: r for r in L.parse_access_logs(_records(spark, rows)).collect()}
     assert set(out) == {1, 2, 3, 4}
     first = out[1]
-    assert (first.client_ip, first.method, first.request_uri, first.http_version) == ("10.1.2.3", "GET", "/a?b=1", "HTTP/1.1")
+    assert (first.client_ip, first.method, first.request_uri, first.http_version) == ("10.1.2.3", "GET", "/a?b=1", "1.1")
     assert (first.status, first.bytes, first.user_agent, first.timestamp) == ("200", "512", "ua x", "06/Mar/2026:02:04:37 +0000")
     for rid in (2, 3, 4):
         assert all(v is None for k, v in out[rid].asDict().items() if k != "record_id")
 
 
+def test_each_part_of_an_access_line_has_its_form(spark):
+    # Made-up access log lines for the test: one that counts, and one change each that does not.
+    line = '10.1.2.3 - - [06/Mar/2026:02:04:37 +0000] "GET /a"b HTTP/1.0" 200 5 " ref" "ua \\" '
+    spaced = '10.1.2.3   -\t- [06/Mar/2026:02:04:37 +0000]  "GET   /a"b  HTTP/1.0"  200 5  " ref"  "ua \\"'
+    changes = [
+        ("10.1.2.3", "1010.1.2.3"), ("10.1.2.3", "10.1.2"), ("- -", "x -"), ("- -", "- x"), ("06/Mar", "6/Mar"), ("+0000", "UTC"),
+        ("GET", "get"), ("/a", "/a /b"), ("HTTP/1.0", "HTTP/10"), ("HTTP/1.0", "1.0"), ("200", "2000"), ("200 5", "200 -"), ('"ua', '"u"a'),
+        ("10.1", " 10.1"), ('\\" ', '\\" x'),
+    ]
+    wrong = [line.replace(a, b, 1) for a, b in changes]
+    assert line not in wrong
+    out = L.parse_access_logs(_records(spark, [admin(t, i) for i, t in enumerate([line, spaced, *wrong])])).orderBy("record_id").collect()
+    want = ("10.1.2.3", "-", "-", "06/Mar/2026:02:04:37 +0000", "GET", '/a"b', "1.0", "200", "5", " ref", "ua \\")
+    assert [tuple(r)[1:] for r in out] == [want, want] + [(None,) * 11] * len(wrong)
+
+
 def test_timed_access_log_optional_tail(spark):
     line = '10.1.2.3 - - [[06/Mar/2026:02:04:37 +0000]] "GET /a HTTP/1.1" 201 7 "-" "ua"'
     rows = [api(line, 1), api(line + " request_time_us=123 request_time_s=0", 2), api(line + " request_time_us=1", 3)]
     out = {r.record_id: r for r in L.parse_timed_access_logs(_records(spark, rows)).collect()}
     assert out[1].status == "201" and out[1].request_time_us is None and out[1].request_time_s is None
     assert (out[2].request_time_us, out[2].request_time_s) == ("123", "0")
-    assert out[3].client_ip is None
+    assert out[3].client_ip is None and out[3].request_time_us is None
 
 
 def test_json_merge_rules(spark):

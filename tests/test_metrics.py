@@ -99,6 +99,19 @@ def test_trailing_rate_matches_brute_force(spark):
         assert math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-12), k
 
 
+def test_trailing_rate_of_delta_samples_is_their_sum(spark):
+    labels = {"error_category": "db"}
+    rows = [
+        (1, at(10), "f", labels, 30.0, "delta"), (2, at(10), "f", labels, 30.0, "delta"), (3, at(120), "f", labels, 60.0, "delta"),
+        (4, at(0), "f", labels, 0.0, None), (5, at(60), "f", labels, 6.0, None), (6, at(200), "f", {}, 3.0, "delta"),
+    ]
+    got = {(int((r.t - T0).total_seconds()), r.error_category): r.value for r in M.trailing_rate(spark.createDataFrame(rows, SAMPLES), "f", 300, 60).collect()}
+    # the counter's only pair lies in the ranges of 120 to 300 s; the first sample is sent twice
+    want = {60: 0.1, 120: 0.1 + 0.1, 180: 0.3 + 0.1, 240: 0.3 + 0.1}
+    assert {t: pytest.approx(v) for t, v in want.items()} == {t: v for (t, c), v in got.items() if c == "db"}
+    assert {t: v for (t, c), v in got.items() if c is None} == {60: 0.0, 120: 0.0, 180: 0.0, 240: pytest.approx(0.01)}
+
+
 def test_or_default_adds_missing_zero_rows(spark):
     from logloom.operators.series import or_default
 

@@ -13,7 +13,7 @@ from logloom.operators import filters, statistics
 
 def test_only_one_json_object_counts(spark):
     good = ['{"a": 1}', '\n {"a": "1"} ', "{}"]
-    bad = ["{'a': 'b'}", '{"a":1} junk', '{"a": NaN}', '{"a":1},{"a":2}', "[1]", "", None, '{"a":']
+    bad = ["{'a': 'b'}", '{"a":1} junk', '{"a": NaN}', '{"a":1},{"a":2}', "[1]", "", None, '{"a":1}]', '{"a":1}] junk', '{"a":1}}', '{"a":1}} junk', '{"a":1},"x":2', '{"a":']
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
     parsed = [r[0] for r in df.select(json_object("t", "map<string,string>")).collect()]
     assert parsed == [{"a": "1"}, {"a": "1"}, {}] + [None] * len(bad)
