@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructField, StructType, TimestampType
 
 MICROS = 1_000_000
 DAY_US = 86_400 * MICROS
@@ -70,6 +71,18 @@ def series_labels(labels: str | Column = "labels") -> Column:
     return F.array_sort(F.map_entries(or_empty(labels)))
 
 
+def record_digest(schema: StructType, but: str) -> Column:
+    """SHA-256 of a record's columns without `but`: equal for records that agree in all of them
+    (NULL equals NULL, the order of map keys does not matter)."""
+
+    def text(f: StructField) -> Column:
+        if isinstance(f.dataType, MapType):
+            return F.array_sort(F.map_entries(f.name))
+        return F.unix_micros(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
+
+    return F.sha2(F.to_json(F.struct(*[text(f).alias(f.name) for f in schema.fields if f.name != but])), 256)
+
+
 # Digits with an optional sign, fraction and exponent.
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 

@@ -7,6 +7,7 @@ a fresh scratch folder, which is then registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -30,9 +31,17 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a stored table under the output folder."""
-    return os.path.join(output_root(spark), "tables", name)
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of a stored table under the output folder; one that is added to run by run has
+    a location for each `source`."""
+    of_source = "-" + hashlib.sha1(source.encode()).hexdigest()[:12] if source is not None else ""
+    return os.path.join(output_root(spark), "tables", name + of_source)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True where the store of `path` holds a file or folder of that name."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -9,13 +9,15 @@ bound and bad text never fails a job.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from logloom.functions.columns import map_get, upsert_map, utc_date, utc_instant
+from logloom.functions.columns import finite_number, map_get, utc_date, utc_instant
 
 # Query field names that resolve to stored columns.
 COLUMN_ALIASES = {
@@ -59,38 +61,53 @@ def select_fields(df: DataFrame, fields: Mapping[str, Field | str]) -> DataFrame
 @dataclass(frozen=True)
 class Condition:
     """`field op value` with op one of '=', '!=', '>', '>=', '<', '<=', 'in', 'contains',
-    'regex', 'exists'."""
+    'regex', 'glob' (`*` stands for any text, as in `dataplane.systemd.*`), 'exists'."""
 
     field: Field | str
     op: str
     value: object = None
 
 
+def _number(df: DataFrame, f: Field) -> Column:
+    """A field as a number; NULL for text that is none.  Number columns stay as they are, so
+    that comparisons reach the scan."""
+    name = COLUMN_ALIASES.get(f.key, f.key)
+    is_column = f.context == "column" or (f.context is None and name in df.columns)
+    if f.type or is_column and isinstance(df.schema[name].dataType, NumericType):
+        return field(df, f)
+    return finite_number(field(df, f).cast("string"))
+
+
 def condition(df: DataFrame, c: Condition) -> Column:
-    """Boolean column for one condition; NULL comparisons count as false."""
+    """Boolean column for one condition; not true where the field is absent.
+
+    Order comparisons, and comparisons with a number, are numeric; all others compare text
+    exactly."""
     f = Field(c.field) if isinstance(c.field, str) else c.field
     col = field(df, f)
     if c.op == "exists":
         return col.isNotNull()
     if c.op == "contains":
-        test = col.contains(str(c.value))
-    elif c.op == "regex":
-        test = col.rlike(str(c.value))
-    elif c.op == "in":
-        test = col.isin(list(c.value))
+        return col.cast("string").contains(str(c.value))
+    if c.op == "regex":
+        return col.cast("string").rlike(str(c.value))
+    if c.op == "glob":
+        return col.cast("string").rlike("^" + "(?s:.*)".join(re.escape(part) for part in str(c.value).split("*")) + r"\z")
+    if c.op == "in":
+        return col.isin(list(c.value))
+    if c.op in (">", ">=", "<", "<=") or isinstance(c.value, (int, float)) and not isinstance(c.value, bool):
+        text = str(c.value).strip()
+        left, right = _number(df, f), F.lit(int(text) if text.lstrip("+-").isdigit() else float(text))
     else:
-        numeric = isinstance(c.value, (int, float)) and not isinstance(c.value, bool) or c.op in (">", ">=", "<", "<=")
-        left = col.try_cast("double") if numeric else col.cast("string") if not isinstance(c.value, bool) else col
-        right = F.lit(c.value).try_cast("double") if numeric else F.lit(c.value)
-        test = {
-            "=": left == right,
-            "!=": left != right,
-            ">": left > right,
-            ">=": left >= right,
-            "<": left < right,
-            "<=": left <= right,
-        }[c.op]
-    return F.coalesce(test, F.lit(False))
+        left, right = (col, F.lit(c.value)) if isinstance(c.value, bool) else (col.cast("string"), F.lit(c.value))
+    return {
+        "=": left == right,
+        "!=": left != right,
+        ">": left > right,
+        ">=": left >= right,
+        "<": left < right,
+        "<=": left <= right,
+    }[c.op]
 
 
 def filter_compare(df: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
@@ -101,21 +118,6 @@ def filter_compare(df: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
     return out
 
 
-def filter_text(df: DataFrame, f: Field | str, contains: str | None = None, regex: str | None = None) -> DataFrame:
-    """Rows whose field contains a substring and/or matches a pattern."""
-    conds = []
-    if contains is not None:
-        conds.append(Condition(f, "contains", contains))
-    if regex is not None:
-        conds.append(Condition(f, "regex", regex))
-    return filter_compare(df, conds)
-
-
-def filter_exists(df: DataFrame, f: Field | str) -> DataFrame:
-    """Rows where the field is present."""
-    return filter_compare(df, [Condition(f, "exists")])
-
-
 def filter_scope(
     df: DataFrame, selections: Mapping[str, str | Sequence[str] | None], labels_col: str = "labels"
 ) -> DataFrame:
@@ -148,48 +150,7 @@ def filter_time_range(df: DataFrame, start: str | None = None, end: str | None =
     return out
 
 
-def match_tag(df: DataFrame, pattern: str, tag_col: str = "tag") -> DataFrame:
-    """Rows whose tag matches a glob with `*` wildcards (`dataplane.systemd.*`)."""
-    like = pattern.replace("%", "\\%").replace("_", "\\_").replace("*", "%")
-    return df.where(F.col(tag_col).like(like))
-
-
-def extract_fields(
-    logs: DataFrame, pattern: str, names: Sequence[str], source: str = "body", when: Column | None = None
-) -> DataFrame:
-    """Merge the capture groups of `pattern` (numbered, named by `names`) into
-    `attributes` where `source` matches and `when` holds; other rows pass unchanged."""
-    text = F.col(source)
-    ok = text.rlike(pattern)
-    if when is not None:
-        ok = ok & when
-    pairs = F.array(*[F.struct(F.lit(n).alias("key"), F.regexp_extract(text, pattern, i + 1).alias("value")) for i, n in enumerate(names)])
-    captured = F.map_from_entries(pairs)
-    return logs.withColumn("attributes", F.when(F.coalesce(ok, F.lit(False)), upsert_map("attributes", captured)).otherwise(F.col("attributes")))
-
-
-def nest_json_body(logs: DataFrame, key: str = "log_processed") -> DataFrame:
-    """Parse a JSON-object body into a map column `key` (NULL when not an object); other
-    fields are untouched."""
-    return logs.withColumn(key, F.when(F.col("body").startswith("{"), F.from_json("body", "map<string,string>")))
-
-
-def upsert_resource(df: DataFrame, key: str, value: str | Column) -> DataFrame:
-    """Set one resource attribute on every row (replacing an existing value)."""
-    v = value if isinstance(value, Column) else F.lit(value)
-    return df.withColumn("resource", upsert_map("resource", F.create_map(F.lit(key), v)))
-
-
 def reduce_series(series: DataFrame, keys: Sequence[str], how: str = "sum", value_col: str = "value") -> DataFrame:
     """Collapse each series (its `keys`) over all buckets to one `sum` or `avg`."""
     agg = {"sum": F.sum, "avg": F.avg}[how]
     return series.groupBy(*keys).agg(agg(value_col).alias(value_col))
-
-
-def merge_log_sources(flows: Sequence[DataFrame]) -> DataFrame:
-    """Union several log flows (each already transformed) by column name, keeping
-    duplicates; columns a flow lacks are NULL."""
-    out = flows[0]
-    for f in flows[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -46,13 +46,15 @@ def capture(pattern: str, names: Sequence[str], source: str | Column = "body") -
     return F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*groups))
 
 
-def json_body(source: str | Column = "body") -> Column:
-    """Top-level fields of a text that begins with `{` and is a JSON object (else NULL).
+def json_body(source: str | Column = "body", prefix: str = "") -> Column:
+    """Top-level fields of a text that begins with `{` and is a JSON object (else NULL), their
+    names after `prefix`, which can keep them apart from other attributes.
 
     A repeated key keeps its last value, JSON nulls are left out, nested values stay JSON text."""
     text = col(source)
     entries = F.map_entries(json_object(F.when(text.startswith("{"), text), "map<string,string>"))
-    return F.map_filter(map_last_wins(entries), lambda _, v: v.isNotNull())
+    fields = F.map_filter(map_last_wins(entries), lambda _, v: v.isNotNull())
+    return F.transform_keys(fields, lambda k, _: F.concat(F.lit(prefix), k)) if prefix else fields
 
 
 def copy_field(key: str, to: str, source: str | Column = "resource") -> Column:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.columns import utc_date
 from logloom.functions.storage import table_path, write_partitioned
-from logloom.operators import cloud, enrich, events, logs
+from logloom.operators import cloud, enrich, events, failures, logs
+from logloom.operators.rules import LogRule, apply_rules, capture, copy_field
+from logloom.sinks.log_store import LogStore
 from logloom.sources.tables import read_table
 
 
@@ -124,3 +126,31 @@ def run_enrich_with_pods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_requests_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily access-log requests by client country and status class."""
     return enrich.requests_by_country(_records(spark, tables_dir), read_table(spark, tables_dir, "ip_ranges"))
+
+
+def report_rules() -> list[LogRule]:
+    """A team's own rules: request id and duration of function reports, and every record's owner."""
+    return [
+        LogRule(30, copy_field("k8s.deployment.name", "owner")),
+        LogRule(10, capture(r"RequestId: ([0-9a-f]+) Duration: (\d+\.\d+) ms", ("request_id", "duration_ms")), gate="^REPORT "),
+        LogRule(20, copy_field("k8s.namespace.name", "owner")),
+        LogRule(40, copy_field("k8s.cluster.name", "owner"), enabled=False),
+    ]
+
+
+def run_apply_log_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request id and duration of function reports, and the owner of every record, as attributes."""
+    return apply_rules(_records(spark, tables_dir), report_rules()).select("record_id", "attributes")
+
+
+def run_group_worker_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task-worker failures by exception and code location, with first and last occurrence."""
+    return failures.group_worker_errors(_records(spark, tables_dir), "worker")
+
+
+def run_incremental_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the dated log store up to date, one arrival day at a time, and return it."""
+    records = _records(spark, tables_dir)
+    store = LogStore(spark, table_path(spark, "log-store", tables_dir))
+    store.load_new_days(records)
+    return store.read(records.schema).select("record_id", "date", "loaded_on", *records.columns[1:])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from logloom.functions.columns import utc_date
 from logloom.functions.storage import table_path, write_partitioned
-from logloom.operators import traces
+from logloom.operators import requests, traces
 from logloom.operators.filters import Condition, Field
+from logloom.operators.search import search_telemetry
 from logloom.sources.tables import read_table
 
 
@@ -107,3 +108,25 @@ def run_search_failed_requests(spark: SparkSession, tables_dir: str) -> DataFram
         "duration_nano": "durationNano",
     }
     return traces.search_spans(read_table(spark, tables_dir, "spans"), conditions, fields, "2026-03-02", "2026-03-09")
+
+
+def run_request_time_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where request time goes per route: own code, or each kind of call."""
+    return requests.request_time_breakdown(read_table(spark, tables_dir, "spans"))
+
+
+def run_rollout_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures and latency of a service in the hour before and after each rollout."""
+    return requests.rollout_impact(read_table(spark, tables_dir, "log_records"), read_table(spark, tables_dir, "spans"))
+
+
+def run_search_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed API spans of over 0.1 s and workload logs that mention a timeout, in five days."""
+    return search_telemetry(
+        read_table(spark, tables_dir, "log_records"),
+        read_table(spark, tables_dir, "spans"),
+        log_conditions=[Condition("k8s.deployment.name", "exists"), Condition("body", "contains", "timeout")],
+        span_conditions=[Condition("service_name", "=", "web-api"), Condition("has_error", "=", "true"), Condition("duration_nano", ">", "100000000")],
+        start="2026-03-03T00:30:00+05:00",
+        end="2026-03-08T00:00:00Z",
+    )

@@ -22,22 +22,3 @@ def write_telemetry(spark: SparkSession, df: DataFrame, paths: Sequence[str], ts
     write_partitioned(dated, paths[0], ["date"])
     for path in paths[1:]:
         write_partitioned(spark.read.parquet(paths[0]), path, ["date"])
-
-
-def write_telemetry_stream(stream: DataFrame, paths: Sequence[str], checkpoint: str, ts_col: str = "ts"):
-    """Start a streaming fan-out: every micro-batch is appended to each destination,
-    partitioned by date.  Batches are written under their batch id, so a batch replayed
-    after a failure overwrites its own earlier attempt instead of adding rows twice."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = batch if "date" in batch.columns else batch.withColumn("date", utc_date(ts_col))
-        dated = dated.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        for path in paths:
-            (
-                dated.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id", "date")
-                .parquet(path)
-            )
-
-    return stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()

@@ -9,7 +9,7 @@ import pytest
 
 from logloom.operators import filters as FL
 from logloom.sinks.telemetry import write_telemetry
-from logloom.sources.files import read_log_files
+from logloom.sources.files import LogInput, read_log_files
 
 SPANS = "ts timestamp, service_name string, duration_nano long, has_error boolean, attributes map<string,string>, resource map<string,string>"
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -41,8 +41,8 @@ def test_compare_with_text_bounds_and_booleans(spans):
     assert slow.count() == 1
     errors = FL.filter_compare(spans, [FL.Condition("hasError", "=", True)])
     assert errors.count() == 1
-    assert FL.filter_text(spans, "http.route", regex="^/[ab]$").count() == 2
-    assert FL.filter_exists(spans, "http.status_code").count() == 1
+    assert FL.filter_compare(spans, [FL.Condition("http.route", "regex", "^/[ab]$")]).count() == 2
+    assert FL.filter_compare(spans, [FL.Condition("http.status_code", "exists")]).count() == 1
     assert FL.filter_time_range(spans, "2026-03-02T00:00:00", "2026-03-03T00:00:00").count() == 2
 
 
@@ -50,29 +50,35 @@ def test_scope_tags_and_captures(spark):
     m = spark.createDataFrame([({"k8s.cluster.name": "prod-1"},), ({"k8s.cluster.name": "dev"},), (None,)], "labels map<string,string>")
     assert FL.filter_scope(m, {"k8s.cluster.name": ["prod-1", "dev"], "k8s.node.name": None}).count() == 2
     t = spark.createDataFrame([("dataplane.systemd.journal",), ("dataplane.other",), ("host.x",)], "tag string")
-    assert FL.match_tag(t, "dataplane.systemd.*").count() == 1
-    logs = spark.createDataFrame([("user=ann id=7", {"a": "1"}), ("nothing", None)], "body string, attributes map<string,string>")
-    out = FL.extract_fields(logs, r"user=(\w+) id=(\d+)", ["user", "id"]).collect()
-    assert out[0].attributes == {"a": "1", "user": "ann", "id": "7"} and out[1].attributes is None
-
-
-def test_read_log_files_positions_across_blocks(spark, tmp_path):
-    folder = tmp_path / "logs"
-    folder.mkdir()
-    # Made-up log lines for the test.
-    files = {"a.log": [f"line {i} " + "x" * (i % 7) for i in range(500)], "b.log": ["only"], "skip.tmp": ["no"]}
-    for name, lines in files.items():
-        (folder / name).write_text("\n".join(lines) + "\n")
+    assert FL.filter_compare(t, [FL.Condition("tag", "glob", "dataplane.systemd.*")]).count() == 1
+
+
+def test_log_files_are_numbered_across_blocks(spark, tmp_path):
+    # Made-up log files for the test.
+    files = {
+        "h1/var/log/app/a+b %.log": "\n".join(f"line {i} " + "\u00e9" * (i % 7) for i in range(500)) + "\n",
+        "h1/var/log/app/b.log": "\r\n\n two \rstill two\n\nlast",
+        "h2/var/log/app/b.log": "other host\n\n",
+        "h2/var/log/app/skip-1.log": "no\n", "h2/var/log/app/Skip-1.log": "yes\n", "h2/var/log/app/x.log.1": "no\n",
+        "h2/var/log/app/deep/x.log": "no\n", "h2/var/log/app/empty.log": "", "h1/var/log/host": "short\n" + "\u00e9" * 6 + "\nend",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    inputs = [LogInput("/var/log/app/*.log", "app.*", exclude=["skip-*"]), LogInput("/var/log/host", "host", max_line_bytes=11), LogInput("/none", "x")]
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        df = read_log_files(spark, str(folder / "*"), exclude=["*.tmp"], tag_prefix="application", max_line_bytes=12)
-        rows = df.collect()
+        rows = read_log_files(spark, str(tmp_path), inputs).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    got = {(os.path.basename(r.source_id), r.seq): r.line for r in rows}
-    want = {(n, i): l for n, ls in files.items() if n != "skip.tmp" for i, l in enumerate(ls) if len(l.encode()) <= 12}
-    assert got == want
-    assert all(r.tag.startswith("application.") and r.tag.endswith(".log") for r in rows)
+    want = {("h1", "/var/log/host", 1): "short", ("h1", "/var/log/host", 3): "end"}
+    for name in ("h1/var/log/app/a+b %.log", "h1/var/log/app/b.log", "h2/var/log/app/b.log", "h2/var/log/app/Skip-1.log"):
+        lines = files[name].split("\n")
+        lines = lines if lines[-1] else lines[:-1]
+        want |= {(name[:2], name[2:], i + 1): line for i, line in enumerate(lines)}
+    assert {(r.host, r.path, r.line_no): r.line for r in rows} == want and len(rows) == len(want)
+    assert {r.tag for r in rows if r.path.endswith("b.log")} == {"app.var.log.app.b.log"}
+    assert read_log_files(spark, str(tmp_path), inputs[2:]).count() == 0
 
 
 def test_fan_out_writes_same_rows(spark, spans, tmp_path):

@@ -12,9 +12,12 @@ import pytest
 from logloom.operators import containers as C
 from logloom.operators import metrics as M
 from logloom.operators.containers import application_lines
+from logloom.operators.events import event_count_over_time
 from logloom.plans.containers import container_records
 from logloom.streaming import logs as SL
 from logloom.streaming import metrics as SM
+from logloom.streaming.events import EventCounts
+from logloom.streaming.runner import read_batches, start_batches, table_stream
 from tests.oracle import diff, spark_rows
 
 
@@ -150,3 +153,40 @@ def test_delta_sample_sent_again_later_counts_once(spark, tmp_path, fresh_output
         row = (seq, dt.datetime(2026, 3, 2, 10), "web_requests_total", {"a": "b"}, 6.0, "delta")
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(inp)
         assert [r["rate"] for r in SM.stream_counter_rate(spark, inp).collect()] == [0.1]
+
+
+def test_event_counts_take_late_files_and_restarts(spark, data_dir, tmp_path, fresh_output):
+    source = os.path.join(data_dir, "sf0.01", "log_records.parquet")
+    want = event_count_over_time(spark.read.parquet(source))
+    inp = str(tmp_path / "log_records")
+    staged = _split(source, inp, ["observed_ts"], 6)
+    counts = EventCounts(spark, inp)
+    for files in ([5, 0], [3], [1, 2, 4]):  # out of time order, over three finished runs
+        for i in files:
+            _arrive(staged[i], inp)
+        counts = EventCounts(spark, inp)
+        counts.start(files_per_batch=1).awaitTermination()
+    assert diff(spark_rows(counts.read()), spark_rows(want)) == []
+    counts.start().awaitTermination()
+    # a batch that runs again replaces what it had stored
+    again = start_batches(table_stream(spark, inp, 1), str(tmp_path / "again"), str(tmp_path / "c1"), event_count_over_time)
+    again.awaitTermination()
+    start_batches(table_stream(spark, inp, 1), str(tmp_path / "again"), str(tmp_path / "c2"), event_count_over_time).awaitTermination()
+    twice = read_batches(spark, str(tmp_path / "again"), "bucket timestamp, count long").groupBy("bucket").agg({"count": "sum"})
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, want.collect())) == sorted(map(tuple, counts.read().collect()))
+
+
+def test_event_counts_at_an_interval(spark, data_dir, tmp_path, fresh_output):
+    source = os.path.join(data_dir, "sf0.001", "log_records.parquet")
+    inp = str(tmp_path / "log_records")
+    staged = _split(source, inp, ["observed_ts"], 2)
+    _arrive(staged[0], inp)
+    counts = EventCounts(spark, inp, filter_value=None)
+    query = counts.start(every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        _arrive(staged[1], inp)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert diff(spark_rows(counts.read()), spark_rows(event_count_over_time(spark.read.parquet(source), filter_value=None))) == []
