@@ -4,11 +4,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, language_id, license_scan, mixing, near_dedup, secrets, sharding, topk
+from logloom.llm import alignment, bpe, language_id, license_scan, manifest, mixing, near_dedup, secrets, sharding, topk
 from logloom.sources.tables import read_table
 
 SHARDS = 24
@@ -85,3 +86,32 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train(language_id.sample_labelled(docs.where(~held_out)))
     found = language_id.identify_languages(docs.withColumn("held_out", held_out).drop("lang"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = alignment.align_tokens(docs, bpe.read_definition(os.path.join(folder, "byte_bpe_50k.json")), model)
+    digest = F.when(F.col("alignment.groups") == "", "").otherwise(F.sha2("alignment.groups", 256))
+    rows = found.select("doc_id", *[f"alignment.{c}" for c in ("n_a", "n_b", "n_groups", "links")], digest.alias("groups_sha256"))
+    return alignment.weigh_links(rows)
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of all documents by language, checked after every third text was folded to
+    lower case on purpose."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, tables_dir, "documents").select(*fields)
+    folded = F.translate("text", ascii_uppercase, ascii_lowercase)
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    before = F.concat(*[manifest.field_text(F.col(c)) for c in fields[:-1]])
+    leaf = F.sha2(F.concat(before, manifest.field_text(F.col("text"))), 256)
+    now = F.when(altered & F.col("text").isNotNull(), F.sha2(F.concat(before, manifest.field_text(folded)), 256))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), now.alias("altered_leaf"))
+    proven = manifest.build_manifest(leaves, "lang", "doc_id")
+    proven = proven.withColumn("folded_root", manifest.fold(F.coalesce("altered_leaf", "leaf"), F.col("path")))
+    proof = F.sha2(manifest.proof_text(F.col("path")), 256).alias("proof_sha256")
+    return proven.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
