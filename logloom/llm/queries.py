@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import alignment, bpe, language_id, license_scan, manifest, mixing, near_dedup, secrets, sharding, topk
+from logloom.llm import alignment, bpe, language_id, license_scan, manifest, mixing, near_dedup, neighbours, secrets, sharding, topk
 from logloom.sources.tables import read_table
 
 SHARDS = 24
@@ -115,3 +115,8 @@ def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     proven = proven.withColumn("folded_root", manifest.fold(F.coalesce("altered_leaf", "leaf"), F.col("path")))
     proof = F.sha2(manifest.proof_text(F.col("path")), 256).alias("proof_sha256")
     return proven.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors found for every vector whose id 20 divides."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
