@@ -34,14 +34,13 @@ def top_groups(
     """Keep the `k` groups with the highest mean of `score_col` over their buckets, ties by
     group ascending with NULL last, and all of the winners' rows.
 
-    The ranking aggregates to one row per group; only the `k` winners are broadcast back,
-    so the broadcast side is bounded by `k`.
+    The series is computed once: a group's rows, one for each bucket, are ranked as a whole.
     """
     group_cols = list(group_cols)
-    scores = series.groupBy(*group_cols).agg(F.avg(score_col).alias("_score"))
-    order = [F.desc("_score")] + [F.asc_nulls_last(c) for c in group_cols]
-    winners = scores.orderBy(*order).limit(k).select(*group_cols)
-    return null_safe_join(series, F.broadcast(winners), group_cols)
+    others = [c for c in series.columns if c not in group_cols]
+    groups = series.groupBy(*group_cols).agg(F.avg(score_col).alias("_score"), F.collect_list(F.struct(*others)).alias("_rows"))
+    winners = groups.orderBy(F.desc("_score"), *[F.asc_nulls_last(c) for c in group_cols]).limit(k)
+    return winners.select(*group_cols, F.inline("_rows")).select(*series.columns)
 
 
 def combine(
@@ -59,11 +58,6 @@ def combine(
     return joined.select(*keys, formula(F.col("_A"), F.col("_B")).alias("value"))
 
 
-def ratio(a: Column, b: Column) -> Column:
-    """A / B, NULL where B is zero."""
-    return F.try_divide(a, b)
-
-
 def long_form(
     df: DataFrame,
     panel: str,
