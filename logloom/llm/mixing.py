@@ -187,8 +187,11 @@ def mix_sources(
 
 
 def mixed_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: a row for each draw, gathered by shard and in random order there."""
-    columns = [F.col(f"`{c}`") for c in mixed.columns if c != "draws"]
+    """The mix itself: a row for each draw, ordered by `shard` and, at random, by `shard_order`.
+
+    Rows are dealt out by ranges of that order, so the number of tasks follows from the size of
+    the data and not from that of shards.  Input columns with these two names are replaced."""
+    columns = [F.col(f"`{c}`") for c in mixed.columns if c.lower() not in ("draws", "shard", "shard_order")]
     drawn = mixed.select(*columns, F.explode("draws").alias("_draw"))
     drawn = drawn.select(*columns, F.col("_draw.shard").alias("shard"), F.col("_draw.order").alias("shard_order"))
-    return drawn.repartition("shard").sortWithinPartitions("shard", "shard_order")
+    return drawn.repartitionByRange("shard", "shard_order").sortWithinPartitions("shard", "shard_order")

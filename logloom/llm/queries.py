@@ -34,10 +34,12 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often a mix of 150% of all words takes each document, sources weighing 5, 2, 1 in turn."""
+    """How often a mix of 150% of all words takes each document, and into which shards, sources
+    weighing 5, 2, 1 in turn."""
     mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5)
     taken = (F.col("size") * F.size("draws")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken)
+    shards = F.transform("draws", lambda d: d["shard"]).alias("shards")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, shards)
 
 
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = alignment.align_tokens(docs, bpe.read_definition(os.path.join(folder, "byte_bpe_50k.json")), model)
     digest = F.when(F.col("alignment.groups") == "", "").otherwise(F.sha2("alignment.groups", 256))
-    rows = found.select("doc_id", *[f"alignment.{c}" for c in ("n_a", "n_b", "n_groups", "links")], digest.alias("groups_sha256"))
+    rows = found.select("doc_id", *[f"alignment.{c}" for c in ("n_a", "n_b", "n_groups", "n_links", "links")], digest.alias("groups_sha256"))
     return alignment.weigh_links(rows)
 
 

@@ -119,8 +119,3 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         (F.col("position") % shards).cast("int").alias("shard"),
         F.floor(F.col("position") / F.lit(shards)).cast("long").alias("slot"),
     )
-
-
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Store a result of `shuffle_into_shards` as one folder per shard, rows in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -59,9 +59,15 @@ def length_class(spots: Column, at_least: float) -> Column:
     return F.floor(F.log(F.size(spots)) / F.log(F.lit(1 / at_least)))
 
 
-def likeness(a: Column, b: Column, at_least: float = 0.05) -> Column:
-    """Jaccard similarity of two spot sets, or 0 where their sizes alone keep it below `at_least`."""
+def likeness(a: Column, b: Column, at_least: float | None = None) -> Column:
+    """Jaccard similarity of two spot sets.
+
+    A search that wants no pair below `at_least` may say so: sets whose sizes alone keep them
+    below it are then not compared and give 0."""
     common = F.size(F.array_intersect(a, b))
+    value = common / (F.size(a) + F.size(b) - common)
+    if at_least is None:
+        return value
     far = F.abs(length_class(a, at_least) - length_class(b, at_least)) > 1
     short = F.least(F.size(a), F.size(b)) < F.greatest(F.size(a), F.size(b)) * at_least
-    return F.when(far | short, F.lit(0.0)).otherwise(common / (F.size(a) + F.size(b) - common))
+    return F.when(far | short, F.lit(0.0)).otherwise(value)

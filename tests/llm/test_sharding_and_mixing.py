@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.llm import mixing as M
 from logloom.llm import sharding as S
@@ -73,5 +74,23 @@ def test_mix_meets_targets(spark):
     assert {r.shard for r in drawn} == set(range(5))
 
 
+def test_tasks_of_a_mix_follow_the_data(spark):
+    rows = [(i, "a few words", "s", 1, 2) for i in range(4000)]
+    df = spark.createDataFrame(rows, DOCS + ", shard int, Shard_Order int")  # both are replaced
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    used = {}
+    try:
+        for partitions in (5, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            drawn = M.mixed_rows(M.mix_sources(df, (1,), shards=3)).withColumn("part", F.spark_partition_id()).collect()
+            used[partitions] = Counter(r.part for r in drawn)
+            assert [(r.shard, r.shard_order) for r in drawn] == sorted((r.shard, r.shard_order) for r in drawn)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {p: len(n) for p, n in used.items()} == {5: 5, 60: 60}
+    assert max(used[60].values()) < 3 * 4000 / 60
+
+
 def test_mix_of_an_empty_table(spark):
     assert M.mix_sources(spark.createDataFrame([], DOCS), (1,)).collect() == []
