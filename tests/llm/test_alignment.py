@@ -68,10 +68,10 @@ def test_rare_links_are_weighed_like_common_ones(spark, monkeypatch):
     rows = [(1, [(65536 + 1, 2), (65536 + 2, 1), (-1, 1)], "a"), (1, [(65536 + 1, 1)], "b"), (None, [], "c"), (3, None, "d")]
     df = spark.createDataFrame(rows, f"doc_id long, links {links}, key string")
     got = []
-    for common in (1, 100):
+    for common in (0, 1, 100):
         monkeypatch.setattr("logloom.llm.alignment.COMMON_LINKS", common)
-        got.append(sorted(map(tuple, weigh_links(df).select("key", "n_links", "n_best", "count_sum").collect())))
-    assert got[0] == got[1] == [("a", 4, 3, 6), ("b", 1, 1, 2), ("c", 0, 0, 0), ("d", 0, 0, 0)]
+        got.append(sorted(map(tuple, weigh_links(df).select("key", "n_best", "count_sum").collect())))
+    assert got[0] == got[1] == got[2] == [("a", 3, 6), ("b", 1, 2), ("c", 0, 0), ("d", 0, 0)]
 
 
 def test_empty_table(spark):
