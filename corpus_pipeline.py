@@ -8,11 +8,12 @@ the next one's input, so a lost executor never costs more than the stage it work
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.storage import materialize
+from logloom.functions.storage import table_path
 from logloom.llm import bpe, language_id, mixing, near_dedup, secrets
 from logloom.llm.pieces import use_small_batches
 from logloom.sources.tables import read_table
@@ -79,8 +80,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the stored documents."""
+    """All stages over the stored documents.  Their tables stay, in a new folder for each run."""
     docs = read_table(spark, sf_dir, "documents")
+    folder = table_path(spark, f"corpus-{uuid.uuid4().hex}")
     for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, sf_dir), f"corpus-{name}")
+        stage(spark, docs, sf_dir).write.parquet(os.path.join(folder, name))
+        docs = spark.read.parquet(os.path.join(folder, name))
     return docs

@@ -11,6 +11,9 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +57,49 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     together.sortWithinPartitions(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder for tables of a job's own, which goes when the application ends or, if it comes
+    first, the surrounding `temporary_tables` block."""
+    path = os.path.join(output_root(spark), "materialized", f"{name}-{uuid.uuid4().hex}")
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that jobs write for their own use when the block ends.
+
+    What a job returns may read such tables, so it has to be used within the block."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            _delete(spark, path)
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str = "shared") -> DataFrame:
     """Write `df` once as a Parquet table under the shared output folder and read it back,
     so several consumers read one computed result instead of each re-running its plan.
 
     This cuts the lineage like a reliable checkpoint (it survives lost executors) but
-    computes `df` only once.  Each call writes a new folder."""
-    path = os.path.join(output_root(spark), "materialized", f"{name}-{uuid.uuid4().hex}")
+    computes `df` only once.  Each call writes a new folder; see `temporary_tables` for its end."""
+    path = os.path.join(_new_folder(spark, name), "table")
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -74,7 +113,7 @@ class SharedTables:
 
     def __init__(self, spark: SparkSession, name: str = "job"):
         self._spark = spark
-        self._root = os.path.join(output_root(spark), "materialized", f"{name}-{uuid.uuid4().hex}")
+        self._root = _new_folder(spark, name)
         self._tables: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame) -> DataFrame:
@@ -88,15 +127,11 @@ class SharedTables:
         """Delete a table returned by `save`; no plan may read it afterwards."""
         for saved, path in self._tables:
             if saved is table:
-                self._delete(path)
+                _delete(self._spark, path)
 
     def close(self) -> None:
         """Delete every table of this job."""
-        self._delete(self._root)
-
-    def _delete(self, path: str) -> None:
-        jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-        jvm_path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+        _delete(self._spark, self._root)
 
     def __enter__(self) -> SharedTables:
         return self
