@@ -208,7 +208,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
         candidates = rows.select(
             "key", "id", "vector", "length", F.lit(None).cast("long").alias("threshold"),
             bucket.alias("bucket"), F.pmod(F.xxhash64("key"), counts[bucket]).cast("int").alias("block"), F.lit(False).alias("is_query"),
-        )
+        )
         together = candidates.unionByName(visits).repartition("bucket", "block").sortWithinPartitions("bucket", "block", "is_query")
         best = _search_blocks(together, k, width)
         named = best.join(rows.select("key", F.col("id").alias("vec_id")), "key")
