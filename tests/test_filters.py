@@ -46,7 +46,13 @@ def test_compare_with_text_bounds_and_booleans(spans):
     assert FL.filter_time_range(spans, "2026-03-02T00:00:00", "2026-03-03T00:00:00").count() == 2
 
 
-def test_scope_tags_and_captures(spark):
+def test_series_collapse_to_one_value(spark):
+    series = spark.createDataFrame([("a", 1.0), ("a", 4.0), (None, 2.0), (None, 2.0)], "g string, value double")
+    assert {r.g: r.value for r in FL.reduce_series(series, ["g"]).collect()} == {"a": 5.0, None: 4.0}
+    assert {r.g: r.value for r in FL.reduce_series(series, ["g"], "avg").collect()} == {"a": 2.5, None: 2.0}
+
+
+def test_scope_and_tags(spark):
     m = spark.createDataFrame([({"k8s.cluster.name": "prod-1"},), ({"k8s.cluster.name": "dev"},), (None,)], "labels map<string,string>")
     assert FL.filter_scope(m, {"k8s.cluster.name": ["prod-1", "dev"], "k8s.node.name": None}).count() == 2
     t = spark.createDataFrame([("dataplane.systemd.journal",), ("dataplane.other",), ("host.x",)], "tag string")
