@@ -229,7 +229,7 @@ def _compile_expr(e: Expr, filters: Filters) -> Callable[[Scope], object]:
     def look_up(scope: Scope) -> object:
         value = scope[e.name]
         for name in e.fields:
-            value = value[name]  # type: ignore[index]
+            value = value[name]
         return value
 
     return look_up
@@ -258,7 +258,7 @@ def _compile_node(node: Node, filters: Filters, learned: bool) -> Callable[[Scop
     body = _compile(node.body, filters, learned)
 
     def loop(scope: Scope) -> Iterator[Piece]:
-        for item in scope[node.items]:  # type: ignore[attr-defined]
+        for item in scope[node.items]:
             yield from body(scope | {node.name: item})
 
     return loop
