@@ -4,7 +4,9 @@ which resumes from the checkpoints of the one before."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -146,6 +148,48 @@ def test_long_records_are_stored_in_parts_and_read_whole(spark, tmp_path, fresh_
     assert _bodies(SL.stream_multiline(spark, inp)) == [("a", 0, 22, body + "\nend"), ("a", 22, 1, "[2")]
 
 
+def _held_texts(spark, inp: str) -> dict[str, int]:
+    """Characters of log text that the state holds of each file."""
+    docs = spark.read.format("statestore").load(SL.StreamJob(spark, "multiline-forwarder-1.0", inp).checkpoint("records"))
+    found = {}
+    for file, doc in docs.select("key.source_id", "value.groupState.doc").collect():
+        doc = json.loads(doc)
+        found[file] = sum(map(len, doc["rec"]["lines"])) + len(doc["early"]) + len(doc["buffer"])
+    return found
+
+
+def test_quiet_files_leave_only_their_position_and_can_go_on(spark, tmp_path, fresh_output):
+    inp = str(tmp_path / "lines")
+
+    def run() -> list[tuple]:
+        return _bodies(SL.stream_multiline(spark, inp, idle_s=0.5))
+
+    _write_lines(spark, inp, "a", 0, [("10:00:00", "[1"), ("10:00:00.5", "more")])
+    run()
+    time.sleep(0.6)
+    _write_lines(spark, inp, "b", 0, [("10:00:00", "[2")])
+    first = [("a", 0, 2, "[1\nmore"), ("b", 0, 1, "[2")]
+    assert run() == first
+    assert _held_texts(spark, inp) == {"a": 0, "b": 2}
+    # copies of stored lines stay copies, and the record goes on
+    _write_lines(spark, inp, "a", 0, [("10:00:00", "[1"), ("10:00:00.5", "more"), ("10:00:01", "end"), ("10:00:01", "[3")])
+    assert run() == [("a", 0, 3, "[1\nmore\nend"), ("a", 3, 1, "[3"), first[1]]
+
+
+def test_lines_wait_a_bounded_time_for_a_missing_one(spark, tmp_path, fresh_output):
+    inp = str(tmp_path / "lines")
+    _write_lines(spark, inp, "a", 1, [("10:00:00", "[1")])
+    SL.stream_multiline(spark, inp, idle_s=0.5)
+    time.sleep(0.6)
+    _write_lines(spark, inp, "a", 2, [("10:00:00", "[2"), ("10:00:00", "[3")])
+    closed = SL.stream_multiline(spark, inp, idle_s=0.5, finish=False)
+    assert _bodies(closed) == [("a", 1, 1, "[1"), ("a", 2, 1, "[2")]
+    for _ in range(2):  # the missing line at last, twice
+        _write_lines(spark, inp, "a", 0, [("10:00:00", "[0")])
+        got = _bodies(SL.stream_multiline(spark, inp, idle_s=0.5))
+        assert got == [("a", 0, 1, "[0"), ("a", 1, 1, "[1"), ("a", 2, 1, "[2"), ("a", 3, 1, "[3")]
+
+
 def test_delta_sample_sent_again_later_counts_once(spark, tmp_path, fresh_output):
     inp = str(tmp_path / "samples")
     schema = "seq long, ts timestamp, metric_name string, labels map<string,string>, value double, temporality string"
