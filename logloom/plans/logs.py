@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.columns import utc_date
 from logloom.functions.storage import table_path, write_partitioned
-from logloom.operators import cloud, enrich, events, failures, logs
+from logloom.operators import cloud, context, enrich, events, failures, logs
 from logloom.operators.rules import LogRule, apply_rules, capture, copy_field
 from logloom.sinks.log_store import LogStore
 from logloom.sources.tables import read_table
@@ -154,3 +154,13 @@ def run_incremental_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = LogStore(spark, table_path(spark, "log-store", tables_dir))
     store.load_new_days(records)
     return store.read(records.schema).select("record_id", "date", "loaded_on", *records.columns[1:])
+
+
+def run_show_log_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five log records before and after each traceback."""
+    return context.show_log_context(_records(spark, tables_dir))
+
+
+def run_rank_log_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space that each kind of log message takes per workload."""
+    return context.rank_log_patterns(_records(spark, tables_dir))

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.functions.storage import table_path
 from logloom.operators import metrics as M
 from logloom.operators import statistics as S
+from logloom.operators.alerts import AlertRule, replay_alert_rules
+from logloom.operators.capacity import recommend_pod_resources
+from logloom.operators.panels import RATE, Panel, PanelQuery, custom_dashboard
+from logloom.sinks.rollups import store_rollups
 from logloom.sources.tables import read_table
 
 
@@ -91,3 +96,36 @@ def run_volume_full_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_label_values_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters, nodes of cluster prod-1 and its namespaces, for dependent pickers."""
     return M.label_values_cascade(read_table(spark, tables_dir, "scrape_samples"))
+
+
+ALERT_RULES = [
+    AlertRule("disk_low", "k8s.node.filesystem.available", "k8s.node.name", "below", 3e10, 2),
+    AlertRule("memory_high", "k8s.pod.memory.working_set", "k8s.pod.name", "above", 2e10, 3),
+    AlertRule("workers_busy", "web_worker_inflight_requests", "k8s.pod.name", "above", 20, 1),
+]
+
+
+def run_replay_alert_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When rules on free disk space, pod memory and busy workers would have fired."""
+    return replay_alert_rules(read_table(spark, tables_dir, "scrape_samples"), ALERT_RULES)
+
+
+def run_recommend_pod_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU and memory requests that fit what each workload's pods used."""
+    return recommend_pod_resources(read_table(spark, tables_dir, "scrape_samples"))
+
+
+PANELS = [
+    Panel("cpu", ["k8s.namespace.name", "k8s.node.name"], {"A": PanelQuery("k8s.pod.cpu.time", RATE, where={"k8s.cluster.name": "prod-1"})}),
+    Panel("saturation", ["k8s.pod.name"], {"A": PanelQuery("web_worker_inflight_requests"), "B": PanelQuery("web_worker_capacity")}, "100*A/B"),
+]
+
+
+def run_custom_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU use by namespace and node of a cluster, and request saturation by pod."""
+    return custom_dashboard(read_table(spark, tables_dir, "scrape_samples"), PANELS)
+
+
+def run_downsample_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric samples condensed into stored five-minute and half-hour tables."""
+    return store_rollups(spark, _samples(spark, tables_dir), table_path(spark, "metric_rollups"))

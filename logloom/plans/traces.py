@@ -9,6 +9,7 @@ from logloom.functions.columns import utc_date
 from logloom.functions.storage import table_path, write_partitioned
 from logloom.operators import requests, traces
 from logloom.operators.filters import Condition, Field
+from logloom.operators.origins import find_failure_origins
 from logloom.operators.search import search_telemetry
 from logloom.sources.tables import read_table
 
@@ -130,3 +131,8 @@ def run_search_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
         start="2026-03-03T00:30:00+05:00",
         end="2026-03-08T00:00:00Z",
     )
+
+
+def run_find_failure_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which calls were the first to fail, by the route of the request."""
+    return find_failure_origins(read_table(spark, tables_dir, "spans"))

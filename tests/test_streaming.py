@@ -13,11 +13,13 @@ import pytest
 
 from logloom.operators import containers as C
 from logloom.operators import metrics as M
+from logloom.operators import payloads as P
 from logloom.operators.containers import application_lines
 from logloom.operators.events import event_count_over_time
 from logloom.plans.containers import container_records
 from logloom.streaming import logs as SL
 from logloom.streaming import metrics as SM
+from logloom.streaming.collector import Collector
 from logloom.streaming.events import EventCounts
 from logloom.streaming.runner import read_batches, start_batches, table_stream
 from tests.oracle import diff, spark_rows
@@ -234,3 +236,23 @@ def test_event_counts_at_an_interval(spark, data_dir, tmp_path, fresh_output):
     finally:
         query.stop()
     assert diff(spark_rows(counts.read()), spark_rows(event_count_over_time(spark.read.parquet(source), filter_value=None))) == []
+
+
+def test_collector_stores_payloads_once_over_restarts(spark, data_dir, tmp_path, fresh_output):
+    source = os.path.join(data_dir, "sf0.001", "payloads.parquet")
+    inp = str(tmp_path / "payloads")
+    staged = _split(source, inp, ["received_at"], 2)
+    again = str(tmp_path / "again.parquet")
+    pq.write_table(pq.read_table(source), again)  # every payload once more, later on
+    for arriving in (staged[:1], staged[1:], [again]):
+        for f in arriving:
+            _arrive(f, inp)
+        collector = Collector(spark, inp, "staging")
+        for query in collector.start(files_per_batch=1):
+            query.awaitTermination()
+    payloads = spark.read.parquet(source)
+    spans, bad = P.flatten_otlp_spans(payloads)
+    assert collector.read("span").count() == spans.count() > 0
+    assert {r["resource"]["deployment.environment"] for r in collector.overview().collect()} == {"staging"}
+    unread = [b for flatten in (P.flatten_otlp_metrics, P.flatten_otlp_logs) for b in flatten(payloads)[1].collect()] + bad.collect()
+    assert sorted(r["payload_id"] for r in collector.quarantine().collect()) == sorted(r["payload_id"] for r in unread)
