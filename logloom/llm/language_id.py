@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.pieces import PieceTable, text_slices
+from logloom.llm.sampling import among_first
 
 HIDDEN = 12
 LONGEST = 24  # bytes read in one go; longer words are read in parts of this length
@@ -154,11 +155,20 @@ def train(samples: list[tuple[str, str]], steps: int = 2500, batch: int = 256, s
 def sample_labelled(docs: DataFrame, per_language: int = 400) -> list[tuple[str, str]]:
     """Text snippets for training, from at most `per_language` documents of each language.
 
-    Documents are drawn by a hash of their id; a snippet starts at a random place."""
+    Documents are drawn by a hash of their id; a snippet starts at a random place.  Their numbers
+    are counted first (one for each language the model will know), so that only about as many
+    as are wanted are compared with each other, however many speak one language."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     draw = F.xxhash64(F.col("doc_id"), F.lit(9))
     start = F.pmod(draw, F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(0)) + 1).cast("int") + 1
     drawn = known.select("lang", F.substring(F.col("text"), start, F.lit(SNIPPET_CHARS)).alias("snippet"), draw.alias("draw"))
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return []
+    # Eight standard deviations more than wanted, so that there are never too few.
+    enough = per_language + 8 * per_language**0.5 + 64
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, enough / n))])
+    drawn = drawn.where(among_first(F.col("draw"), shares[F.col("lang")]))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "snippet"))
     rows = drawn.withColumn("rank", first).where(F.col("rank") <= per_language).collect()
     return sorted((r["lang"], r["snippet"]) for r in rows)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.pieces import PieceTable, text_slices
+from logloom.llm.sampling import among_first
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -32,6 +33,12 @@ TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 _DIGIT = re.compile(rb"[0-9]")
 _HINT = re.compile(rb"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}")
 
+# Where a pattern matches, for expressions of Spark.
+_MATCH = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
+)
+PASSAGE_CHARS = 4000
+
 OUT, BEGIN, INSIDE = range(3)
 SHAPES, WORDS, FILES = 1 << 11, 1 << 11, 8
 WINDOW = 24
@@ -211,12 +218,24 @@ def train(texts: list[str], steps: int = 120, seed: int = 0) -> SecretTagger:
     return model
 
 
-def sample_texts(docs: DataFrame, most: int = 4000) -> list[str]:
-    """About `most` whole texts, drawn by a hash of their id and content."""
-    count = docs.count()
-    share = min(1.0, most / max(count, 1))
-    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(6)), F.lit(1_000_000)) < share * 1_000_000
-    return sorted(r["text"] for r in docs.where(F.col("text").isNotNull() & drawn).select("text").toLocalIterator())
+def sample_texts(docs: DataFrame, anywhere: int = 4000, matching: int = 1000) -> list[str]:
+    """Passages to learn from: about so many that begin anywhere in a text, and so many around a
+    pattern match, however rare texts with a match are.
+
+    Texts are drawn by a hash of their id and content, and passages have a bounded length, so
+    the sample is small whatever the texts are."""
+    draw = F.xxhash64("doc_id", "text", F.lit(6))
+    match = F.regexp_instr("text", F.lit(_MATCH))
+    texts = docs.where(F.col("text").isNotNull()).select("text", draw.alias("draw"), match.alias("match"))
+    count = texts.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("match") > 0).alias("matching")).first()
+    random_start = F.pmod("draw", F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    found = F.greatest(F.col("match") - PASSAGE_CHARS // 2, F.lit(1))
+    kinds = [(F.lit(True), anywhere / max(count["all"], 1), random_start), (F.col("match") > 0, matching / max(count["matching"], 1), found)]
+    passages: list[str] = []
+    for wanted, share, start in kinds:
+        drawn = texts.where(wanted & among_first(F.col("draw"), min(1.0, share)))
+        passages += [r[0] for r in drawn.select(F.substring(F.col("text"), start, F.lit(PASSAGE_CHARS))).toLocalIterator()]
+    return sorted(passages)
 
 
 def _tagged(text: str, tokens: list[tuple[int, int]], fixed: list[Span]) -> list[Span]:
