@@ -234,7 +234,7 @@ def sample_texts(docs: DataFrame, anywhere: int = 4000, matching: int = 1000) ->
     passages: list[str] = []
     for wanted, share, start in kinds:
         drawn = texts.where(wanted & among_first(F.col("draw"), min(1.0, share)))
-        passages += [r[0] for r in drawn.select(F.substring(F.col("text"), start, F.lit(PASSAGE_CHARS))).toLocalIterator()]
+        passages += [r[0] for r in drawn.select(F.substring(F.col("text"), start, F.lit(PASSAGE_CHARS))).collect()]
     return sorted(passages)
 
 
