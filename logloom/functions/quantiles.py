@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,3 +71,35 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequen
         return F.when(a == b, a).otherwise(a + (b - a) * (h[i] - below[i]))
 
     return found.select(*[F.col("_g")[k].alias(k) for k in keys], *[between(i).alias(name) for i, name in enumerate(names)])
+
+
+def slice_percentiles(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, p: float) -> np.ndarray:
+    """The exact percentile of every slice `values[start:end]`, NaN for an empty one.
+
+    Slices may overlap at will: the values' ranks are sorted bit by bit, highest first, and each
+    slice is followed through the halves (a wavelet matrix), so the work grows with the number
+    of values plus slices and not with the slices' lengths."""
+    out = np.full(len(starts), np.nan)
+    some = np.flatnonzero(ends > starts)
+    if not len(some):
+        return out
+    last = (ends - starts)[some] - 1
+    h = last * p
+    below = np.floor(h).astype(np.int64)
+    low, high = np.tile(starts[some], 2), np.tile(ends[some], 2)
+    nth, rank = np.concatenate([below, np.minimum(below + 1, last)]), np.zeros(2 * len(some), np.int64)
+    order = np.argsort(values, kind="stable")
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.arange(len(values))
+    for bit in reversed(range(len(values).bit_length())):
+        upper = (ranks >> bit & 1).astype(bool)
+        lower_before = np.concatenate([[0], np.cumsum(~upper)])
+        low_at, high_at = lower_before[low], lower_before[high]
+        up = nth >= high_at - low_at
+        nth -= np.where(up, high_at - low_at, 0)
+        low, high = (np.where(up, lower_before[-1] + x - at, at) for x, at in ((low, low_at), (high, high_at)))
+        rank += up.astype(np.int64) << bit
+        ranks = np.concatenate([ranks[~upper], ranks[upper]])
+    a, b = np.split(values[order[rank]].astype(float), 2)
+    out[some] = np.where(a == b, a, a + (b - a) * (h - below))
+    return out

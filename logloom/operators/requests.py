@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import MICROS, map_get
-from logloom.functions.quantiles import exact_percentiles
+from logloom.functions.quantiles import slice_percentiles
 from logloom.operators.events import REASON, attr_is
 from logloom.operators.traces import distinct_spans
 
 ROLLOUT = "ScalingReplicaSet"
+IMPACT = [f"{value}_{side}" for side in ("before", "after") for value in ("requests", "errors", "p95")]
 
 
 def _newly_covered(group: list[str]) -> Column:
@@ -78,30 +82,44 @@ def rollouts(logs: DataFrame, spans: DataFrame) -> DataFrame:
     return longest.select("service_name", "ts").distinct()
 
 
+def _around(rollouts: pa.Table, requests: pa.Table, width: int) -> pa.Table:
+    """Requests, failures and p95 in the `width` microseconds before and after each rollout."""
+    requests = requests.sort_by("at")
+    at, failed = requests["at"].to_numpy(), requests["has_error"].to_numpy()
+    failures = np.concatenate([[0], np.cumsum(failed, dtype=np.int64)])
+    timed = requests.filter(pc.is_finite(requests["duration"]))
+    timed_at, durations = timed["at"].to_numpy(), timed["duration"].to_numpy()
+    changed = rollouts["at"].to_numpy()
+    columns = [rollouts["service_name"], rollouts["at"]]
+    for since, until in ((changed - width, changed), (changed, changed + width)):
+        first, end = np.searchsorted(at, since), np.searchsorted(at, until)
+        p95 = slice_percentiles(durations, np.searchsorted(timed_at, since), np.searchsorted(timed_at, until), 0.95)
+        columns += [pa.array(end - first), pa.array(failures[end] - failures[first]), pa.array(p95, from_pandas=True)]
+    return pa.table(columns, names=["service_name", "at", *IMPACT])
+
+
 def rollout_impact(logs: DataFrame, spans: DataFrame, window_s: int = 3600) -> DataFrame:
     """Requests, failures and exact p95 of duration of a service in the time before and after
     each of its rollouts.
 
-    Rollouts meet requests by service and time bucket, so no request is compared with
-    rollouts of other days.  A request counts for every rollout whose window holds it."""
+    Rollouts meet the requests of their own and the two neighbouring time buckets, each as
+    long as the window.  There the requests are sorted once for all rollouts, whose windows
+    may overlap, so no request is paired with every rollout near it."""
     width = int(window_s) * MICROS
-    changes = rollouts(logs, spans)
     at = F.unix_micros("ts")
-    bucket = F.explode(F.sequence(F.floor((at - width) / width), F.floor((at + width) / width)))
-    near = changes.select("service_name", F.col("ts").alias("rollout"), bucket.alias("_bucket"))
-    requests = distinct_spans(
-        spans.where("parent_span_id is null").select("span_id", "service_name", at.alias("_at"), "duration_nano", "has_error")
-    ).withColumn("_bucket", F.floor(F.col("_at") / width))
-    since = F.col("_at") - F.unix_micros("rollout")
-    seen = requests.join(near, ["service_name", "_bucket"]).where((since >= -width) & (since < width)).withColumn("after", since >= 0)
-    side = ["service_name", "rollout", "after"]
-    counts = seen.groupBy(*side).agg(F.count(F.lit(1)).alias("requests"), F.count_if("has_error").alias("errors"))
-    sides = counts.join(exact_percentiles(seen, side, "duration_nano", [0.95], ["p95"]), side)
-
-    def on(after: bool, value: str) -> Column:
-        return F.max(F.when(F.col("after") == F.lit(after), F.col(value)))
-
-    columns = {f"{v}_{name}": (after, v) for after, name in ((False, "before"), (True, "after")) for v in ("requests", "errors", "p95")}
-    found = sides.groupBy("service_name", F.col("rollout").alias("ts")).agg(*[on(*c).alias(n) for n, c in columns.items()])
-    filled = changes.join(found, ["service_name", "ts"], "left")
-    return filled.select("service_name", "ts", *[c if v == "p95" else F.coalesce(c, F.lit(0)).alias(c) for c, (_, v) in columns.items()])
+    changes = rollouts(logs, spans).select("service_name", at.alias("at"), F.floor(at / width).alias("bucket"))
+    once = distinct_spans(
+        spans.where("parent_span_id is null and ts is not null").select("span_id", "service_name", at.alias("at"), "duration_nano", "has_error")
+    )
+    own = F.floor(F.col("at") / width)
+    requests = once.select(
+        "service_name",
+        "at",
+        F.col("duration_nano").cast("double").alias("duration"),
+        F.coalesce("has_error", F.lit(False)).alias("has_error"),
+        F.explode(F.array(own - 1, own, own + 1)).alias("bucket"),
+    )
+    sides = changes.groupBy("service_name", "bucket").cogroup(requests.groupBy("service_name", "bucket"))
+    types = ", ".join(f"{name} {'double' if name.startswith('p95') else 'long'}" for name in IMPACT)
+    found = sides.applyInArrow(lambda changed, seen: _around(changed, seen, width), f"service_name string, at long, {types}")
+    return found.select("service_name", F.timestamp_micros("at").alias("ts"), *IMPACT)

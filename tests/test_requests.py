@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from logloom.operators.failures import group_worker_errors
@@ -51,6 +52,24 @@ def _scaling(i, seconds, name, reason="ScalingReplicaSet"):
     return (i, at(seconds) if seconds is not None else None, "e", {"k8s.event.reason": reason, "k8s.object.name": name}, None)
 
 
+def test_rollouts_with_common_requests_share_their_work(spark):
+    rng = np.random.default_rng(0)
+    starts, took = np.sort(rng.integers(0, 7_200_000, 3000)), rng.integers(1, 500, 3000)
+    spans = [span(f"r{i}", None, int(s), int(d), error=i % 3 == 0) for i, (s, d) in enumerate(zip(starts, took))]
+    logs = [_scaling(i, 2 * i, "api-1") for i in range(3600)]
+    out = rollout_impact(spark.createDataFrame(logs, LOGS), spark.createDataFrame(spans, SPANS))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1  # events find their service; requests are not paired with rollouts
+    rows = out.orderBy("ts").collect()
+    assert len(rows) == 3600
+    for i in range(0, 3600, 97):
+        for side, since in (("before", 2000 * i - 3_600_000), ("after", 2000 * i)):
+            seen = (starts >= since) & (starts < since + 3_600_000)
+            p95 = np.percentile(took[seen] * 1e6, 95) if seen.any() else None
+            got = [rows[i][f"{value}_{side}"] for value in ("requests", "errors", "p95")]
+            assert got == [seen.sum(), (np.flatnonzero(seen) % 3 == 0).sum(), pytest.approx(p95)]
+
+
 def test_requests_around_each_rollout(spark):
     spans = [span(f"a{i}", None, i * 60_000, i + 1, kind="server", error=i % 4 == 0) for i in range(-1, 62)]
     spans += [span("b", None, 0, 5, service="api-admin"), span("c", "a1", 0, 5)]
