@@ -8,6 +8,7 @@ import json
 import os
 import time
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -150,6 +151,18 @@ def test_long_records_are_stored_in_parts_and_read_whole(spark, tmp_path, fresh_
     assert _bodies(SL.stream_multiline(spark, inp)) == [("a", 0, 22, body + "\nend"), ("a", 22, 1, "[2")]
 
 
+def test_lines_of_a_large_file_are_packed_and_handled_in_pieces():
+    n = 5 * SL.PIECE_LINES
+    lines = pd.DataFrame({"source_id": "a", "seq": range(n), "ts_us": 1, "stream": "stdout", "partial": False})
+    lines["text"] = [None if i % 7 == 0 else f"a line of some length with number {i}" for i in range(n)]
+    mixed = lines.sample(frac=1, random_state=1)
+    packed = list(SL.packed(mixed[i : i + 10_000] for i in range(0, n, 10_000)))
+    assert sum(len(b) for rows in packed for b in rows["lines"]) < lines["text"].str.len().sum() / 2
+    pieces = list(SL.in_order(iter(packed)))
+    assert [len(p) for p in pieces] == [SL.PIECE_LINES] * 5
+    assert [line for p in pieces for line in sorted(p)] == lines[SL.LINE_COLUMNS].values.tolist()
+
+
 def _held_texts(spark, inp: str) -> dict[str, int]:
     """Characters of log text that the state holds of each file."""
     docs = spark.read.format("statestore").load(SL.StreamJob(spark, "multiline-forwarder-1.0", inp).checkpoint("records"))
