@@ -163,6 +163,14 @@ def test_lines_of_a_large_file_are_packed_and_handled_in_pieces():
     assert [line for p in pieces for line in sorted(p)] == lines[SL.LINE_COLUMNS].values.tolist()
 
 
+def test_long_records_leave_the_state_function_packed():
+    records = [(i, 1, "stdout", 1000, "\n".join(["a line of a long record"] * 1000), i) for i in range(20)]
+    packed = SL.pack(records)
+    assert len(packed) < 20_000
+    (frame,) = SL.unpacked(iter([pd.DataFrame({"source_id": ["a"], "records": [packed]})]))
+    assert [tuple(r) for r in frame[SL.PART_COLUMNS[1:]].values.tolist()] == records and set(frame["source_id"]) == {"a"}
+
+
 def _held_texts(spark, inp: str) -> dict[str, int]:
     """Characters of log text that the state holds of each file."""
     docs = spark.read.format("statestore").load(SL.StreamJob(spark, "multiline-forwarder-1.0", inp).checkpoint("records"))
