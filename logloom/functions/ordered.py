@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 from logloom.functions.storage import materialize
 
 CHUNK = "_chunk"
+TASK_ROWS = 100_000
+
+
+def tasks_for(stored: DataFrame, task_rows: int = TASK_ROWS) -> int:
+    """How many tasks share the rows of a stored table, so that what one task sorts stays the
+    same however large the table grows.
+
+    Spark sizes tasks by compressed bytes, and rows with repeated labels or file names take
+    many times that in memory.  Counting a stored table reads little more than its footers."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // task_rows))
 
 
 def with_previous(
@@ -40,8 +50,9 @@ def with_previous(
     carry = list(carry)
     fields = [ts_col, tie_col, *carry]
     base = df.select(*keys, *fields).withColumn(CHUNK, F.floor(F.unix_micros(ts_col) / F.lit(chunk_us)))
-    # Copies go first: a sample sent again must not become its chunk's last row.
-    first = base.groupBy(*keys, CHUNK, *dedupe_on).agg(F.min_by(F.struct(*fields), tie_col).alias("_f")) if dedupe_on else None
+    # Copies go first: a sample sent again must not become its chunk's last row.  Rows are dealt out
+    # before they are grouped, since grouping where they are read would sort whole input splits.
+    first = base.repartition(*keys, CHUNK).groupBy(*keys, CHUNK, *dedupe_on).agg(F.min_by(F.struct(*fields), tie_col).alias("_f")) if dedupe_on else None
     single = first.select(*keys, CHUNK, "_f.*") if first is not None else base
     last = single.groupBy(*keys, CHUNK).agg(
         F.max_by(F.struct(*fields), F.struct(ts_col, tie_col)).alias("_last")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import MICROS, bucket_start, utc_date
-from logloom.functions.ordered import with_previous
+from logloom.functions.columns import bucket_start, utc_date
+from logloom.functions.ordered import tasks_for
 from logloom.functions.storage import write_partitioned
-from logloom.operators.metrics import SERIES, chunk_seconds, select_samples
+from logloom.operators.metrics import SERIES, select_samples
 
 KEYS = [*SERIES, "is_delta"]
 
@@ -20,20 +20,35 @@ def condense(metrics: DataFrame, step_s: int) -> DataFrame:
 
     Samples of delta temporality are series of their own, whose increase is their sum.  For the
     others it adds up the steps from the sample before, wherever that lies, a fall being a
-    reset; null where there is none."""
+    reset; null where there is none.
+
+    Samples are dealt out by series and bucket and condensed there; only condensed rows meet
+    the bucket before."""
+    tasks = tasks_for(metrics)
     samples = select_samples(metrics).withColumn("is_delta", F.coalesce(F.col("temporality") == "delta", F.lit(False)))
-    chunk_us = chunk_seconds(step_s) * MICROS
-    rows = with_previous(samples, KEYS, "ts", "seq", ["value"], chunk_us, dedupe_on=["ts", "value"])
-    value, before = F.col("value"), F.col("prev_value")
-    step = F.when(F.col("is_delta") | (value < before), value).otherwise(value - before)
-    return rows.groupBy(*KEYS, bucket_start("ts", step_s).alias("bucket")).agg(
+    group = [*KEYS, "bucket"]
+    dealt = samples.select(*KEYS, bucket_start("ts", step_s).alias("bucket"), "ts", "seq", "value").repartition(tasks, *group)
+    single = dealt.groupBy(*group, "ts", "value").agg(F.min("seq").alias("seq"))
+    before = F.lag("value").over(Window.partitionBy(*group).orderBy("ts", "seq"))
+    condensed = single.withColumn("_before", before).groupBy(*group).agg(
         F.max_by("value", F.struct("ts", "seq")).alias("last"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.sum("value").alias("sum"),
         F.count(F.lit(1)).alias("count"),
-        F.sum(step).alias("increase"),
+        F.sum(_step(F.col("value"), F.col("_before"))).alias("_within"),
+        F.min_by("value", F.struct("ts", "seq")).alias("_first"),
     )
+    last_before = F.lag("last").over(Window.partitionBy(*KEYS).orderBy("bucket"))
+    joined = condensed.repartition(tasks, *KEYS).withColumn("_across", _step(F.col("_first"), last_before))
+    within, across = F.col("_within"), F.col("_across")
+    increase = F.when(F.col("is_delta"), F.col("sum")).otherwise(F.coalesce(within + across, within, across))
+    return joined.withColumn("increase", increase).drop("_within", "_first", "_across")
+
+
+def _step(value: Column, before: Column) -> Column:
+    """Increase from one sample to the next, a fall being a reset."""
+    return F.when(value < before, value).otherwise(value - before)
 
 
 def coarser(condensed: DataFrame, step_s: int) -> DataFrame:

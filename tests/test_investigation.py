@@ -11,7 +11,7 @@ from logloom.operators.capacity import recommend_pod_resources
 from logloom.operators.context import rank_log_patterns, show_log_context
 from logloom.operators.origins import find_failure_origins
 from logloom.operators.panels import RATE, Panel, PanelQuery, custom_dashboard
-from logloom.sinks.rollups import store_rollups
+from logloom.sinks.rollups import condense, store_rollups
 
 LOGS = "record_id long, ts timestamp, source_id string, seq long, body string, attributes map<string,string>, resource map<string,string>"
 SAMPLES = "seq long, ts timestamp, metric_name string, labels map<string,string>, value double, temporality string"
@@ -153,3 +153,12 @@ def test_rollups_agree_between_resolutions_and_reruns(spark, tmp_path):
         ]
     with pytest.raises(ValueError):
         store_rollups(spark, _samples(spark, rows), str(tmp_path / "other"), (300, 1000))
+
+
+def test_samples_are_dealt_out_before_they_are_sorted(spark, capsys):
+    rows = [(i * 60, "c", {"pod": f"p{i % 3}"}, float(i % 7)) for i in range(50)]
+    capsys.readouterr()
+    condense(_samples(spark, rows), 300).explain()
+    plan = capsys.readouterr().out
+    where_read = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "Aggregate" not in where_read and "Sort " not in where_read
