@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import utc_date
+from logloom.functions.ordered import tasks_for
 from logloom.functions.storage import SharedTables, table_path, write_partitioned
 from logloom.operators import containers as C
 from logloom.operators import hostlogs
@@ -40,20 +41,23 @@ def run_decode_container_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_join_partial_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Container lines with runtime-split pieces rejoined."""
-    decoded, _ = C.decode_container_lines(_raw(spark, tables_dir))
+    raw = _raw(spark, tables_dir)
+    decoded, _ = C.decode_container_lines(raw, tasks_for(raw))
     return C.join_partial_lines(decoded)
 
 
 def run_recombine_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-line records (collector start rule) per container log file."""
-    decoded, _ = C.decode_container_lines(_raw(spark, tables_dir))
-    return C.recombine_multiline(C.join_partial_lines(decoded), "collector")
+    raw = _raw(spark, tables_dir)
+    tasks = tasks_for(raw)
+    decoded, _ = C.decode_container_lines(raw, tasks)
+    return C.recombine_multiline(C.join_partial_lines(decoded), "collector", tasks=tasks)
 
 
-def container_records(lines: DataFrame, pods: DataFrame, rule: str = "collector") -> tuple[DataFrame, DataFrame]:
+def container_records(lines: DataFrame, pods: DataFrame, rule: str = "collector", tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Enriched multi-line records of decoded application lines, and the quarantined lines."""
-    decoded, quarantine = C.split_decoded(lines)
-    records = C.recombine_multiline(C.join_partial_lines(decoded), rule)
+    decoded, quarantine = C.split_decoded(lines, tasks)
+    records = C.recombine_multiline(C.join_partial_lines(decoded), rule, tasks=tasks)
     return C.enrich_records(records, pods), quarantine
 
 
@@ -65,7 +69,7 @@ def run_container_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     with SharedTables(spark, "decoded-lines") as tables:
         lines = C.application_lines(_raw(spark, tables_dir))
         lines = tables.save(lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-        records, quarantine = container_records(lines, read_table(spark, tables_dir, "pods"))
+        records, quarantine = container_records(lines, read_table(spark, tables_dir, "pods"), tasks=tasks_for(lines))
         write_quarantine(spark, quarantine, "container_quarantine")
         write_partitioned(records, path, ["date"])
     return spark.read.parquet(path).select(*LOG_TABLE_COLUMNS)
