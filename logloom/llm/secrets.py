@@ -30,6 +30,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "tagged")
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
+_NAME = re.compile(rb"password|passwd|secret|token|api_?key|akia")
 _DIGIT = re.compile(rb"[0-9]")
 _HINT = re.compile(rb"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}")
 
@@ -57,24 +58,31 @@ def pattern_spans(text: str) -> list[Span]:
 _CLASSES = bytes(
     ord("a") if 97 <= c <= 122 or c >= 128 else ord("A") if 65 <= c <= 90 else ord("0") if 48 <= c <= 57 else ord("-") for c in range(256)
 )
+_CLASSES_BY_LINE = _CLASSES[:10] + b"\n" + _CLASSES[11:]
 _RUNS = re.compile(rb"(.)\1*", re.S)
 
 
-def _features(piece: bytes) -> tuple[int, int, int, int]:
-    """Shape with run lengths left out, size with the number of class changes, share of
-    digits with size, and the word itself (for its neighbours)."""
-    shape = piece.translate(_CLASSES)
+def _shape_features(shape: bytes) -> tuple[int, int, int]:
+    """Shape with run lengths left out, size with the number of class changes, and share of
+    digits with size."""
     runs = _RUNS.findall(shape)
-    size, digits = min(len(piece) // 4, 15), shape.count(b"0")
-    word = piece.lower().strip(b".,;:!?\"'()*#$%&")
+    size, digits = min(len(shape) // 4, 15), shape.count(b"0")
     return (
         zlib.crc32(b"".join(runs[:6])) % SHAPES,
         SHAPES + size * 16 + min(len(runs), 15),
-        SHAPES + 256 + size * 16 + 15 * digits // max(len(piece), 1),
-        zlib.crc32(word) % WORDS,
+        SHAPES + 256 + size * 16 + 15 * digits // max(len(shape), 1),
     )
 
 
+def _word_feature(lowered: bytes) -> int:
+    """The word itself, for its neighbours."""
+    return zlib.crc32(lowered.strip(b".,;:!?\"'()*#$%&")) % WORDS
+
+
+def _features(piece: bytes) -> tuple[int, int, int, int]:
+    return *_shape_features(piece.translate(_CLASSES)), _word_feature(piece.lower())
+
+
 OWN = SHAPES + 512
 
 
@@ -91,14 +99,25 @@ class SecretTagger:
 
     def describe(self, pieces: list[bytes]) -> np.ndarray:
         """For each token: its own scores, its parts of the next and the previous token's
-        scores, whether it holds a digit, and whether a pattern may match."""
+        scores, whether it holds a digit, and whether a pattern may match.
+
+        Tokens hold no line ends, so all are translated as lines of one text.  Few shapes cover
+        most tokens, and each shape is scored once."""
         out = np.zeros((len(pieces), 11), np.float32)
         if pieces:
-            ids = np.array([_features(p) for p in pieces])
-            out[:, :3] = self.own[ids[:, :3]].sum(1)
-            out[:, 3:6], out[:, 6:9] = self.before[ids[:, 3]], self.after[ids[:, 3]]
-            out[:, 9] = [_DIGIT.search(p) is not None for p in pieces]
-            out[:, 10] = [_HINT.search(p) is not None for p in pieces]
+            text = b"\n".join(pieces)
+            lowered = text.lower()
+            shapes = text.translate(_CLASSES_BY_LINE).split(b"\n")
+            numbers = {shape: i for i, shape in enumerate(set(shapes))}
+            shape = np.fromiter(map(numbers.__getitem__, shapes), np.int64, len(shapes))
+            word = np.fromiter(map(_word_feature, lowered.split(b"\n")), np.int64, len(shapes))
+            out[:, :3] = self.own[np.array([_shape_features(s) for s in numbers])].sum(1)[shape]
+            out[:, 3:6], out[:, 6:9] = self.before[word], self.after[word]
+            out[:, 9] = np.array([b"0" in s for s in numbers])[shape]
+            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+            named = np.searchsorted(np.cumsum(sizes + 1), [m.start() for m in _NAME.finditer(lowered)], side="right")
+            for i in {*named.tolist(), *np.flatnonzero(sizes >= 24).tolist()}:
+                out[i, 10] = _HINT.search(pieces[i]) is not None
         return out
 
     def tag(self, rows: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
@@ -233,7 +252,8 @@ def sample_texts(docs: DataFrame, anywhere: int = 4000, matching: int = 1000) ->
     kinds = [(F.lit(True), anywhere / max(count["all"], 1), random_start), (F.col("match") > 0, matching / max(count["matching"], 1), found)]
     passages: list[str] = []
     for wanted, share, start in kinds:
-        drawn = texts.where(wanted & among_first(F.col("draw"), min(1.0, share)))
+        # The draw comes first: patterns are then matched in few texts only.
+        drawn = texts.where(among_first(F.col("draw"), min(1.0, share)) & wanted)
         passages += [r[0] for r in drawn.select(F.substring(F.col("text"), start, F.lit(PASSAGE_CHARS))).collect()]
     return sorted(passages)
 
