@@ -134,28 +134,38 @@ class SecretTagger:
         scores[np.flatnonzero(inner) - 1] += rows[inner, 6:9]
         text = np.cumsum(~inner) - 1
         scores += self.file[file_kinds(rows[:, 9], text)[text]]
-        open_ = scores[:, OUT] - scores[:, 1:].max(1) <= 2 * np.ptp(self.moves)
-        at = np.flatnonzero(open_)
-        runs = np.split(at, np.flatnonzero((np.diff(at) > 1) | ~inner[at[1:]]) + 1) if len(at) else []
-        return [(int(run[0]) + a, int(run[0]) + b) for run in runs for a, b in self._best(scores[run])]
-
-    def _best(self, scores: np.ndarray) -> list[tuple[int, int]]:
-        total, back = self.moves[OUT] + scores[0], []
-        for s in scores[1:]:
-            ways = total[:, None] + self.moves
-            back.append(ways.argmax(0))
-            total = ways.max(0) + s
-        labels = [int((total + self.moves[:, OUT]).argmax())]
-        for step in reversed(back):
-            labels.append(int(step[labels[-1]]))
-        labels.reverse()
-        spans: list[tuple[int, int]] = []
-        for i, label in enumerate(labels):
-            if label == INSIDE and i and labels[i - 1] != OUT:
-                spans[-1] = (spans[-1][0], i)
-            elif label != OUT:
-                spans.append((i, i))
-        return spans
+        at = np.flatnonzero(scores[:, OUT] - np.maximum(scores[:, BEGIN], scores[:, INSIDE]) <= 2 * np.ptp(self.moves))
+        if not len(at):
+            return []
+        first = np.append(True, (np.diff(at) > 1) | ~inner[at[1:]])
+        labels = self._best(scores[at], np.flatnonzero(first))
+        goes_on = ~first & (labels == INSIDE) & (np.roll(labels, 1) != OUT)
+        tagged = np.flatnonzero(labels != OUT)
+        begins = np.flatnonzero(~goes_on[tagged])
+        ends = np.append(begins[1:], len(tagged)) - 1
+        return list(zip(at[tagged[begins]].tolist(), at[tagged[ends]].tolist(), strict=True)) if len(tagged) else []
+
+    def _best(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Labels on the best path of every run of tokens; runs begin at `starts`.
+
+        All runs take each step together, longest first, so those that have ended are last."""
+        sizes = np.diff(starts, append=len(scores))
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[order], sizes[order]
+        going = np.searchsorted(-sizes, -np.arange(sizes[0]))  # runs with a token at each step
+        total, back = self.moves[OUT] + scores[starts], []
+        for step, n in enumerate(going[1:], 1):
+            ways = total[:n, :, None] + self.moves
+            back.append(ways.argmax(1))
+            total[:n] = ways.max(1) + scores[starts[:n] + step]
+        label = (total + self.moves[:, OUT]).argmax(1)
+        labels = np.empty(len(scores), np.int64)
+        labels[starts + sizes - 1] = label
+        for step in range(len(back), 0, -1):
+            n = going[step]
+            label[:n] = back[step - 1][np.arange(n), label[:n]]
+            labels[starts[:n] + step - 1] = label[:n]
+        return labels
 
 
 def file_kinds(digits: np.ndarray, text: np.ndarray) -> np.ndarray:
