@@ -51,8 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Replace every secret by a mark; all documents stay."""
     use_small_batches(spark)
     model = secrets.train(secrets.sample_texts(docs))
-    found = secrets.find_secrets(docs.select(*COLUMNS), model)
-    clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
+    clean = secrets.find_secrets(docs.select(*COLUMNS), model, mark="[secret]")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -201,7 +201,9 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                     scores.append(float(chances.max()) if known else 0.0)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return F.arrow_udf(run, "struct<lang:string,score:double>")(text.cast("binary"))
+    # Spark repeats a deterministic function below a filter on its result: every text would be
+    # read twice, by two workers.
+    return F.arrow_udf(run, "struct<lang:string,score:double>").asNondeterministic()(text.cast("binary"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -282,58 +282,91 @@ def _tagged(text: str, tokens: list[tuple[int, int]], fixed: list[Span]) -> list
     return spans
 
 
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_SPANS_TYPE = "array<struct<kind:string,start:long,end:long>>"
+
+
+def _found(texts: list[bytes], table: PieceTable, model: SecretTagger) -> Iterator[list[Span]]:
+    """Secrets of each text, by start and then kind."""
+    numbers, ends = table.look_up(texts)
+    rows = table.rows[numbers]
+    starts = np.concatenate([[0], ends[:-1]])
+    tagged: dict[int, list[tuple[int, int]]] = {}
+    for first, last in model.tag(rows, starts):
+        owner = int(np.searchsorted(ends, first, side="right"))
+        tagged.setdefault(owner, []).append((first - int(starts[owner]), last - int(starts[owner])))
+    hinted = set(np.searchsorted(ends, np.flatnonzero(rows[:, 10]), side="right").tolist())
+    for i, raw in enumerate(texts):
+        spans: list[Span] = []
+        if i in hinted or i in tagged:
+            text = raw.decode()
+            spans = pattern_spans(text) if i in hinted else []
+            spans += _tagged(text, tagged[i], spans) if i in tagged else []
+            spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
+        yield spans
+
+
+def _as_rows(found: list[list[Span]]) -> pa.Array:
+    return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in spans] for spans in found], _SPANS)
+
+
 def secret_spans(text: Column, model: SecretTagger) -> Column:
     """Secrets of a whole text: array of (kind, start, end) in code points, end exclusive, by
     start and then kind.  Null and empty texts have none."""
-    fields = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = PieceTable(model.describe)
         for texts in batches:
-            out: list[list[dict]] = []
+            yield _as_rows([spans for some in text_slices(texts) for spans in _found(some, table, model)])
+
+    return F.arrow_udf(run, _SPANS_TYPE)(text.cast("binary"))
+
+
+def _redacted(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    parts, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def _spans_and_redacted(text: Column, model: SecretTagger, mark: str) -> Column:
+    """Struct of `secrets` (see `secret_spans`) and `text` (see `redacted`)."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = PieceTable(model.describe)
+        for texts in batches:
+            found: list[list[Span]] = []
+            clean: list[bytes | None] = []
             for some in text_slices(texts):
-                numbers, ends = table.look_up(some)
-                rows = table.rows[numbers]
-                starts = np.concatenate([[0], ends[:-1]])
-                tagged: dict[int, list[tuple[int, int]]] = {}
-                for first, last in model.tag(rows, starts):
-                    owner = int(np.searchsorted(ends, first, side="right"))
-                    tagged.setdefault(owner, []).append((first - int(starts[owner]), last - int(starts[owner])))
-                hinted = set(np.searchsorted(ends, np.flatnonzero(rows[:, 10]), side="right").tolist())
-                for i, raw in enumerate(some):
-                    spans: list[Span] = []
-                    if i in hinted or i in tagged:
-                        text = raw.decode()
-                        spans = pattern_spans(text) if i in hinted else []
-                        spans += _tagged(text, tagged[i], spans) if i in tagged else []
-                        spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-                    out.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-            yield pa.array(out, pa.list_(fields))
-
-    return F.arrow_udf(run, "array<struct<kind:string,start:long,end:long>>")(text.cast("binary"))
-
-
-def find_secrets(docs: DataFrame, model: SecretTagger) -> DataFrame:
+                for raw, spans in zip(some, _found(some, table, model), strict=True):
+                    found.append(spans)
+                    clean.append(_redacted(raw.decode(), [s[1:] for s in spans], mark).encode() if spans else raw)
+            clean = [t if known else None for t, known in zip(clean, texts.is_valid().to_pylist(), strict=True)]
+            yield pa.StructArray.from_arrays([_as_rows(found), pa.array(clean, pa.string())], ["secrets", "text"])
+
+    return F.arrow_udf(run, f"struct<secrets:{_SPANS_TYPE},text:string>")(text.cast("binary"))
+
+
+def find_secrets(docs: DataFrame, model: SecretTagger, mark: str | None = None) -> DataFrame:
     """`docs` with the secrets of each text in `secrets` (see `secret_spans`); a column of
-    that name is replaced."""
-    return docs.withColumn("secrets", secret_spans(F.col("text"), model))
+    that name is replaced.
+
+    With a `mark`, `text` is also `redacted`.  One Python worker does both, where a second
+    function over the result would hold the texts in another."""
+    if mark is None:
+        return docs.withColumn("secrets", secret_spans(F.col("text"), model))
+    found = docs.withColumn("_found", _spans_and_redacted(F.col("text"), model, mark))
+    return found.withColumns({"secrets": F.col("_found.secrets"), "text": F.col("_found.text")}).drop("_found")
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """The text with every secret replaced by `mark`; overlapping ones give one mark."""
 
     def run(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            if text is not None and found:
-                parts, at = [], 0
-                for span in found:
-                    if span["start"] >= at:
-                        parts += [text[at : span["start"]], mark]
-                    at = max(at, span["end"])
-                text = "".join([*parts, text[at:]])
-            out.append(text)
-        return pa.array(out, pa.string())
+        rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        return pa.array([_redacted(t, [(s["start"], s["end"]) for s in found], mark) if t is not None and found else t for t, found in rows], pa.string())
 
     return F.arrow_udf(run, "string")(text, secrets)
 
